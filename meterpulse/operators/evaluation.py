@@ -27,10 +27,14 @@ def _hours(n: int | Column) -> Column:
 
 
 def dedup_keep_last(history: DataFrame) -> DataFrame:
-    """One row per (meter, vintage, hour): the last written. Values are copied unchanged."""
-    row = F.struct("predicted", "lower", "upper", "model_order", "written_at")
+    """One row per (meter, vintage, hour): the last written. Values are copied unchanged.
+
+    Distinct rows written at the same instant are broken by their values, the
+    largest first, so a rerun always keeps the same row.
+    """
+    row = F.struct("written_at", "predicted", "lower", "upper", "model_order")
     return (history.groupBy("meter_id", "forecast_date", "hour")
-            .agg(F.max_by(row, "written_at").alias("r"))
+            .agg(F.max(row).alias("r"))
             .select("meter_id", "forecast_date", "hour", "r.predicted", "r.lower", "r.upper",
                     "r.model_order", "r.written_at"))
 

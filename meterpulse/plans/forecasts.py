@@ -13,7 +13,7 @@ from meterpulse.operators import drift as D
 from meterpulse.operators import evaluation as E
 from meterpulse.operators import series as S
 from meterpulse.plans import settings as R
-from meterpulse.plans.common import hourly
+from meterpulse.plans.common import MEDALLION_CTES_SQL, hourly, series_ctes_sql, with_sql
 from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
 from meterpulse.sources.tables import Tables
@@ -202,3 +202,142 @@ def drift_fleet_share(spark: SparkSession, data_dir: str,
                  F.count_if("drift_detected").alias("drifted"))
             .withColumn("drift_pct", F.when(F.col("tested") > 0,
                                              F.lit(100.0) * F.col("drifted") / F.col("tested"))))
+
+
+# -- reference SQL (DuckDB), checked against the queries by the tests ------------------
+
+FORECAST_CTES_SQL = """
+fh AS (
+  SELECT meter_id, forecast_date AT TIME ZONE 'UTC' AS forecast_date,
+         hour AT TIME ZONE 'UTC' AS hour, predicted, lower, upper, model_order,
+         written_at AT TIME ZONE 'UTC' AS written_at
+  FROM forecast_history),
+last_written AS (
+  SELECT * FROM fh
+  QUALIFY row_number() OVER (PARTITION BY meter_id, forecast_date, hour
+                             ORDER BY written_at DESC, predicted DESC NULLS LAST,
+                             lower DESC NULLS LAST, upper DESC NULLS LAST,
+                             model_order DESC NULLS LAST) = 1),
+stored AS (
+  SELECT meter_id, forecast_date, hour, predicted, lower, upper, model_order FROM last_written
+  QUALIFY row_number() OVER (PARTITION BY meter_id, hour ORDER BY forecast_date DESC) = 1),
+mature AS (
+  SELECT meter_id, max(forecast_date) AS forecast_date FROM fh
+  WHERE forecast_date <= TIMESTAMP '2025-01-06 00:00:00' - INTERVAL 72 HOUR GROUP BY 1)"""
+
+
+def _scored_sql(vintages: str) -> str:
+    return f"""
+joined AS (
+  SELECT v.meter_id, v.forecast_date, v.hour, v.model_order,
+         CASE WHEN isfinite(h.kwh) THEN h.kwh END AS actual,
+         CASE WHEN isfinite(v.predicted) THEN v.predicted END AS predicted,
+         CASE WHEN isfinite(v.lower) THEN v.lower END AS lower,
+         CASE WHEN isfinite(v.upper) THEN v.upper END AS upper
+  FROM {vintages} v JOIN hourly h ON h.meter_id = v.meter_id AND h.hour = v.hour
+  WHERE v.hour > v.forecast_date AND v.hour <= v.forecast_date + INTERVAL 72 HOUR)"""
+
+
+_METRICS_SQL = """
+       avg(abs(actual - predicted)) FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL)
+         AS mae,
+       avg((actual - predicted) * (actual - predicted))
+         FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL) AS mse,
+       sqrt(avg((actual - predicted) * (actual - predicted))
+         FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL)) AS rmse,
+       100.0 * avg(abs((actual - predicted) / actual))
+         FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL AND actual > 0) AS mape,
+       100.0 * avg(CASE WHEN lower <= actual AND actual <= upper THEN 1.0 ELSE 0.0 END)
+         FILTER (WHERE actual IS NOT NULL AND lower IS NOT NULL AND upper IS NOT NULL)
+         AS coverage_80,
+       CAST(count(*) FILTER (WHERE actual IS NOT NULL AND predicted IS NOT NULL) AS INTEGER)
+         AS n_points"""
+
+DEDUP_KEEP_LAST_SQL = with_sql(FORECAST_CTES_SQL) + "\nSELECT * FROM last_written"
+
+FORECAST_REPLACE_SQL = with_sql(FORECAST_CTES_SQL) + "\nSELECT * FROM stored"
+
+LATEST_MATURE_FORECAST_SQL = with_sql(FORECAST_CTES_SQL) + "\nSELECT * FROM mature"
+
+EVALUATE_PREVIOUS_FORECAST_SQL = with_sql(
+    MEDALLION_CTES_SQL, FORECAST_CTES_SQL,
+    "vintage AS (SELECT l.* FROM last_written l JOIN mature m USING (meter_id, forecast_date))",
+    _scored_sql("vintage")) + f"""
+SELECT meter_id, forecast_date, TIMESTAMP '2025-01-06 00:00:00' AS evaluation_date,
+       72 AS horizon_hours, {_METRICS_SQL.strip()},
+       arg_min(model_order, hour) AS model_order
+FROM joined GROUP BY meter_id, forecast_date"""
+
+SCORE_ALL_VINTAGES_SQL = with_sql(
+    MEDALLION_CTES_SQL, FORECAST_CTES_SQL, _scored_sql("last_written")) + f"""
+SELECT meter_id, forecast_date, {_METRICS_SQL.strip()}, arg_min(model_order, hour) AS model_order
+FROM joined GROUP BY meter_id, forecast_date"""
+
+ACCURACY_BY_LEAD_TIME_SQL = with_sql(
+    MEDALLION_CTES_SQL, FORECAST_CTES_SQL, _scored_sql("last_written")) + f"""
+SELECT lead_hours, CAST(n_points AS BIGINT) AS n_points, mae, rmse, coverage_80 FROM (
+  SELECT CAST(date_diff('hour', forecast_date, hour) AS INTEGER) AS lead_hours, {_METRICS_SQL.strip()}
+  FROM joined GROUP BY 1) WHERE n_points > 0"""
+
+PERFORMANCE_REPLACE_SQL = with_sql(
+    MEDALLION_CTES_SQL, FORECAST_CTES_SQL,
+    "vintage AS (SELECT l.* FROM last_written l JOIN mature m USING (meter_id, forecast_date))",
+    _scored_sql("vintage"), f"""
+new_scores AS (
+  SELECT meter_id, forecast_date, 72 AS horizon_hours,
+         TIMESTAMP '2025-01-06 00:00:00' AS evaluation_date, {_METRICS_SQL.strip()},
+         arg_min(model_order, hour) AS model_order
+  FROM joined GROUP BY meter_id, forecast_date),
+old_scores AS (
+  SELECT meter_id, forecast_date AT TIME ZONE 'UTC' AS forecast_date, horizon_hours,
+         evaluation_date AT TIME ZONE 'UTC' AS evaluation_date, mae, mse, rmse, mape,
+         coverage_80, n_points, model_order
+  FROM score_history
+  QUALIFY row_number() OVER (PARTITION BY meter_id, forecast_date, horizon_hours
+                             ORDER BY evaluation_date DESC, score_id DESC) = 1),
+merged AS (
+  SELECT meter_id, forecast_date, horizon_hours, evaluation_date, mae, mse, rmse, mape,
+         coverage_80, n_points, model_order FROM old_scores o
+  WHERE NOT EXISTS (SELECT 1 FROM new_scores n WHERE n.meter_id = o.meter_id
+                    AND n.forecast_date = o.forecast_date AND n.horizon_hours = o.horizon_hours)
+  UNION ALL
+  SELECT meter_id, forecast_date, horizon_hours, evaluation_date, mae, mse, rmse, mape,
+         coverage_80, n_points, model_order FROM new_scores)""") + """
+SELECT meter_id, forecast_date, horizon_hours, evaluation_date,
+       CASE WHEN isfinite(mae) THEN mae END AS mae, CASE WHEN isfinite(mse) THEN mse END AS mse,
+       CASE WHEN isfinite(rmse) THEN rmse END AS rmse,
+       CASE WHEN isfinite(mape) THEN mape END AS mape,
+       CASE WHEN isfinite(coverage_80) THEN coverage_80 END AS coverage_80,
+       n_points, model_order
+FROM merged"""
+
+FORECAST_ANOMALIES_SQL = with_sql(FORECAST_CTES_SQL) + """
+SELECT meter_id, forecast_date, hour, written_at, predicted, issue FROM (
+  SELECT *, CASE
+    WHEN NOT isfinite(predicted) THEN 'predicted_not_finite'
+    WHEN predicted < 0 THEN 'predicted_negative'
+    WHEN lower IS NULL OR upper IS NULL THEN 'bounds_missing'
+    WHEN NOT isfinite(lower) OR NOT isfinite(upper) THEN 'bound_not_finite'
+    WHEN upper < predicted THEN 'upper_below_predicted'
+    WHEN lower > predicted THEN 'lower_above_predicted' END AS issue
+  FROM (SELECT DISTINCT * FROM fh)) WHERE issue IS NOT NULL"""
+
+KS_STATISTIC_SQL = with_sql(MEDALLION_CTES_SQL, series_ctes_sql(), """
+samples AS (
+  SELECT meter_id, round(kwh, 6) AS v, 1 AS a, 0 AS b FROM capped
+  UNION ALL
+  SELECT meter_id, round(kwh, 6) AS v, 0 AS a, 1 AS b FROM hourly
+  WHERE kwh IS NOT NULL AND hour >= TIMESTAMP '2025-01-06 00:00:00' - INTERVAL 42 DAY
+    AND hour < TIMESTAMP '2025-01-06 00:00:00' - INTERVAL 21 DAY),
+per_value AS (SELECT meter_id, v, sum(a) AS a, sum(b) AS b FROM samples GROUP BY ALL),
+steps AS (
+  SELECT meter_id, sum(a) OVER (PARTITION BY meter_id) AS n1,
+         sum(b) OVER (PARTITION BY meter_id) AS n2,
+         sum(a) OVER (PARTITION BY meter_id ORDER BY v
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c1,
+         sum(b) OVER (PARTITION BY meter_id ORDER BY v
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c2
+  FROM per_value)""") + """
+SELECT meter_id, CAST(any_value(n1) AS BIGINT) AS n_current, CAST(any_value(n2) AS BIGINT) AS n_previous,
+       max(abs(c1 * n2 - c2 * n1)) / (any_value(n1) * any_value(n2)) AS ks_statistic
+FROM steps GROUP BY meter_id HAVING any_value(n1) > 0 AND any_value(n2) > 0"""

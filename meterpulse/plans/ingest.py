@@ -12,6 +12,7 @@ from meterpulse.operators import medallion as M
 from meterpulse.operators import series as S
 from meterpulse.plans import settings as R
 from meterpulse.plans.common import hourly
+from meterpulse.plans.common import MEDALLION_CTES_SQL, with_sql
 from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
 from meterpulse.sources.tables import Tables
@@ -142,3 +143,96 @@ def meter_completeness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.outage_periods(hourly(spark, data_dir))
+
+
+# -- reference SQL (DuckDB), checked against the queries by the tests ------------------
+
+BRONZE_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT msg_id, meter_id, ts, received_at, metric, value, day FROM bronze"""
+
+QUARANTINE_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT DISTINCT ON (msg_id) msg_id, meter_id, ts, received_at, topic, payload
+FROM valued WHERE value IS NULL"""
+
+SILVER_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT * FROM silver"""
+
+GOLD_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT * FROM gold"""
+
+HOURLY_TOTAL_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT * FROM hourly"""
+
+GOLD_AFTER_REFRESHES_SQL = with_sql(MEDALLION_CTES_SQL, """
+on_time AS (
+  SELECT * FROM readings
+  WHERE hour >= TIMESTAMP '2024-11-04 01:00:00' - INTERVAL 3 HOUR
+    AND received_at <= least(hour + INTERVAL 3 HOUR, TIMESTAMP '2025-01-06 00:00:00')
+                       + INTERVAL 5 MINUTE),
+silver_seen AS (
+  SELECT * FROM on_time
+  QUALIFY row_number() OVER (PARTITION BY meter_id, tier_num, ts
+                             ORDER BY received_at DESC, msg_id DESC) = 1)""") + """
+SELECT meter_id, hour, tariff_colour, period, tier_num,
+       max(energy_kwh) - min(energy_kwh) AS consumption_kwh, max(energy_kwh) AS cumulative_kwh
+FROM silver_seen GROUP BY ALL"""
+
+LATE_READINGS_SQL = with_sql(MEDALLION_CTES_SQL, """
+arrivals AS (SELECT meter_id, tier_num, ts, min(received_at) AS first_arrival
+             FROM readings GROUP BY ALL)""") + """
+SELECT s.meter_id, s.tier_num, s.ts, a.first_arrival AS received_at,
+       date_diff('microsecond', s.ts, a.first_arrival) / 60000000.0 AS delay_minutes, s.energy_kwh
+FROM silver s JOIN arrivals a USING (meter_id, tier_num, ts)
+WHERE date_trunc('hour', s.ts) < TIMESTAMP '2025-01-05 21:00:00'
+  AND a.first_arrival > date_trunc('hour', s.ts) + INTERVAL 3 HOUR + INTERVAL 5 MINUTE"""
+
+INGEST_QUALITY_SQL = with_sql(MEDALLION_CTES_SQL, """
+copies AS (
+  SELECT *, count(*) OVER (PARTITION BY msg_id) AS n_copies,
+         row_number() OVER (PARTITION BY msg_id) AS rn
+  FROM tel),
+flags AS (
+  SELECT meter_id, CAST(received_at AS DATE) AS day, n_copies, ts, received_at,
+         regexp_full_match(topic, 'linky/sensor/[^/]*/state') AS sub,
+         trim(payload, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS txt
+  FROM copies WHERE rn = 1)""") + """
+SELECT meter_id, day, sum(n_copies) AS n_rows, count(*) AS n_messages,
+       count(*) FILTER (WHERE sub) AS subscribed,
+       count(*) FILTER (WHERE sub AND NOT coalesce(
+           regexp_full_match(txt, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND isfinite(TRY_CAST(txt AS DOUBLE)), false)) AS quarantined,
+       count(*) FILTER (WHERE ts IS NOT NULL AND received_at > ts + INTERVAL 1 HOUR) AS late,
+       count(*) FILTER (WHERE ts IS NULL) AS null_ts
+FROM flags GROUP BY ALL"""
+
+COUNTER_REGRESSIONS_SQL = with_sql(MEDALLION_CTES_SQL, """
+prev AS (
+  SELECT meter_id, tier_num, ts, energy_kwh,
+         lag(ts) OVER (PARTITION BY meter_id, tier_num ORDER BY ts) AS prev_ts,
+         lag(energy_kwh) OVER (PARTITION BY meter_id, tier_num ORDER BY ts) AS prev_kwh
+  FROM silver)""") + """
+SELECT *, prev_kwh - energy_kwh AS drop_kwh FROM prev WHERE energy_kwh < prev_kwh"""
+
+DAILY_TIER_CONSUMPTION_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT meter_id, CAST(hour AS DATE) AS day, tariff_colour, period, tier_num,
+       sum(consumption_kwh) AS kwh, count(*) AS hours
+FROM gold GROUP BY ALL"""
+
+FLEET_HOURLY_LOAD_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT hour, count(*) AS meters, sum(kwh) AS total_kwh, sum(kwh) / count(*) AS mean_kwh
+FROM hourly GROUP BY hour"""
+
+METER_COMPLETENESS_DAILY_SQL = with_sql(MEDALLION_CTES_SQL, """
+per_day AS (SELECT meter_id, CAST(hour AS DATE) AS day, count(*) AS n FROM hourly GROUP BY ALL),
+span AS (SELECT meter_id, min(day) AS lo, max(day) AS hi FROM per_day GROUP BY 1),
+days AS (SELECT meter_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM span)""") + """
+SELECT d.meter_id, d.day, CAST(coalesce(p.n, 0) AS INTEGER) AS hours_present
+FROM days d LEFT JOIN per_day p USING (meter_id, day)"""
+
+OUTAGE_PERIODS_SQL = with_sql(MEDALLION_CTES_SQL, """
+nxt AS (SELECT meter_id, hour, lead(hour) OVER (PARTITION BY meter_id ORDER BY hour) AS next_hour
+        FROM hourly)""") + """
+SELECT meter_id, hour + INTERVAL 1 HOUR AS gap_start, next_hour - INTERVAL 1 HOUR AS gap_end,
+       CAST(date_diff('hour', hour, next_hour) - 1 AS INTEGER) AS hours
+FROM nxt WHERE date_diff('hour', hour, next_hour) > 1"""

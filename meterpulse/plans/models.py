@@ -15,7 +15,7 @@ from meterpulse.operators import models as MD
 from meterpulse.operators import series as S
 from meterpulse.plans import forecasts as FP
 from meterpulse.plans import settings as R
-from meterpulse.plans.common import hourly, prepared
+from meterpulse.plans.common import MEDALLION_CTES_SQL, hourly, prepared, series_ctes_sql, with_sql
 from meterpulse.plans.runlog import run_records, run_store
 from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
@@ -281,3 +281,70 @@ def run_log(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> Da
                                  F.col("mape").alias("performance_last72h_mape_pct")),
         summary=summary)
     return train_rec.unionByName(infer_rec)
+
+
+# -- reference SQL (DuckDB), checked against the queries by the tests ------------------
+
+ARTIFACT_CTES_SQL = r"""
+arts AS (
+  SELECT *, train_date AT TIME ZONE 'UTC' AS trained,
+    TRY_CAST(regexp_extract(model_order, 'SARIMA\((\d+), (\d+), (\d+)\)x\((\d+), (\d+), (\d+), (\d+)\)', 1) AS INTEGER) AS op,
+    TRY_CAST(regexp_extract(model_order, 'SARIMA\((\d+), (\d+), (\d+)\)x\((\d+), (\d+), (\d+), (\d+)\)', 3) AS INTEGER) AS oq,
+    TRY_CAST(regexp_extract(model_order, 'SARIMA\((\d+), (\d+), (\d+)\)x\((\d+), (\d+), (\d+), (\d+)\)', 4) AS INTEGER) AS osp
+  FROM model_artifacts),
+flagged AS (
+  SELECT *, coalesce(ar IS NOT NULL AND ma IS NOT NULL AND seasonal_ar IS NOT NULL
+         AND len(ar) = op AND len(ma) = oq AND len(seasonal_ar) = osp
+         AND isfinite(sigma2) AND sigma2 > 0, false) AS ok
+  FROM arts WHERE trained <= TIMESTAMP '2025-01-06 00:00:00'),
+ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY meter_id ORDER BY registry_version DESC NULLS LAST,
+                       artifact_id DESC) AS version_rank,
+    row_number() OVER (PARTITION BY meter_id ORDER BY trained DESC, artifact_id DESC) AS recent_rank
+  FROM flagged),
+chosen AS (
+  SELECT meter_id, artifact_id, version_id, model_order, trained AS train_date,
+         CASE WHEN version_rank = 1 AND registry_version IS NOT NULL AND ok
+              THEN 'registry' ELSE 'runs' END AS source
+  FROM ranked
+  WHERE (version_rank = 1 AND registry_version IS NOT NULL AND ok) OR (recent_rank <= 20 AND ok)
+  QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY
+          CASE WHEN version_rank = 1 AND registry_version IS NOT NULL AND ok THEN 0 ELSE 1 END,
+          recent_rank) = 1)"""
+
+LATEST_MODEL_SQL = with_sql(ARTIFACT_CTES_SQL) + "\nSELECT * FROM chosen"
+
+MODEL_FRESHNESS_SQL = with_sql(ARTIFACT_CTES_SQL, """
+meters AS (SELECT meter_id FROM telemetry UNION SELECT meter_id FROM model_artifacts),
+counts AS (
+  SELECT meter_id, count(*) AS n_artifacts,
+         count(*) FILTER (WHERE coalesce(ar IS NOT NULL AND ma IS NOT NULL
+           AND seasonal_ar IS NOT NULL AND len(ar) = op AND len(ma) = oq
+           AND len(seasonal_ar) = osp AND isfinite(sigma2) AND sigma2 > 0, false)) AS n_loadable
+  FROM arts GROUP BY 1)""") + """
+SELECT m.meter_id, c.artifact_id IS NOT NULL AS has_model, c.artifact_id, c.train_date,
+       date_diff('microsecond', c.train_date, TIMESTAMP '2025-01-06 00:00:00') / 86400000000.0
+         AS age_days,
+       coalesce(n.n_artifacts, 0) AS n_artifacts, coalesce(n.n_loadable, 0) AS n_loadable
+FROM meters m LEFT JOIN chosen c USING (meter_id) LEFT JOIN counts n USING (meter_id)"""
+
+SEASONAL_NAIVE_FORECAST_SQL = with_sql(MEDALLION_CTES_SQL, series_ctes_sql(), """
+numbered AS (
+  SELECT meter_id, hour, kwh, row_number() OVER (PARTITION BY meter_id ORDER BY hour) AS t,
+         count(*) OVER (PARTITION BY meter_id) AS n,
+         max(hour) OVER (PARTITION BY meter_id) AS last_hour,
+         kwh - lag(kwh, 24) OVER (PARTITION BY meter_id ORDER BY hour) AS d24
+  FROM capped),
+sig AS (SELECT meter_id, avg(d24 * d24) AS sigma2 FROM numbered WHERE n >= 25 GROUP BY 1),
+steps AS (SELECT meter_id, unnest(generate_series(1, 72)) AS step, any_value(n) AS n,
+                 any_value(last_hour) AS last_hour
+          FROM numbered WHERE n >= 25 GROUP BY 1)""") + """
+SELECT s.meter_id, CAST(s.step AS INTEGER) AS step, s.last_hour + s.step * INTERVAL 1 HOUR AS hour,
+       greatest(y.kwh, 0.0) AS predicted,
+       greatest(y.kwh - 1.281551565545 * sqrt(g.sigma2 * (1 + floor((s.step - 1) / 24))), 0.0)
+         AS lower,
+       y.kwh + 1.281551565545 * sqrt(g.sigma2 * (1 + floor((s.step - 1) / 24))) AS upper,
+       'SARIMA(0, 0, 0)x(0, 1, 0, 24)' AS model_order
+FROM steps s JOIN sig g USING (meter_id)
+JOIN numbered y ON y.meter_id = s.meter_id AND y.t = s.n - 24 + ((s.step - 1) % 24) + 1"""

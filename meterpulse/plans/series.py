@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterpulse.operators import series as S
 from meterpulse.plans import settings as R
 from meterpulse.plans.common import hourly, prepared, window_hourly
+from meterpulse.plans.common import MEDALLION_CTES_SQL, series_ctes_sql, with_sql
 
 
 def _window(spark, data_dir, as_of):
@@ -59,3 +60,45 @@ def series_summary(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
 
 def top_consumers(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
     return S.top_consumers(prepared(spark, data_dir, as_of))
+
+
+# -- reference SQL (DuckDB), checked against the queries by the tests ------------------
+
+_WINDOW_SQL = with_sql(MEDALLION_CTES_SQL, series_ctes_sql())
+
+HOURLY_GRID_SQL = _WINDOW_SQL + "\nSELECT meter_id, hour, kwh FROM grid"
+
+INTERPOLATE_MISSING_HOURS_SQL = _WINDOW_SQL + "\nSELECT meter_id, hour, kwh, filled FROM floored"
+
+GAP_COUNT_SQL = _WINDOW_SQL + """
+SELECT meter_id, count(*) AS n_hours, count(*) FILTER (WHERE kwh IS NULL) AS n_missing,
+       100.0 * count(*) FILTER (WHERE kwh IS NULL) / count(*) AS missing_pct
+FROM grid GROUP BY meter_id"""
+
+IQR_FENCE_SQL = _WINDOW_SQL + """
+SELECT meter_id, any_value(q1) AS q1, any_value(q3) AS q3,
+       any_value(q3 + 3.0 * (q3 - q1)) AS cap,
+       count(*) FILTER (WHERE kwh > q3 + 3.0 * (q3 - q1)) AS n_capped
+FROM fenced GROUP BY meter_id"""
+
+PREPARE_SERIES_SQL = _WINDOW_SQL + "\nSELECT meter_id, hour, kwh FROM capped"
+
+CLEAN_FULL_HISTORY_SQL = (with_sql(MEDALLION_CTES_SQL, series_ctes_sql(windowed=False))
+                          + "\nSELECT meter_id, hour, kwh, filled FROM capped")
+
+CHRONOLOGICAL_SPLIT_SQL = _WINDOW_SQL + """
+SELECT meter_id, hour, CAST(pos AS INTEGER) AS pos, kwh,
+       CASE WHEN pos <= floor(n * CAST(0.7 AS DOUBLE)) THEN 'train' ELSE 'test' END AS split
+FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY hour) AS pos,
+             count(*) OVER (PARTITION BY meter_id) AS n FROM capped)"""
+
+SERIES_SUMMARY_SQL = _WINDOW_SQL + """
+SELECT meter_id, count(*) AS n_points, avg(kwh) AS mean_kwh, stddev_pop(kwh) AS std_pop,
+       stddev_samp(kwh) AS std_samp, min(kwh) AS min_kwh, max(kwh) AS max_kwh
+FROM capped GROUP BY meter_id"""
+
+TOP_CONSUMERS_SQL = _WINDOW_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total_kwh DESC, meter_id) AS INTEGER) AS rank,
+       meter_id, total_kwh
+FROM (SELECT meter_id, sum(kwh) AS total_kwh FROM capped GROUP BY meter_id)
+ORDER BY total_kwh DESC, meter_id LIMIT 20"""
