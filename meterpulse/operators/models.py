@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from meterpulse.functions import constants as C
 from meterpulse.functions.expressions import days_between, is_finite, order_label, order_part
 from meterpulse.operators import sarima
+from meterpulse.session import ship_package, spread_for_python
 
 ORDER_FIELDS = ("p", "d", "q", "sp", "sd", "sq", "s")
 
@@ -116,9 +117,10 @@ def series_arrays(series: DataFrame, keys=("meter_id",)) -> DataFrame:
 
 
 def _model_inputs(series: DataFrame, models: DataFrame, keys) -> DataFrame:
+    ship_package(series.sparkSession)
     m = with_order(models).select(*keys, "artifact_id", "model_order", "ar", "ma", "seasonal_ar",
                                   "sigma2", "d", "sd", "s")
-    return series_arrays(series, keys).join(m, list(keys), "inner")
+    return spread_for_python(series_arrays(series, keys).join(m, list(keys), "inner"), *keys)
 
 
 def _lag_coefs(row) -> np.ndarray:
@@ -366,6 +368,7 @@ def fit_models(inputs: DataFrame, keys: list[str]) -> DataFrame:
     Rows are spread on ``keys`` plus the candidate, so the fits of one meter
     run in parallel.
     """
+    ship_package(inputs.sparkSession)
     base = [f for f in inputs.schema.fields
             if f.name in keys + ["candidate_idx", "model_order", "p", "d", "q", "sp", "sd", "sq",
                                  "s", "n_test"]]
@@ -377,8 +380,7 @@ def fit_models(inputs: DataFrame, keys: list[str]) -> DataFrame:
             if len(pdf):
                 yield _fit_rows(pdf, cols)
 
-    spread = inputs.repartition(*keys, "candidate_idx") if "candidate_idx" in inputs.columns \
-        else inputs.repartition(*keys)
+    spread = spread_for_python(inputs, *keys, *[c for c in ["candidate_idx"] if c in inputs.columns])
     return spread.mapInPandas(run, schema)
 
 

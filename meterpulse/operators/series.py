@@ -111,18 +111,20 @@ def hourly_grid(rows: DataFrame, keys=KEY) -> DataFrame:
     return seg.select(*keys, "hour", F.when(F.col("k") == 0, F.col("kwh")).alias("kwh"))
 
 
-def interpolate_missing_hours(rows: DataFrame, keys=KEY) -> DataFrame:
+def interpolate_missing_hours(rows: DataFrame, keys=KEY, keep_raw: bool = False) -> DataFrame:
     """Fill each gap linearly between its neighbours, with no limit, then floor at 0.
 
     A hour k steps after a present value v0 whose next present value v1 is n
     hours later gets ``v0 + (v1 - v0)·k/n``. Flooring comes after filling.
+    With ``keep_raw`` the measured value is kept as ``raw`` (NULL where filled).
     """
     seg = _segments(rows, keys)
     k, n = F.col("k"), F.col("n")
     filled = F.when(k == 0, F.col("kwh")).otherwise(
         F.col("kwh") + (F.col("next_kwh") - F.col("kwh")) * k / n)
+    extra = [F.when(k == 0, F.col("kwh")).alias("raw")] if keep_raw else []
     return seg.select(*keys, "hour", clip_non_negative(filled).alias("kwh"),
-                      (k > 0).alias("filled"))
+                      (k > 0).alias("filled"), *extra)
 
 
 def with_fence(rows: DataFrame, keys=KEY, factor: float = C.IQR_FACTOR,
@@ -159,9 +161,9 @@ def cap_outliers(rows: DataFrame, keys=KEY, factor: float = C.IQR_FACTOR) -> Dat
     return fenced.withColumn("kwh", F.least(F.col("kwh"), F.col("cap"))).drop("q1", "q3", "cap")
 
 
-def clean(rows: DataFrame, keys=KEY) -> DataFrame:
+def clean(rows: DataFrame, keys=KEY, keep_raw: bool = False) -> DataFrame:
     """Gap fill, floor at zero and cap outliers, keeping the ``filled`` flag."""
-    return cap_outliers(interpolate_missing_hours(rows, keys), keys)
+    return cap_outliers(interpolate_missing_hours(rows, keys, keep_raw), keys)
 
 
 def prepare_series(hourly: DataFrame, as_of: datetime | None = None, keys=KEY,
@@ -176,6 +178,27 @@ def prepare_series(hourly: DataFrame, as_of: datetime | None = None, keys=KEY,
     return clean(window.select(*keys, "hour", "kwh"), keys).select(*keys, "hour", "kwh")
 
 
+def drift_samples(hourly: DataFrame, keys=KEY, days: int = C.HISTORY_DAYS) -> DataFrame:
+    """Both drift samples of each series from one pass over its hourly rows.
+
+    ``hourly`` carries an ``as_of`` column. The current sample is the cleaned
+    window ``[as_of - days, as_of]``; the previous one the raw, non-NULL
+    values of ``[as_of - 2·days, as_of - days)``. Rows are tagged by window
+    and cleaned per (series, window), so one scan feeds both samples.
+    Output: ``keys``, ``kwh`` and ``current`` (boolean).
+    """
+    a, h = F.col("as_of"), F.col("hour")
+    cur = (h >= a - _days(days)) & (h <= a)
+    prev = (h >= a - _days(2 * days)) & (h < a - _days(days))
+    tagged = (hourly.where(F.col("kwh").isNotNull() & (cur | prev))
+              .withColumn("current", cur))
+    skeys = tuple(keys) + ("current",)
+    cleaned = clean(tagged.select(*skeys, "hour", "kwh"), skeys, keep_raw=True)
+    return (cleaned.where(F.col("current") | ~F.col("filled"))
+            .select(*keys, F.when(F.col("current"), F.col("kwh")).otherwise(F.col("raw"))
+                    .alias("kwh"), "current"))
+
+
 def clean_full_history(hourly: DataFrame, keys=KEY) -> DataFrame:
     """Gap fill, floor and cap over each meter's whole history."""
     return clean(hourly.select(*keys, "hour", "kwh"), keys)

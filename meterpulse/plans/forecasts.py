@@ -93,10 +93,24 @@ def latest_mature_forecast(spark: SparkSession, data_dir: str, as_of: datetime =
     return E.latest_mature_forecast(Tables(spark, data_dir).forecast_history, as_of)
 
 
+def scored_hours(spark: SparkSession, data_dir: str, history: DataFrame,
+                 as_of: datetime) -> DataFrame:
+    """Hourly totals that the latest mature vintages can be scored against.
+
+    The oldest such vintage is one scalar, read from the small per-meter
+    aggregate; it bounds the telemetry scan so Parquet skips older data.
+    """
+    oldest = (E.latest_mature_forecast(history, as_of)
+              .agg(F.min("forecast_date").alias("f")).first()["f"])
+    if oldest is None:
+        return hourly(spark, data_dir, as_of, as_of).limit(0)
+    return hourly(spark, data_dir, oldest, as_of)
+
+
 def evaluate_previous_forecast(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
                                ) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return E.evaluate_previous_forecast(t.forecast_history, hourly(spark, data_dir, None, as_of),
+    history = Tables(spark, data_dir).forecast_history
+    return E.evaluate_previous_forecast(history, scored_hours(spark, data_dir, history, as_of),
                                         as_of)
 
 
@@ -115,8 +129,8 @@ def performance_replace(spark: SparkSession, data_dir: str, as_of: datetime = R.
     t = Tables(spark, data_dir)
     store = score_store(spark, new_workspace(spark, "scores"))
     write_scores(store, E.latest_scores(t.score_history))
-    new = E.evaluate_previous_forecast(t.forecast_history, hourly(spark, data_dir, None, as_of),
-                                       as_of)
+    new = E.evaluate_previous_forecast(
+        t.forecast_history, scored_hours(spark, data_dir, t.forecast_history, as_of), as_of)
     for _ in range(2):
         write_scores(store, new)
     return store.read().select(*E.PERFORMANCE_COLUMNS)
@@ -128,23 +142,20 @@ def forecast_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- drift -----------------------------------------------------------------------
 
-def drift_samples(spark: SparkSession, data_dir: str, as_of: datetime):
-    """Current cleaned window and previous raw window, from one scan of 42 days."""
+def drift_samples(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """Current cleaned window and previous raw window, tagged, from one scan of 42 days."""
     h = hourly(spark, data_dir, as_of - timedelta(days=2 * C.HISTORY_DAYS), as_of)
-    current = S.prepare_series(h, as_of)
-    previous = S.previous_window(h, as_of).select("meter_id", "hour", "kwh")
-    return current, previous
+    return S.drift_samples(S.with_as_of(h, as_of))
 
 
 def ks_statistic(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
-    current, previous = drift_samples(spark, data_dir, as_of)
-    return D.ks_distance(current, previous, ["meter_id"]).select(
+    dist = D.ks_distance(drift_samples(spark, data_dir, as_of), ["meter_id"])
+    return dist.where(F.col("n_previous") > 0).select(
         "meter_id", "n_current", "n_previous", "ks_statistic")
 
 
 def drift_test(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
-    current, previous = drift_samples(spark, data_dir, as_of)
-    return D.drift_test(current, previous, ["meter_id"])
+    return D.drift_test(drift_samples(spark, data_dir, as_of), ["meter_id"])
 
 
 def _drift_rows(tested: DataFrame, run: F.Column) -> DataFrame:
@@ -155,8 +166,7 @@ def _drift_rows(tested: DataFrame, run: F.Column) -> DataFrame:
 def drift_upsert(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
     """Drift table after this run, upserted on (meter, run hour); run twice to show it is keyed."""
     store = drift_store(spark, new_workspace(spark, "drift"))
-    current, previous = drift_samples(spark, data_dir, as_of)
-    rows = _drift_rows(D.drift_test(current, previous, ["meter_id"]),
+    rows = _drift_rows(D.drift_test(drift_samples(spark, data_dir, as_of), ["meter_id"]),
                        F.date_trunc("hour", F.lit(as_of))).persist()
     for _ in range(2):
         write_drift(store, rows)
@@ -167,14 +177,10 @@ def drift_upsert(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF)
 def drift_history(hourly_rows: DataFrame, first_run: datetime, last_run: datetime,
                   every_hours: int = C.RUN_EVERY_HOURS) -> DataFrame:
     """Drift test at every run time, all runs in one job keyed by (meter, run)."""
-    days = timedelta(days=C.HISTORY_DAYS)
     keys = ("meter_id", "as_of")
-    cur_rows = S.replicate_for_runs(hourly_rows, first_run, last_run, every_hours, days)
-    current = S.prepare_series(cur_rows, None, keys)
-    prev_rows = S.replicate_for_runs(hourly_rows, first_run, last_run, every_hours, 2 * days,
-                                     -days)
-    previous = S.previous_window(prev_rows).select(*keys, "hour", "kwh")
-    tested = D.drift_test(current, previous, list(keys))
+    rows = S.replicate_for_runs(hourly_rows, first_run, last_run, every_hours,
+                                timedelta(days=2 * C.HISTORY_DAYS))
+    tested = D.drift_test(S.drift_samples(rows, keys), list(keys))
     return _drift_rows(tested, F.col("as_of"))
 
 

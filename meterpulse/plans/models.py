@@ -199,12 +199,12 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF)
     scores = FP.score_store(spark, root)
     FP.write_scores(scores, E.latest_scores(t.score_history))
     evaluated = E.evaluate_previous_forecast(
-        t.forecast_history, hourly(spark, data_dir, None, as_of), as_of).persist()
+        t.forecast_history, FP.scored_hours(spark, data_dir, t.forecast_history, as_of),
+        as_of).persist()
     FP.write_scores(scores, evaluated)
 
     series = S.prepare_series(h, as_of).persist()
-    previous = S.previous_window(h, as_of).select("meter_id", "hour", "kwh")
-    tested = D.drift_test(series, previous, ["meter_id"])
+    tested = D.drift_test(S.drift_samples(S.with_as_of(h, as_of)), ["meter_id"])
     FP.write_drift(FP.drift_store(spark, root),
                    FP._drift_rows(tested, F.date_trunc("hour", F.lit(as_of))))
 
@@ -265,7 +265,7 @@ def run_log(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> Da
     series = prepared(spark, data_dir, as_of).persist()
     models = MD.latest_model(t.model_artifacts, as_of)
     evaluated = E.evaluate_previous_forecast(
-        t.forecast_history, hourly(spark, data_dir, None, as_of), as_of)
+        t.forecast_history, FP.scored_hours(spark, data_dir, t.forecast_history, as_of), as_of)
     out = train(series, t.model_artifacts, as_of)
     summary = S.series_summary(series)
     train_rec = run_records(

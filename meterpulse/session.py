@@ -58,3 +58,43 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     if path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor.
+
+    Operators that run Python inside tasks (pandas UDFs, ``mapInPandas``)
+    refer to functions of this package; the package is zipped once per
+    application and handed to Spark, which copies it to each executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="meterpulse-pkg-")
+    archive = os.path.join(out_dir, "meterpulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def spread_for_python(df, *keys):
+    """Spread rows bound for per-row Python work over every executor core.
+
+    These stages are CPU-bound on few bytes, so adaptive execution would
+    coalesce them into a single task; a fixed partition count keeps them
+    parallel, hashed on ``keys`` when given.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys) if keys else df.repartition(n)
