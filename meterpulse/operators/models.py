@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterpulse.functions import constants as C
-from meterpulse.functions.expressions import days_between, is_finite, order_label, order_part
+from meterpulse.functions.expressions import days_between, is_finite, order_part
 from meterpulse.operators import sarima
 from meterpulse.session import ship_package, spread_for_python
 
@@ -323,10 +323,10 @@ CANDIDATE_SCHEMA = T.StructType([
     T.StructField("s", T.IntegerType())])
 
 
-def candidate_orders(spark) -> DataFrame:
-    rows = [(i, f"SARIMA({o[0]}, {o[1]}, {o[2]})x({so[0]}, {so[1]}, {so[2]}, {so[3]})", *o, *so)
+def candidate_rows() -> list[tuple]:
+    """The candidate orders as rows of ``CANDIDATE_SCHEMA``, numbered from 1."""
+    return [(i, f"SARIMA({o[0]}, {o[1]}, {o[2]})x({so[0]}, {so[1]}, {so[2]}, {so[3]})", *o, *so)
             for i, (o, so) in enumerate(C.CANDIDATE_ORDERS, start=1)]
-    return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
 
 FIT_FIELDS = [
@@ -405,13 +405,12 @@ def candidate_search(split: DataFrame, keys=("meter_id",)) -> DataFrame:
     row. Test errors are computed in Spark from the forecast arrays.
     """
     keys = list(keys)
-    spark = split.sparkSession
     arrays = (split.groupBy(*keys)
               .agg(F.array_sort(F.collect_list(F.struct("pos", "kwh", "split"))).alias("_pts")))
     train_y = F.transform(F.filter("_pts", lambda x: x["split"] == "train"), lambda x: x["kwh"])
     test_y = F.transform(F.filter("_pts", lambda x: x["split"] == "test"), lambda x: x["kwh"])
     cand_rows = [F.struct(*[F.lit(v).alias(f.name) for v, f in zip(row, CANDIDATE_SCHEMA.fields)])
-                 for row in candidate_orders(spark).collect()]
+                 for row in candidate_rows()]
     inputs = (arrays.select(*keys, train_y.alias("y"), test_y.alias("test_y"))
               .withColumn("n_test", F.size("test_y"))
               .withColumn("c", F.explode(F.array(*cand_rows))).select("*", "c.*").drop("c"))
@@ -463,6 +462,3 @@ def register_versions(new_models: DataFrame, registry: DataFrame,
             .withColumn("registry_version", (F.coalesce("_top", F.lit(0)) + 1).cast("int"))
             .drop("_top"))
 
-
-def model_label(df: DataFrame) -> Column:
-    return order_label("p", "d", "q", "sp", "sd", "sq", "s")

@@ -20,10 +20,6 @@ from meterpulse.streaming.ingest import (
     GOLD_SCHEMA, QUARANTINE_SCHEMA, IngestTables, refresh_gold, run_ingest_stream)
 
 
-def _drop_day(df: DataFrame, keep_day: bool = False) -> DataFrame:
-    return df if keep_day else df.drop("day")
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed telemetry into the bronze table (partitioned by day) and read it back."""
     t = Tables(spark, data_dir)
