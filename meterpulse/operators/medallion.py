@@ -52,7 +52,10 @@ def bronze(messages: DataFrame, clustered: bool = False) -> DataFrame:
     rows = _parsed(messages).where(F.col("value").isNotNull())
     if not clustered:
         rows = cluster_by_meter_hour(rows)
-    return (rows.dropDuplicates(["meter_id", "hour", "msg_id"])
+    # Rows sharing a msg_id are exact copies, so a distinct over the whole row
+    # removes them; it plans as a hash aggregate within the (meter, hour) partitioning.
+    raw = ["msg_id", "meter_id", "ts", "received_at", "topic", "payload", "value", "hour"]
+    return (rows.select(*raw).distinct()
             .withColumn("metric", topic_to_metric("topic"))
             .withColumn("day", F.to_date("received_at"))
             .select(*BRONZE_COLUMNS, "hour"))

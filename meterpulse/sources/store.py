@@ -55,11 +55,24 @@ class ParquetTable:
         return path_exists(self.spark, self.path)
 
     def create_if_absent(self) -> "ParquetTable":
-        if not self.exists():
-            empty = self.spark.createDataFrame([], self.schema)
-            self._writer(empty, "append").parquet(self.path)
+        """Create the table folder; reads with the declared schema then see no rows."""
+        hpath, fs = _hadoop_path(self.spark, self.path)
+        if not fs.exists(hpath):
+            fs.mkdirs(hpath)
         return self
 
+    def has_data(self) -> bool:
+        """Whether any data file is stored; stops at the first one found."""
+        hpath, fs = _hadoop_path(self.spark, self.path)
+        if not fs.exists(hpath):
+            return False
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return True
+        return False
+
     def add_columns(self, fields: list[T.StructField]) -> "ParquetTable":
         """Add columns to the declared schema; existing files read them as NULL."""
         names = {f.name for f in self.schema.fields}
@@ -110,6 +123,9 @@ class ParquetTable:
     def insert_new(self, new: DataFrame, keys: list[str]) -> None:
         """Append only rows whose key is not stored yet (idempotent append)."""
         new = self._conform(new)
+        if not self.has_data():
+            self._writer(new, "append").parquet(self.path)
+            return
         stored = self.read()
         if self.partition_by:
             touched = new.select(*self.partition_by).distinct()
@@ -125,12 +141,16 @@ class ParquetTable:
         the same table.
         """
         new = self._conform(new)
+        rest = [c for c in new.columns if c not in keys]
+        best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_r")
+        if not self.has_data():
+            latest = new.groupBy(*keys).agg(best).select(*keys, "_r.*")
+            self._writer(self._conform(latest), "append").parquet(self.path)
+            return
         stored = self.read()
         if self.partition_by:
             touched = new.select(*self.partition_by).distinct()
             stored = stored.join(touched, list(self.partition_by), "left_semi")
-        rest = [c for c in new.columns if c not in keys]
-        best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_r")
         merged = (stored.unionByName(new).groupBy(*keys).agg(best)
                   .select(*keys, "_r.*"))
         self._swap_in(self._conform(merged), dynamic=bool(self.partition_by))
