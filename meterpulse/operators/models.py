@@ -143,22 +143,23 @@ def apply_parameters(series: DataFrame, models: DataFrame, keys=("meter_id",)) -
 
     def run(batches):
         for pdf in batches:
-            parts = []
-            for _, row in pdf.iterrows():
+            out = {f.name: [] for f in schema.fields}
+            for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
                 a = _lag_coefs(row)
                 r = len(a)
                 if len(y) <= r:
                     continue
                 fitted, e = sarima.residuals(y, a, row["ma"])
-                part = pd.DataFrame({"hour": list(row["hours"][r:]),
-                                     "t": np.arange(r + 1, len(y) + 1, dtype="int32"),
-                                     "kwh": y[r:], "fitted": fitted[r:], "residual": e[r:]})
                 for k in keys:
-                    part.insert(0, k, row[k])
-                parts.append(part[[f.name for f in schema.fields]])
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                    out[k].append(np.repeat(row[k], len(y) - r))
+                out["hour"].append(np.asarray(row["hours"][r:]))
+                out["t"].append(np.arange(r + 1, len(y) + 1, dtype="int32"))
+                out["kwh"].append(y[r:])
+                out["fitted"].append(fitted[r:])
+                out["residual"].append(e[r:])
+            if out["t"]:
+                yield pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
 
     return _model_inputs(series, models, keys).mapInPandas(run, schema)
 
@@ -183,23 +184,18 @@ def information_criteria(residual_rows: DataFrame, models: DataFrame,
         (F.col("k") * F.log(m) - F.lit(2.0) * F.col("loglik")).alias("bic"))
 
 
-def _forecast_frame(row, y, hours_last, steps: int, keys, floor: bool = True) -> pd.DataFrame:
+def _forecast_columns(row, y, steps: int) -> dict:
+    """Columns of one series' forecast: steps, hours, floored point and bounds."""
     a = _lag_coefs(row)
     _, e = sarima.residuals(y, a, row["ma"])
     raw = sarima.forecast_path(y, e, a, row["ma"], steps)
     half = sarima.interval_half_widths(a, row["ma"], float(row["sigma2"]), steps)
     step = np.arange(1, steps + 1, dtype="int32")
-    part = pd.DataFrame({
-        "step": step,
-        "hour": [hours_last + pd.Timedelta(hours=int(h)) for h in step],
-        "predicted": np.maximum(raw, 0.0) if floor else raw,
-        "lower": np.maximum(raw - half, 0.0),
-        "upper": raw + half,
-        "model_order": row["model_order"],
-        "artifact_id": row["artifact_id"]})
-    for k in reversed(keys):
-        part.insert(0, k, row[k])
-    return part
+    last = np.datetime64(pd.Timestamp(row["hours"][-1]).to_datetime64(), "us")
+    return {"step": step, "hour": last + step.astype("timedelta64[h]"),
+            "predicted": np.maximum(raw, 0.0), "lower": np.maximum(raw - half, 0.0),
+            "upper": raw + half, "model_order": np.repeat(row["model_order"], steps),
+            "artifact_id": np.repeat(row["artifact_id"], steps)}
 
 
 def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
@@ -218,14 +214,17 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
 
     def run(batches):
         for pdf in batches:
-            parts = []
-            for _, row in pdf.iterrows():
+            out = {f.name: [] for f in schema.fields}
+            for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
                 if len(y) < len(_lag_coefs(row)):
                     continue
-                parts.append(_forecast_frame(row, y, pd.Timestamp(row["hours"][-1]), steps, keys))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)[[f.name for f in schema.fields]]
+                for c, v in _forecast_columns(row, y, steps).items():
+                    out[c].append(v)
+                for k in keys:
+                    out[k].append(np.repeat(row[k], steps))
+            if out["step"]:
+                yield pd.DataFrame({c: np.concatenate(v) for c, v in out.items()})
 
     return _model_inputs(series, models, keys).mapInPandas(run, schema)
 
@@ -246,7 +245,7 @@ def holdout_forecast(split: DataFrame, models: DataFrame, keys=("meter_id",)) ->
     def run(batches):
         for pdf in batches:
             parts = []
-            for _, row in pdf.iterrows():
+            for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
                 a = _lag_coefs(row)
                 steps = int(row["n_test"])
@@ -340,13 +339,13 @@ FIT_FIELDS = [
 
 def _fit_rows(pdf: pd.DataFrame, out_cols: list[str]) -> pd.DataFrame:
     recs = []
-    for _, row in pdf.iterrows():
-        rec = {c: row[c] for c in out_cols if c in row.index}
+    for row in pdf.to_dict("records"):
+        rec = {c: row[c] for c in out_cols if c in row}
         try:
             y = np.asarray(row["y"], dtype=float)
             res = sarima.fit(y, int(row["p"]), int(row["q"]), int(row["sp"]), int(row["d"]),
                              int(row["sd"]), int(row["s"]))
-            steps = int(row["n_test"]) if "n_test" in row.index and row["n_test"] else 0
+            steps = int(row["n_test"]) if row.get("n_test") else 0
             fc = None
             if steps > 0:
                 a = sarima.lag_coefficients(res["ar"], res["seasonal_ar"], int(row["d"]),
@@ -371,7 +370,7 @@ def fit_models(inputs: DataFrame, keys: list[str]) -> DataFrame:
     ship_package(inputs.sparkSession)
     base = [f for f in inputs.schema.fields
             if f.name in keys + ["candidate_idx", "model_order", "p", "d", "q", "sp", "sd", "sq",
-                                 "s", "n_test"]]
+                                 "s", "n_test", "test_y"]]
     schema = T.StructType(base + FIT_FIELDS)
     cols = [f.name for f in schema.fields]
 
@@ -415,9 +414,8 @@ def candidate_search(split: DataFrame, keys=("meter_id",)) -> DataFrame:
               .withColumn("n_test", F.size("test_y"))
               .withColumn("c", F.explode(F.array(*cand_rows))).select("*", "c.*").drop("c"))
     fits = fit_models(inputs, keys)
-    scored = fits.join(inputs.select(*keys, "candidate_idx", "test_y"), keys + ["candidate_idx"])
-    return scored.select(*[c for c in fits.columns if c != "test_forecast"],
-                         *_array_metrics("test_y", "test_forecast"))
+    return fits.select(*[c for c in fits.columns if c not in ("test_forecast", "test_y")],
+                       *_array_metrics("test_y", "test_forecast"))
 
 
 def select_best_model(candidates: DataFrame, keys=("meter_id",)) -> DataFrame:
