@@ -153,3 +153,21 @@ def test_zero_coefficients_repeat_last_day(spark):
     assert half[30] == pytest.approx(1.812388, rel=1e-6)
     assert half[71] == pytest.approx(2.219712, rel=1e-6)
     assert fc[0].hour == hours(n).replace(tzinfo=None)
+
+
+def test_exact_quantiles_equal_interpolated_percentile(spark):
+    import random
+
+    from meterpulse.operators.quantiles import exact_quantiles
+    rng = random.Random(3)
+    rows = [(g, float(rng.choice([1, 2, 2, 3, 5, 8, 13, 21, 34.5]))) for g in ("a", "b", "c")
+            for _ in range(rng.randint(1, 40))] + [("d", None), ("e", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"q25": 0.25, "q95": 0.95}).collect()}
+    want = {r.g: r for r in df.groupBy("g").agg(
+        F.percentile("v", F.lit(0.25)).alias("q25"), F.percentile("v", F.lit(0.95)).alias("q95"))
+        .collect()}
+    assert set(got) == set(want) - {"d"}
+    for g in got:
+        assert got[g].q25 == pytest.approx(want[g].q25)
+        assert got[g].q95 == pytest.approx(want[g].q95)
