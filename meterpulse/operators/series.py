@@ -294,3 +294,24 @@ def top_consumers(series: DataFrame, n: int = 20) -> DataFrame:
     top = totals.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "meter_id", "total_kwh")
+
+
+def daily_load_profile(series: DataFrame, keys=KEY) -> DataFrame:
+    """Mean consumption of each series for each hour of the day (0 to 23)."""
+    return (series.groupBy(*keys, F.hour("hour").alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.avg("kwh").alias("mean_kwh"),
+                 F.min("kwh").alias("min_kwh"), F.max("kwh").alias("max_kwh")))
+
+
+def tariff_colour_share(gold: DataFrame) -> DataFrame:
+    """Monthly consumption per meter by day colour and period, with its share of the month.
+
+    The month total comes from a window over the meter's few colour-period
+    rows of that month, after the hourly rows are summed.
+    """
+    monthly = (gold.groupBy("meter_id", F.trunc(F.to_date("hour"), "month").alias("month"),
+                            "tariff_colour", "period")
+               .agg(F.sum("consumption_kwh").alias("kwh"), F.count(F.lit(1)).alias("hours")))
+    total = F.sum("kwh").over(Window.partitionBy("meter_id", "month"))
+    return monthly.withColumn(
+        "share_pct", F.when(total != 0, F.lit(100.0) * F.col("kwh") / total))

@@ -141,6 +141,12 @@ def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.outage_periods(hourly(spark, data_dir))
 
 
+
+def tariff_colour_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly consumption per meter, day colour and period, and its share of the month."""
+    t = Tables(spark, data_dir)
+    return S.tariff_colour_share(M.medallion(t.telemetry, t.tariff_tiers)["gold"])
+
 # -- reference SQL (DuckDB), checked against the queries by the tests ------------------
 
 BRONZE_SQL = with_sql(MEDALLION_CTES_SQL) + """
@@ -232,3 +238,12 @@ nxt AS (SELECT meter_id, hour, lead(hour) OVER (PARTITION BY meter_id ORDER BY h
 SELECT meter_id, hour + INTERVAL 1 HOUR AS gap_start, next_hour - INTERVAL 1 HOUR AS gap_end,
        CAST(date_diff('hour', hour, next_hour) - 1 AS INTEGER) AS hours
 FROM nxt WHERE date_diff('hour', hour, next_hour) > 1"""
+
+TARIFF_COLOUR_SHARE_SQL = with_sql(MEDALLION_CTES_SQL, """
+monthly AS (
+  SELECT meter_id, CAST(date_trunc('month', hour) AS DATE) AS month, tariff_colour, period,
+         sum(consumption_kwh) AS kwh, count(*) AS hours
+  FROM gold GROUP BY ALL)""") + """
+SELECT *, CASE WHEN sum(kwh) OVER (PARTITION BY meter_id, month) <> 0
+               THEN 100.0 * kwh / sum(kwh) OVER (PARTITION BY meter_id, month) END AS share_pct
+FROM monthly"""

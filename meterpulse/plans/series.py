@@ -62,6 +62,11 @@ def top_consumers(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF)
     return S.top_consumers(prepared(spark, data_dir, as_of))
 
 
+
+def daily_load_profile(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Each meter's mean cleaned consumption per hour of the day over the 21-day window."""
+    return S.daily_load_profile(prepared(spark, data_dir, as_of))
+
 # -- reference SQL (DuckDB), checked against the queries by the tests ------------------
 
 _WINDOW_SQL = with_sql(MEDALLION_CTES_SQL, series_ctes_sql())
@@ -102,3 +107,8 @@ SELECT CAST(row_number() OVER (ORDER BY total_kwh DESC, meter_id) AS INTEGER) AS
        meter_id, total_kwh
 FROM (SELECT meter_id, sum(kwh) AS total_kwh FROM capped GROUP BY meter_id)
 ORDER BY total_kwh DESC, meter_id LIMIT 20"""
+
+DAILY_LOAD_PROFILE_SQL = _WINDOW_SQL + """
+SELECT meter_id, CAST(hour(hour) AS INTEGER) AS hour_of_day, count(*) AS n_days,
+       avg(kwh) AS mean_kwh, min(kwh) AS min_kwh, max(kwh) AS max_kwh
+FROM capped GROUP BY ALL"""
