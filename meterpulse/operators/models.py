@@ -229,55 +229,56 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
     return _model_inputs(series, models, keys).mapInPandas(run, schema)
 
 
-def holdout_forecast(split: DataFrame, models: DataFrame, keys=("meter_id",)) -> DataFrame:
-    """Forecast the test span of each split series from the end of its training span.
+def split_arrays(split: DataFrame, keys=("meter_id",)) -> DataFrame:
+    """One row per series: its training values ``y`` and test values ``test_y``, in order."""
+    keys = list(keys)
+    pts = F.array_sort(F.collect_list(F.struct("pos", "kwh", "split")))
+    arrays = split.groupBy(*keys).agg(pts.alias("_pts"))
+    train_y = F.transform(F.filter("_pts", lambda x: x["split"] == "train"), lambda x: x["kwh"])
+    test_y = F.transform(F.filter("_pts", lambda x: x["split"] == "test"), lambda x: x["kwh"])
+    return arrays.select(*keys, train_y.alias("y"), test_y.alias("test_y"))
 
-    Output: one row per test point with ``pos``, ``kwh`` (actual) and the
-    floored forecast ``predicted``; series with ``n_train <= r`` give none.
+
+def holdout_evaluate(split: DataFrame, models: DataFrame, keys=("meter_id",)) -> DataFrame:
+    """Score each series' model on its test span, forecast from the end of its training span.
+
+    Residuals are taken over the training span only; the forecast is floored
+    at 0 after the recursion. Series with ``n_train <= r`` get no row. The
+    series are read once as array rows; the errors are computed in Spark.
     """
     keys = list(keys)
-    train = split.where(F.col("split") == "train")
-    test_n = split.groupBy(*keys).agg(F.count_if(F.col("split") == "test").alias("n_test"))
-    inputs = _model_inputs(train, models, keys).join(test_n, keys)
+    ship_package(split.sparkSession)
+    m = with_order(models).select(*keys, "ar", "ma", "seasonal_ar", "d", "sd", "s")
+    inputs = spread_for_python(split_arrays(split, keys).join(m, keys, "inner"), *keys)
     schema = T.StructType([split.schema[k] for k in keys] + [
-        T.StructField("step", T.IntegerType()), T.StructField("predicted", T.DoubleType())])
+        T.StructField("n_train", T.IntegerType()), T.StructField("n_test", T.IntegerType()),
+        T.StructField("test_y", T.ArrayType(T.DoubleType())),
+        T.StructField("test_forecast", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
         for pdf in batches:
-            parts = []
+            out = {f.name: [] for f in schema.fields}
             for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
                 a = _lag_coefs(row)
-                steps = int(row["n_test"])
+                steps = len(row["test_y"])
                 if len(y) <= len(a) or steps == 0:
                     continue
                 _, e = sarima.residuals(y, a, row["ma"])
                 raw = sarima.forecast_path(y, e, a, row["ma"], steps)
-                part = pd.DataFrame({"step": np.arange(1, steps + 1, dtype="int32"),
-                                     "predicted": np.maximum(raw, 0.0)})
-                for k in reversed(keys):
-                    part.insert(0, k, row[k])
-                parts.append(part)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)[[f.name for f in schema.fields]]
+                for k in keys:
+                    out[k].append(row[k])
+                out["n_train"].append(len(y))
+                out["n_test"].append(steps)
+                out["test_y"].append(np.asarray(row["test_y"], dtype=float))
+                out["test_forecast"].append(np.maximum(raw, 0.0))
+            if out["n_train"]:
+                yield pd.DataFrame(out)
 
     fc = inputs.mapInPandas(run, schema)
-    n_train = split.groupBy(*keys).agg(F.count_if(F.col("split") == "train").alias("n_train"))
-    test = (split.where(F.col("split") == "test").join(n_train, keys)
-            .withColumn("step", (F.col("pos") - F.col("n_train")).cast("int")))
-    return test.join(fc, keys + ["step"], "inner")
-
-
-def holdout_metrics(points: DataFrame, keys=("meter_id",)) -> DataFrame:
-    """MAE, RMSE and MAPE of holdout forecasts per series."""
-    keys = list(keys)
-    e = F.col("kwh") - F.col("predicted")
-    return (points.groupBy(*keys)
-            .agg(F.first("n_train").cast("int").alias("n_train"),
-                 F.count(F.lit(1)).cast("int").alias("n_test"),
-                 F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
-                 (F.lit(100.0) * F.avg(F.when(F.col("kwh") > 0, F.abs(e / F.col("kwh")))))
-                 .alias("mape")))
+    mae, rmse, mape = _array_metrics("test_y", "test_forecast")
+    return fc.select(*keys, "n_train", "n_test", mae.alias("mae"), rmse.alias("rmse"),
+                     mape.alias("mape"))
 
 
 def seasonal_naive_forecast(series: DataFrame, keys=("meter_id",),
@@ -404,13 +405,9 @@ def candidate_search(split: DataFrame, keys=("meter_id",)) -> DataFrame:
     row. Test errors are computed in Spark from the forecast arrays.
     """
     keys = list(keys)
-    arrays = (split.groupBy(*keys)
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "kwh", "split"))).alias("_pts")))
-    train_y = F.transform(F.filter("_pts", lambda x: x["split"] == "train"), lambda x: x["kwh"])
-    test_y = F.transform(F.filter("_pts", lambda x: x["split"] == "test"), lambda x: x["kwh"])
     cand_rows = [F.struct(*[F.lit(v).alias(f.name) for v, f in zip(row, CANDIDATE_SCHEMA.fields)])
                  for row in candidate_rows()]
-    inputs = (arrays.select(*keys, train_y.alias("y"), test_y.alias("test_y"))
+    inputs = (split_arrays(split, keys)
               .withColumn("n_test", F.size("test_y"))
               .withColumn("c", F.explode(F.array(*cand_rows))).select("*", "c.*").drop("c"))
     fits = fit_models(inputs, keys)

@@ -83,8 +83,7 @@ def information_criteria(spark: SparkSession, data_dir: str, as_of: datetime = R
 
 def holdout_evaluate(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
     split = S.chronological_split(prepared(spark, data_dir, as_of))
-    pts = MD.holdout_forecast(split, _chosen(spark, data_dir, as_of))
-    return MD.holdout_metrics(pts)
+    return MD.holdout_evaluate(split, _chosen(spark, data_dir, as_of))
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:

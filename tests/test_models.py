@@ -167,8 +167,8 @@ def test_forecast_matches_direct_recursion(spark, two_meters):
 def test_holdout_matches_direct_recursion(spark, two_meters):
     meters, models = two_meters
     split = S.chronological_split(series_frame(spark, meters))
-    pts = MD.holdout_forecast(split, spark.createDataFrame(models, SCHEMA))
-    got = {r.meter_id: r for r in MD.holdout_metrics(pts).collect()}
+    got = {r.meter_id: r for r in
+           MD.holdout_evaluate(split, spark.createDataFrame(models, SCHEMA)).collect()}
     for (m, _, _, ar, ma, sar, _) in models:
         y = meters[m]
         n_train = int(len(y) * 0.7)
