@@ -81,10 +81,13 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored forecast table as the sequence of vintage writes leaves it."""
+    """Write the stored forecast table as the sequence of vintage writes leaves it.
+
+    The newest vintage holding each (meter, hour) is computed in one pass and
+    written with the same keyed replace that a single vintage write uses.
+    """
     store = forecast_store(spark, new_workspace(spark, "forecasts"))
-    stored = E.stored_forecast(Tables(spark, data_dir).forecast_history)
-    store.overwrite(stored.withColumn("day", F.to_date("hour")))
+    write_vintage(store, E.stored_forecast(Tables(spark, data_dir).forecast_history))
     return store.read().select(*E.FORECAST_COLUMNS)
 
 
