@@ -30,6 +30,7 @@ def test_topic_to_metric_keeps_foreign_prefix(spark):
 
 
 def test_subscription_is_exact_and_case_sensitive(spark):
+    # Topics are made up for the test, covering each way a topic can miss the pattern.
     topics = ["linky/sensor/x/state", "linky/sensor//state", "Linky/sensor/x/state",
               "linky/sensor/x/state/", "linky/sensor/a/b/state", "linky/sensor/x/attributes",
               "linky/sensor/x/state\n", None]
