@@ -9,9 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from meterpulse.functions import constants as C
 from meterpulse.operators import medallion as M
 from meterpulse.operators import series as S
+from meterpulse.session import new_workspace
 from meterpulse.sources.tables import Tables
 
 
+def job_root(spark: SparkSession, root: str | None, job: str) -> str:
+    """Where a job keeps its tables: ``root`` if given, else a new folder for this run.
+
+    Point a deployed job at a fixed ``root`` so that its tables and stream
+    checkpoints persist and accumulate from run to run.
+    """
+    return root.rstrip("/") if root else new_workspace(spark, job)
+
+
 def hourly(spark: SparkSession, data_dir: str, first: datetime | None = None,
            last: datetime | None = None) -> DataFrame:
     t = Tables(spark, data_dir)

@@ -24,6 +24,13 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType()),
     T.StructField("model_order", T.StringType()), T.StructField("day", T.DateType())])
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("meter_id", T.LongType()), T.StructField("forecast_date", T.TimestampType()),
+    T.StructField("hour", T.TimestampType()), T.StructField("predicted", T.DoubleType()),
+    T.StructField("lower", T.DoubleType()), T.StructField("upper", T.DoubleType()),
+    T.StructField("model_order", T.StringType()), T.StructField("written_at", T.TimestampType()),
+    T.StructField("issue_day", T.DateType())])
+
 SCORE_SCHEMA_BEFORE_MSE = T.StructType([
     T.StructField("meter_id", T.LongType()), T.StructField("forecast_date", T.TimestampType()),
     T.StructField("horizon_hours", T.IntegerType()),
@@ -59,6 +66,17 @@ def drift_store(spark: SparkSession, root: str) -> ParquetTable:
     return ParquetTable(spark, f"{root}/drift", DRIFT_SCHEMA, ("run_day",)).create_if_absent()
 
 
+def history_store(spark: SparkSession, root: str) -> ParquetTable:
+    """Every stored vintage, append-only, with the time each row was written."""
+    return ParquetTable(spark, f"{root}/forecast_history", HISTORY_SCHEMA, ("issue_day",))
+
+
+def append_history(store: ParquetTable, vintage: DataFrame) -> None:
+    """Append a vintage; a rerun appends again with a later ``written_at``, as reruns do."""
+    store.append(vintage.withColumn("written_at", F.current_timestamp())
+                 .withColumn("issue_day", F.to_date("forecast_date")))
+
+
 def write_vintage(store: ParquetTable, vintage: DataFrame) -> None:
     """Store a new vintage: its hours replace those of every older vintage of the meter."""
     store.upsert(vintage.withColumn("day", F.to_date("hour")), ["meter_id", "hour"])

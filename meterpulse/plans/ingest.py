@@ -11,7 +11,7 @@ from meterpulse.functions import constants as C
 from meterpulse.operators import medallion as M
 from meterpulse.operators import series as S
 from meterpulse.plans import settings as R
-from meterpulse.plans.common import hourly
+from meterpulse.plans.common import hourly, job_root
 from meterpulse.plans.common import MEDALLION_CTES_SQL, with_sql
 from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
@@ -20,10 +20,10 @@ from meterpulse.streaming.ingest import (
     GOLD_SCHEMA, QUARANTINE_SCHEMA, IngestTables, refresh_gold, run_ingest_stream)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landed telemetry into the bronze table (partitioned by day) and read it back."""
     t = Tables(spark, data_dir)
-    tables = run_ingest_stream(spark, data_dir, t.tariff_tiers, new_workspace(spark, "bronze"))
+    tables = run_ingest_stream(spark, data_dir, t.tariff_tiers, job_root(spark, root, "bronze"))
     return tables.bronze.read().select(*M.BRONZE_COLUMNS)
 
 
@@ -42,10 +42,11 @@ def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.medallion(t.telemetry, t.tariff_tiers)["silver"].select(*M.SILVER_COLUMNS)
 
 
-def silver_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_upsert_stream(spark: SparkSession, data_dir: str, root: str | None = None
+                         ) -> DataFrame:
     """Stream telemetry into bronze and an upserted silver table; return silver."""
     t = Tables(spark, data_dir)
-    tables = run_ingest_stream(spark, data_dir, t.tariff_tiers, new_workspace(spark, "silver"))
+    tables = run_ingest_stream(spark, data_dir, t.tariff_tiers, job_root(spark, root, "silver"))
     return tables.silver.read().select(*M.SILVER_COLUMNS)
 
 
@@ -62,13 +63,15 @@ def _refreshed_gold(spark: SparkSession, bronze_rows: DataFrame, tariffs: DataFr
                     gold: ParquetTable, first_run: datetime, last_run: datetime) -> ParquetTable:
     """Gold after every hourly refresh up to ``last_run``.
 
-    The refreshes before the last one are replayed from the bronze log in one
-    pass; the last one then runs as the production job does, rewriting only
-    its lookback hours. Running it twice changes nothing.
+    An empty gold table is first backfilled: the refreshes before the last
+    one are replayed from the bronze log in one pass. The last refresh then
+    runs as the hourly job does, rewriting only its lookback hours; running
+    it twice changes nothing.
     """
-    before = last_run - timedelta(hours=1)
-    backfill = M.gold_after_refreshes(bronze_rows, tariffs, first_run, before)
-    gold.overwrite(backfill.withColumn("day", F.to_date("hour")))
+    if not gold.has_data():
+        before = last_run - timedelta(hours=1)
+        backfill = M.gold_after_refreshes(bronze_rows, tariffs, first_run, before)
+        gold.overwrite(backfill.withColumn("day", F.to_date("hour")))
     run_hour = last_run.replace(minute=0, second=0, microsecond=0)
     silver_now = M.silver_as_of(bronze_rows, tariffs, last_run)
     for _ in range(2):
@@ -92,20 +95,25 @@ def late_readings(spark: SparkSession, data_dir: str, first_run: datetime = R.FI
     return M.late_readings(M.bronze(t.telemetry), t.tariff_tiers, first_run, last_run)
 
 
-def stream_hourly_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_gold(spark: SparkSession, data_dir: str, root: str | None = None
+                       ) -> DataFrame:
     """Stream telemetry into silver and a gold table revised per micro-batch."""
     t = Tables(spark, data_dir)
     tables = run_ingest_stream(spark, data_dir, t.tariff_tiers,
-                               new_workspace(spark, "stream-gold"), with_gold=True)
+                               job_root(spark, root, "stream-gold"), with_gold=True)
     return tables.gold.read().select(*M.GOLD_COLUMNS)
 
 
 def meter_ingest_job(spark: SparkSession, data_dir: str, first_run: datetime = R.FIRST_REFRESH,
-                     last_run: datetime = R.LAST_REFRESH) -> DataFrame:
-    """The whole ingest: stream to bronze, quarantine and silver, then the hourly gold refresh."""
+                     last_run: datetime = R.LAST_REFRESH, root: str | None = None) -> DataFrame:
+    """The whole ingest: stream to bronze, quarantine and silver, then the hourly gold refresh.
+
+    With a fixed ``root`` each call continues the stream from its checkpoint
+    and runs the refresh of ``last_run`` on the stored gold table.
+    """
     t = Tables(spark, data_dir)
     tables: IngestTables = run_ingest_stream(spark, data_dir, t.tariff_tiers,
-                                             new_workspace(spark, "ingest"))
+                                             job_root(spark, root, "ingest"))
     bronze_rows = tables.bronze.read()
     _refreshed_gold(spark, bronze_rows, t.tariff_tiers, tables.gold, first_run, last_run)
     return tables.gold.read().select(*M.GOLD_COLUMNS)

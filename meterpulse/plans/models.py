@@ -15,7 +15,8 @@ from meterpulse.operators import models as MD
 from meterpulse.operators import series as S
 from meterpulse.plans import forecasts as FP
 from meterpulse.plans import settings as R
-from meterpulse.plans.common import MEDALLION_CTES_SQL, hourly, prepared, series_ctes_sql, with_sql
+from meterpulse.plans.common import (
+    MEDALLION_CTES_SQL, hourly, job_root, prepared, series_ctes_sql, with_sql)
 from meterpulse.plans.runlog import run_records, run_store
 from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
@@ -155,10 +156,15 @@ def train(series: DataFrame, registry: DataFrame, as_of: datetime) -> dict[str,
     return {"candidates": cands, "best": best, "models": models.withColumn("metadata", meta)}
 
 
-def train_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
-    """Weekly training: prepare, split, search, select by AIC, refit, export, register, log."""
+def train_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
+              root: str | None = None) -> DataFrame:
+    """Weekly training: prepare, split, search, select by AIC, refit, export, register, log.
+
+    The model table is partitioned by version id, so a rerun in the same hour
+    replaces that version; run records are appended.
+    """
     t = Tables(spark, data_dir)
-    root = new_workspace(spark, "train")
+    root = job_root(spark, root, "train")
     series = prepared(spark, data_dir, as_of).persist()
     out = train(series, t.model_artifacts, as_of)
     store = model_store(spark, root)
@@ -181,7 +187,8 @@ def forecast_run(series: DataFrame, models: DataFrame, as_of: datetime) -> DataF
                      "hour", "predicted", "lower", "upper", "model_order")
 
 
-def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
+                 root: str | None = None) -> DataFrame:
     """Six-hourly inference: score, drift, forecast and store, each write standing alone.
 
     1. the latest mature vintage is scored and the score table replaced by key;
@@ -189,14 +196,18 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF)
     3. the chosen model forecasts 72 hours; the vintage replaces its hours in
        the stored forecasts and is appended to the forecast history;
     4. a run record with parameters and metrics is logged per meter, with a
-       status instead of failing the job for meters without model or series.
+       status instead of failing the job for meters without a model.
+
+    Tables live under ``root``; an empty score or forecast table is first
+    seeded from the landed history, so later runs build on earlier ones.
     """
     t = Tables(spark, data_dir)
-    root = new_workspace(spark, "forecast")
+    root = job_root(spark, root, "forecast")
     h = hourly(spark, data_dir, as_of - timedelta(days=2 * C.HISTORY_DAYS), as_of).persist()
 
     scores = FP.score_store(spark, root)
-    FP.write_scores(scores, E.latest_scores(t.score_history))
+    if not scores.has_data():
+        FP.write_scores(scores, E.latest_scores(t.score_history))
     evaluated = E.evaluate_previous_forecast(
         t.forecast_history, FP.scored_hours(spark, data_dir, t.forecast_history, as_of),
         as_of).persist()
@@ -210,10 +221,10 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF)
     models = MD.latest_model(t.model_artifacts, as_of)
     vintage = forecast_run(series, models, as_of).persist()
     stored = FP.forecast_store(spark, root)
-    stored.overwrite(E.stored_forecast(t.forecast_history).withColumn("day", F.to_date("hour")))
+    if not stored.has_data():
+        FP.write_vintage(stored, E.stored_forecast(t.forecast_history))
     FP.write_vintage(stored, vintage)
-    history = ParquetTable(spark, f"{root}/forecast_history", FP.FORECAST_SCHEMA, ("day",))
-    history.append(vintage.withColumn("day", F.to_date("hour")))
+    FP.append_history(FP.history_store(spark, root), vintage)
 
     meters = series.select("meter_id").distinct()
     status = (meters.join(models.select("meter_id", "model_order"), "meter_id", "left")
