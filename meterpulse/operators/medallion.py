@@ -73,7 +73,9 @@ def _tier_readings(bronze_rows: DataFrame, tariffs: DataFrame) -> DataFrame:
     tiers = small_dimension(tariffs.select("metric", "tariff_colour", "period",
                                            "tier_num", "kwh_per_unit"), max_rows=1000)
     if "hour" not in bronze_rows.columns:
-        bronze_rows = bronze_rows.withColumn("hour", trunc_hour("ts"))
+        # Rows read back from a bronze table: restore the (meter, hour) partitioning
+        # so that silver and gold again share a single exchange.
+        bronze_rows = cluster_by_meter_hour(bronze_rows.where(F.col("ts").isNotNull()))
     return (bronze_rows.where(F.col("ts").isNotNull())
             .join(tiers, "metric")
             .withColumn("energy_kwh", F.col("value") * F.col("kwh_per_unit")))

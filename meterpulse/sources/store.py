@@ -156,6 +156,10 @@ class ParquetTable:
         self._swap_in(self._conform(merged), dynamic=bool(self.partition_by))
 
     def _swap_in(self, df: DataFrame, dynamic: bool) -> None:
+        if not self.has_data():
+            # Nothing stored to replace, and appending may read the table it writes.
+            self._writer(df, "append").parquet(self.path)
+            return
         staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
         self._writer(df, "overwrite").parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
