@@ -110,10 +110,23 @@ def export_models(artifacts: DataFrame) -> DataFrame:
 # -- series as arrays ----------------------------------------------------------
 
 def series_arrays(series: DataFrame, keys=("meter_id",)) -> DataFrame:
-    """One row per series: its hours and values in hour order."""
+    """One row per series: its first and last hour and its values in hour order.
+
+    Series here are consecutive hours (as prepared series are), so the hour
+    of the t-th point is ``first_hour + (t - 1) hours``; only the two bounds
+    cross into Python, not an array of timestamps.
+    """
     pts = F.array_sort(F.collect_list(F.struct("hour", "kwh")))
-    return (series.groupBy(*keys).agg(pts.alias("_pts"))
-            .select(*keys, F.col("_pts.hour").alias("hours"), F.col("_pts.kwh").alias("y")))
+    return (series.groupBy(*keys)
+            .agg(pts.alias("_pts"), F.min("hour").alias("first_hour"),
+                 F.max("hour").alias("last_hour"))
+            .select(*keys, "first_hour", "last_hour", F.col("_pts.kwh").alias("y")))
+
+
+def _hour_values(start, offsets: np.ndarray) -> np.ndarray:
+    """``start`` plus whole hours, as microsecond datetimes."""
+    base = np.datetime64(pd.Timestamp(start).to_datetime64(), "us")
+    return base + offsets.astype("timedelta64[h]")
 
 
 def _model_inputs(series: DataFrame, models: DataFrame, keys) -> DataFrame:
@@ -153,7 +166,7 @@ def apply_parameters(series: DataFrame, models: DataFrame, keys=("meter_id",)) -
                 fitted, e = sarima.residuals(y, a, row["ma"])
                 for k in keys:
                     out[k].append(np.repeat(row[k], len(y) - r))
-                out["hour"].append(np.asarray(row["hours"][r:]))
+                out["hour"].append(_hour_values(row["first_hour"], np.arange(r, len(y))))
                 out["t"].append(np.arange(r + 1, len(y) + 1, dtype="int32"))
                 out["kwh"].append(y[r:])
                 out["fitted"].append(fitted[r:])
@@ -191,8 +204,7 @@ def _forecast_columns(row, y, steps: int) -> dict:
     raw = sarima.forecast_path(y, e, a, row["ma"], steps)
     half = sarima.interval_half_widths(a, row["ma"], float(row["sigma2"]), steps)
     step = np.arange(1, steps + 1, dtype="int32")
-    last = np.datetime64(pd.Timestamp(row["hours"][-1]).to_datetime64(), "us")
-    return {"step": step, "hour": last + step.astype("timedelta64[h]"),
+    return {"step": step, "hour": _hour_values(row["last_hour"], step),
             "predicted": np.maximum(raw, 0.0), "lower": np.maximum(raw - half, 0.0),
             "upper": raw + half, "model_order": np.repeat(row["model_order"], steps),
             "artifact_id": np.repeat(row["artifact_id"], steps)}
