@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,17 +114,24 @@ def latest_mature_forecast(spark: SparkSession, data_dir: str, as_of: datetime =
     return E.latest_mature_forecast(Tables(spark, data_dir).forecast_history, as_of)
 
 
-def scored_hours(spark: SparkSession, data_dir: str, history: DataFrame,
-                 as_of: datetime) -> DataFrame:
+def scored_hours(spark: SparkSession, data_dir: str, history: DataFrame, as_of: datetime,
+                 known: DataFrame | None = None, known_from: datetime | None = None
+                 ) -> DataFrame:
     """Hourly totals that the latest mature vintages can be scored against.
 
     The oldest such vintage is one scalar, read from the small per-meter
-    aggregate; it bounds the telemetry scan so Parquet skips older data.
+    aggregate; it bounds the telemetry scan so Parquet skips older data. If
+    ``known`` already holds the hourly totals from ``known_from`` on and that
+    covers the vintages, it is used instead of a new scan.
     """
     oldest = (E.latest_mature_forecast(history, as_of)
               .agg(F.min("forecast_date").alias("f")).first()["f"])
     if oldest is None:
         return hourly(spark, data_dir, as_of, as_of).limit(0)
+    # Collected timestamps are naive in the Python process's local zone.
+    oldest_utc = oldest.astimezone(timezone.utc) if oldest.tzinfo is None else oldest
+    if known is not None and known_from is not None and oldest_utc >= known_from:
+        return known
     return hourly(spark, data_dir, oldest, as_of)
 
 

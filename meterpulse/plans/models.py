@@ -203,14 +203,14 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
     """
     t = Tables(spark, data_dir)
     root = job_root(spark, root, "forecast")
-    h = hourly(spark, data_dir, as_of - timedelta(days=2 * C.HISTORY_DAYS), as_of).persist()
+    h_from = as_of - timedelta(days=2 * C.HISTORY_DAYS)
+    h = hourly(spark, data_dir, h_from, as_of).persist()
 
     scores = FP.score_store(spark, root)
     if not scores.has_data():
         FP.write_scores(scores, E.latest_scores(t.score_history))
-    evaluated = E.evaluate_previous_forecast(
-        t.forecast_history, FP.scored_hours(spark, data_dir, t.forecast_history, as_of),
-        as_of).persist()
+    actual = FP.scored_hours(spark, data_dir, t.forecast_history, as_of, known=h, known_from=h_from)
+    evaluated = E.evaluate_previous_forecast(t.forecast_history, actual, as_of).persist()
     FP.write_scores(scores, evaluated)
 
     series = S.prepare_series(h, as_of).persist()
