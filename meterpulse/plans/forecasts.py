@@ -44,8 +44,8 @@ DRIFT_SCHEMA = T.StructType([
     T.StructField("meter_id", T.LongType()), T.StructField("forecast_date", T.TimestampType()),
     T.StructField("ks_statistic", T.DoubleType()), T.StructField("ks_pvalue", T.DoubleType()),
     T.StructField("drift_detected", T.BooleanType()),
-    T.StructField("reference_period", T.StringType()), T.StructField("run_day", T.DateType())])
-DRIFT_COLUMNS = [f.name for f in DRIFT_SCHEMA.fields if f.name != "run_day"]
+    T.StructField("reference_period", T.StringType()), T.StructField("run_hour", T.StringType())])
+DRIFT_COLUMNS = [f.name for f in DRIFT_SCHEMA.fields if f.name != "run_hour"]
 
 
 # -- stores ----------------------------------------------------------------------
@@ -63,7 +63,8 @@ def score_store(spark: SparkSession, root: str) -> ParquetTable:
 
 
 def drift_store(spark: SparkSession, root: str) -> ParquetTable:
-    return ParquetTable(spark, f"{root}/drift", DRIFT_SCHEMA, ("run_day",)).create_if_absent()
+    """Drift rows, one partition per run hour (``yyyyMMddHH``)."""
+    return ParquetTable(spark, f"{root}/drift", DRIFT_SCHEMA, ("run_hour",)).create_if_absent()
 
 
 def history_store(spark: SparkSession, root: str) -> ParquetTable:
@@ -88,7 +89,9 @@ def write_scores(store: ParquetTable, scores: DataFrame) -> None:
 
 
 def write_drift(store: ParquetTable, rows: DataFrame) -> None:
-    store.upsert(rows.withColumn("run_day", F.to_date("forecast_date")),
+    """Upsert on (meter, run hour). Each run owns a partition, so rows of several runs
+    written together replace each run's partition on its own, as separate runs would."""
+    store.upsert(rows.withColumn("run_hour", F.date_format("forecast_date", "yyyyMMddHH")),
                  ["meter_id", "forecast_date"])
 
 
@@ -216,8 +219,8 @@ def drift_replay(spark: SparkSession, data_dir: str, first_run: datetime = R.REP
                  last_run: datetime = R.REPLAY_LAST_RUN) -> DataFrame:
     """Drift table after the six-hourly runs of the last week, each with its own windows.
 
-    The runs are computed together; their keys differ by run time, so one
-    keyed upsert of all of them leaves the table the per-run upserts leave.
+    The runs are computed together and written with one keyed upsert; each
+    run's rows replace that run's partition, exactly as per-run upserts do.
     """
     store = drift_store(spark, new_workspace(spark, "drift-replay"))
     h = hourly(spark, data_dir, first_run - timedelta(days=2 * C.HISTORY_DAYS), last_run)
