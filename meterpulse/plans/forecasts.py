@@ -145,13 +145,27 @@ def evaluate_previous_forecast(spark: SparkSession, data_dir: str, as_of: dateti
                                         as_of)
 
 
+def vintage_hours(spark: SparkSession, data_dir: str, history: DataFrame,
+                  horizon: int = C.HORIZON_HOURS) -> DataFrame:
+    """Hourly totals over the span the stored vintages can be scored on.
+
+    The first issue time and the last issue time plus the horizon are two
+    scalars of the history's aggregate; they bound the telemetry scan.
+    """
+    span = history.agg(F.min("forecast_date").alias("a"), F.max("forecast_date").alias("b")).first()
+    if span["a"] is None:
+        return hourly(spark, data_dir).limit(0)
+    return hourly(spark, data_dir, span["a"], span["b"] + timedelta(hours=horizon))
+
+
 def score_all_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.score_all_vintages(Tables(spark, data_dir).forecast_history, hourly(spark, data_dir))
+    history = Tables(spark, data_dir).forecast_history
+    return E.score_all_vintages(history, vintage_hours(spark, data_dir, history))
 
 
 def accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.accuracy_by_lead_time(Tables(spark, data_dir).forecast_history,
-                                   hourly(spark, data_dir))
+    history = Tables(spark, data_dir).forecast_history
+    return E.accuracy_by_lead_time(history, vintage_hours(spark, data_dir, history))
 
 
 def performance_replace(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
