@@ -24,6 +24,7 @@ def job_root(spark: SparkSession, root: str | None, job: str) -> str:
 
 def hourly(spark: SparkSession, data_dir: str, first: datetime | None = None,
            last: datetime | None = None) -> DataFrame:
+    """Hourly totals per meter from the landed telemetry, optionally for a range of hours."""
     t = Tables(spark, data_dir)
     return M.hourly_from_telemetry(t.telemetry, t.tariff_tiers, first, last)
 
@@ -35,6 +36,7 @@ def window_hourly(spark: SparkSession, data_dir: str, as_of: datetime,
 
 
 def prepared(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """The cleaned 21-day series per meter as of ``as_of``."""
     return S.prepare_series(window_hourly(spark, data_dir, as_of), as_of)
 
 
@@ -116,4 +118,5 @@ capped AS (
 
 
 def with_sql(*ctes: str) -> str:
+    """Join WITH-list entries into one WITH clause."""
     return "WITH " + ",".join(ctes)

@@ -84,6 +84,7 @@ def write_vintage(store: ParquetTable, vintage: DataFrame) -> None:
 
 
 def write_scores(store: ParquetTable, scores: DataFrame) -> None:
+    """Upsert scores on (meter, vintage, horizon), storing non-finite metrics as NULL."""
     store.upsert(E.finite_metrics(scores).withColumn("vintage_day", F.to_date("forecast_date")),
                  ["meter_id", "forecast_date", "horizon_hours"])
 
@@ -98,6 +99,7 @@ def write_drift(store: ParquetTable, rows: DataFrame) -> None:
 # -- queries -------------------------------------------------------------------
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast history with each vintage's last written row per hour."""
     return E.dedup_keep_last(Tables(spark, data_dir).forecast_history)
 
 
@@ -114,6 +116,7 @@ def forecast_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_mature_forecast(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
                            ) -> DataFrame:
+    """Per meter, the newest vintage issued at least 72 hours before the run hour."""
     return E.latest_mature_forecast(Tables(spark, data_dir).forecast_history, as_of)
 
 
@@ -140,6 +143,7 @@ def scored_hours(spark: SparkSession, data_dir: str, history: DataFrame, as_of:
 
 def evaluate_previous_forecast(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
                                ) -> DataFrame:
+    """Errors and interval coverage of each meter's latest mature vintage."""
     history = Tables(spark, data_dir).forecast_history
     return E.evaluate_previous_forecast(history, scored_hours(spark, data_dir, history, as_of),
                                         as_of)
@@ -159,11 +163,13 @@ def vintage_hours(spark: SparkSession, data_dir: str, history: DataFrame,
 
 
 def score_all_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors and interval coverage of every stored vintage against measured hours."""
     history = Tables(spark, data_dir).forecast_history
     return E.score_all_vintages(history, vintage_hours(spark, data_dir, history))
 
 
 def accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet errors and interval coverage by lead time, 1 to 72 hours ahead."""
     history = Tables(spark, data_dir).forecast_history
     return E.accuracy_by_lead_time(history, vintage_hours(spark, data_dir, history))
 
@@ -182,6 +188,7 @@ def performance_replace(spark: SparkSession, data_dir: str, as_of: datetime = R.
 
 
 def forecast_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored forecast rows with invalid or inconsistent values and the first issue found."""
     return E.forecast_anomalies(Tables(spark, data_dir).forecast_history)
 
 
@@ -194,12 +201,14 @@ def drift_samples(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFr
 
 
 def ks_statistic(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """KS distance between each meter's cleaned current window and raw previous window."""
     dist = D.ks_distance(drift_samples(spark, data_dir, as_of), ["meter_id"])
     return dist.where(F.col("n_previous") > 0).select(
         "meter_id", "n_current", "n_previous", "ks_statistic")
 
 
 def drift_test(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Exact two-sided KS test per meter; drift when the p-value is below 0.05."""
     return D.drift_test(drift_samples(spark, data_dir, as_of), ["meter_id"])
 
 
@@ -245,6 +254,7 @@ def drift_replay(spark: SparkSession, data_dir: str, first_run: datetime = R.REP
 def drift_fleet_share(spark: SparkSession, data_dir: str,
                       first_run: datetime = R.REPLAY_FIRST_RUN,
                       last_run: datetime = R.REPLAY_LAST_RUN) -> DataFrame:
+    """Share of the fleet flagged for drift at each six-hour run of the replay."""
     h = hourly(spark, data_dir, first_run - timedelta(days=2 * C.HISTORY_DAYS), last_run)
     rows = drift_history(h, first_run, last_run)
     return (rows.groupBy("forecast_date")

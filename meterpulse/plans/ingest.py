@@ -38,6 +38,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated cumulative reading per meter, tier and reading time, in kWh."""
     t = Tables(spark, data_dir)
     return M.medallion(t.telemetry, t.tariff_tiers)["silver"].select(*M.SILVER_COLUMNS)
 
@@ -51,11 +52,13 @@ def silver_upsert_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly consumption and closing counter per meter and tier."""
     t = Tables(spark, data_dir)
     return M.medallion(t.telemetry, t.tariff_tiers)["gold"].select(*M.GOLD_COLUMNS)
 
 
 def hourly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly consumption per meter over its tiers, for the whole history."""
     return hourly(spark, data_dir)
 
 
@@ -91,6 +94,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, first_run: datetime = R.FIR
 
 def late_readings(spark: SparkSession, data_dir: str, first_run: datetime = R.FIRST_REFRESH,
                   last_run: datetime = R.LAST_REFRESH) -> DataFrame:
+    """Readings whose first arrival missed the last gold refresh of their hour."""
     t = Tables(spark, data_dir)
     return M.late_readings(M.bronze(t.telemetry), t.tariff_tiers, first_run, last_run)
 
@@ -120,32 +124,39 @@ def meter_ingest_job(spark: SparkSession, data_dir: str, first_run: datetime = R
 
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily ingest health per meter: rows, messages, subscriptions, quarantine, lateness."""
     return M.ingest_quality(Tables(spark, data_dir).telemetry)
 
 
 def counter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings where a tier counter went down from the reading before it."""
     t = Tables(spark, data_dir)
     return M.counter_regressions(M.medallion(t.telemetry, t.tariff_tiers)["silver"])
 
 
 def daily_tier_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consumption per meter and tariff tier."""
     t = Tables(spark, data_dir)
     return S.daily_tier_consumption(M.medallion(t.telemetry, t.tariff_tiers)["gold"])
 
 
 def fleet_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting meters, total and mean consumption per hour."""
     return S.fleet_hourly_load(hourly(spark, data_dir))
 
 
 def approx_fleet_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of meter consumption per hour."""
     return S.approx_fleet_load_quantiles(hourly(spark, data_dir))
 
 
 def meter_completeness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with data per meter and day, from its first to its last day."""
     return S.meter_completeness_daily(hourly(spark, data_dir))
 
 
 def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive missing hours inside each meter's history."""
     return S.outage_periods(hourly(spark, data_dir))
 
 

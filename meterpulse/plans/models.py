@@ -48,6 +48,7 @@ def _chosen(spark, data_dir, as_of):
 # -- model table queries -----------------------------------------------------------
 
 def latest_model(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """The model each meter forecasts with, and where it was found."""
     return _chosen(spark, data_dir, as_of).select(
         "meter_id", "artifact_id", "version_id", "model_order", "train_date", "source")
 
@@ -63,6 +64,7 @@ def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_freshness(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Per meter: whether a usable model exists, its age and artifact counts."""
     t = Tables(spark, data_dir)
     meters = (t.telemetry.select("meter_id").unionByName(t.model_artifacts.select("meter_id"))
               .distinct())
@@ -72,28 +74,33 @@ def model_freshness(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_O
 # -- applying stored models -----------------------------------------------------
 
 def apply_parameters(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """One-step fits and residuals of each meter's chosen model on its prepared series."""
     return MD.apply_parameters(prepared(spark, data_dir, as_of), _chosen(spark, data_dir, as_of))
 
 
 def information_criteria(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
                          ) -> DataFrame:
+    """Conditional log-likelihood, AIC and BIC of each meter's chosen model."""
     models = _chosen(spark, data_dir, as_of)
     res = MD.apply_parameters(prepared(spark, data_dir, as_of), models)
     return MD.information_criteria(res, models)
 
 
 def holdout_evaluate(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Errors of each meter's chosen model on the test span of its split."""
     split = S.chronological_split(prepared(spark, data_dir, as_of))
     return MD.holdout_evaluate(split, _chosen(spark, data_dir, as_of))
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """72-hour forecast with an 80% interval per meter from its chosen model."""
     return MD.sarima_forecast(prepared(spark, data_dir, as_of),
                               _chosen(spark, data_dir, as_of)).select(*FORECAST_OUT)
 
 
 def seasonal_naive_forecast(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
                             ) -> DataFrame:
+    """Baseline 72-hour forecast repeating each meter's last day."""
     return MD.seasonal_naive_forecast(prepared(spark, data_dir, as_of))
 
 
@@ -116,14 +123,17 @@ def _split(spark, data_dir, as_of):
 
 
 def candidate_search(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Fits of the five candidate orders per meter, with criteria and holdout errors."""
     return MD.candidate_search(_split(spark, data_dir, as_of))
 
 
 def select_best_model(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Each meter's candidate with the lowest training AIC, with a status."""
     return MD.select_best_model(MD.candidate_search(_split(spark, data_dir, as_of)))
 
 
 def refit_best(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Each meter's winning order refitted on the whole prepared series."""
     series = prepared(spark, data_dir, as_of).persist()
     cands = MD.candidate_search(S.chronological_split(series)).persist()
     return MD.refit_best(series, cands, MD.select_best_model(cands))

@@ -19,27 +19,33 @@ def _window(spark, data_dir, as_of):
 
 
 def hourly_grid(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Every hour of each meter's 21-day window, NULL where no data."""
     return S.hourly_grid(_window(spark, data_dir, as_of))
 
 
 def interpolate_missing_hours(spark: SparkSession, data_dir: str,
                               as_of: datetime = R.AS_OF) -> DataFrame:
+    """The window's gaps filled linearly, then floored at zero."""
     return S.interpolate_missing_hours(_window(spark, data_dir, as_of))
 
 
 def gap_count(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Grid hours and missing hours per meter in the 21-day window."""
     return S.gap_count(S.hourly_grid(_window(spark, data_dir, as_of)))
 
 
 def iqr_fence(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Quartiles and upper outlier fence of each meter's filled window."""
     return S.fence_summary(S.interpolate_missing_hours(_window(spark, data_dir, as_of)))
 
 
 def prepare_series(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """The cleaned 21-day hourly series per meter."""
     return prepared(spark, data_dir, as_of)
 
 
 def clean_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap fill, floor and outlier cap over each meter's whole history."""
     return S.clean_full_history(hourly(spark, data_dir))
 
 
@@ -50,15 +56,18 @@ def approx_iqr_fence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Each prepared series split into its first 70% (train) and the rest (test)."""
     return S.chronological_split(prepared(spark, data_dir, as_of)).select(
         "meter_id", "hour", F.col("pos").cast("int").alias("pos"), "kwh", "split")
 
 
 def series_summary(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """Count, mean, standard deviations and range of each prepared series."""
     return S.series_summary(prepared(spark, data_dir, as_of))
 
 
 def top_consumers(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """The 20 meters with the largest consumption over the 21-day window."""
     return S.top_consumers(prepared(spark, data_dir, as_of))
 
 
