@@ -368,3 +368,13 @@ SELECT s.meter_id, CAST(s.step AS INTEGER) AS step, s.last_hour + s.step * INTER
        'SARIMA(0, 0, 0)x(0, 1, 0, 24)' AS model_order
 FROM steps s JOIN sig g USING (meter_id)
 JOIN numbered y ON y.meter_id = s.meter_id AND y.t = s.n - 24 + ((s.step - 1) % 24) + 1"""
+
+MODEL_EXPORT_SQL = """
+SELECT meter_id, version_id, artifact_id, train_date AT TIME ZONE 'UTC' AS train_date,
+       model_order, registry_version,
+       '{"model_order":"' || model_order || '","train_date":"'
+         || strftime(train_date AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+         || '","history_days":' || history_days || ',"n_periods":' || n_periods || '}' AS metadata
+FROM model_artifacts
+QUALIFY row_number() OVER (PARTITION BY meter_id, version_id
+                           ORDER BY train_date DESC, artifact_id DESC) = 1"""
