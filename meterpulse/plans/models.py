@@ -185,6 +185,8 @@ def train_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
         metrics=out["models"].select("meter_id", "sigma2", "aic", "bic", "test_mae", "test_rmse",
                                      "test_mape"),
         summary=S.series_summary(series)))
+    for cached in (out["candidates"], out["best"], series):
+        cached.unpersist()
     return store.read().select(*[f.name for f in MODEL_SCHEMA.fields])
 
 
@@ -246,6 +248,8 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
                                  F.col("rmse").alias("performance_last72h_rmse_kwh"),
                                  F.col("mape").alias("performance_last72h_mape_pct")),
         summary=S.series_summary(series)))
+    for cached in (h, evaluated, series):
+        cached.unpersist()
     return vintage
 
 
