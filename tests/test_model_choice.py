@@ -36,3 +36,31 @@ def test_model_choice(spark):
     assert (got[1].artifact_id, got[1].source) == (2, "registry")
     assert (got[2].artifact_id, got[2].source) == (5, "runs")
     assert set(got) == {1, 2}
+
+
+def test_registry_versions_follow_the_stored_maximum(spark):
+    new = spark.createDataFrame([(1, "a"), (2, "b")], "meter_id long, model_order string")
+    stored = spark.createDataFrame([(1, 3), (1, None), (1, 5), (3, 1)],
+                                   "meter_id long, registry_version int")
+    got = {r.meter_id: r.registry_version
+           for r in MD.register_versions(new, stored).collect()}
+    assert got == {1: 6, 2: 1}
+
+
+def test_refit_keeps_holdout_errors_of_the_winner(spark):
+    import numpy as np
+
+    from meterpulse.operators import sarima
+    from meterpulse.operators import series as S
+    y = sarima.simulate(400, [0.5], [-0.3], sigma=0.2, seed=4) + 5.0
+    series = spark.createDataFrame(
+        [(1, datetime(2024, 12, 1) + timedelta(hours=i), float(v)) for i, v in enumerate(y)],
+        "meter_id long, hour timestamp, kwh double")
+    cands = MD.candidate_search(S.chronological_split(series)).persist()
+    best = MD.select_best_model(cands)
+    refit = MD.refit_best(series, cands, best).first()
+    won = cands.where(cands.candidate_idx == best.first().best_idx).first()
+    assert refit.model_order == won.model_order
+    assert (refit.test_mae, refit.test_rmse) == (won.test_mae, won.test_rmse)
+    assert refit.n_used == len(y) - (won.p + 24 * won.sp + 24)
+    assert np.isfinite(refit.aic) and refit.aic != won.aic
