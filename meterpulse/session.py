@@ -36,19 +36,19 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder below which jobs keep their tables.
 
-    On a cluster this is set by the deployment and every table written by the
-    jobs lives below it. Only when the session names none (a local run) is a
-    private folder created and set.
+    The deployment names it in ``spark.checkpoint.dir``. A session that runs in
+    one local process may leave it out and gets a private folder; a cluster
+    session without it is refused, as its executors share no other folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meterpulse-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="meterpulse-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
