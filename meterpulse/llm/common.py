@@ -36,7 +36,7 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     result that is used twice is computed once.
     """
     path = f"{new_workspace(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
