@@ -112,21 +112,20 @@ def _seeds(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(find, "row_id long, row_tag int, seed long, n long")
 
 
-def _packed_runs(docs: DataFrame, hits: DataFrame, seeds: str, window: int, single: bool) -> DataFrame:
+def _packed_runs(docs: DataFrame, hits: DataFrame, seeds: str, window: int) -> DataFrame:
     """Runs of windows whose minimiser is in the document's array ``seeds``, as packed strings."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {"row_id": [], "row_tag": [], "seed": [], "start": [], "words": []}
+            rows: dict[str, list] = {"row_id": [], "row_tag": [], "seed": [], "start": [], "n": [], "words": []}
             for row, tag, text, wanted in zip(*(batch.column(c) for c in ("row_id", "row_tag", "text", "seeds"))):
                 words = Words(text.as_py())
                 found, starts, lengths = words.minimiser_runs(window)
                 here = np.isin(found, wanted.values.to_numpy())
                 spans = zip(found[here].tolist(), starts[here].tolist(), lengths[here].tolist())
-                if single:
-                    spans = ((seed, a + i, 1) for seed, a, n in spans for i in range(n))
                 for seed, start, n in spans:
                     rows["seed"].append(seed)
                     rows["start"].append(start)
+                    rows["n"].append(n)
                     rows["words"].append(words.packed(start, n, window))
                 new = len(rows["seed"]) - len(rows["row_id"])
                 rows["row_id"] += [row.as_py()] * new
@@ -135,11 +134,18 @@ def _packed_runs(docs: DataFrame, hits: DataFrame, seeds: str, window: int, sing
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows["row_id"], pa.int64()), pa.array(rows["row_tag"], pa.int32()),
                      pa.array(rows["seed"], pa.int64()), pa.array(rows["start"], pa.int32()),
-                     pa.array(rows["words"], pa.binary())], list(rows))
+                     pa.array(rows["n"], pa.int32()), pa.array(rows["words"], pa.binary())], list(rows))
 
     wanted = hits.filter(F.size(seeds) > 0).select("row_id", "row_tag", F.col(seeds).alias("seeds"))
     return (docs.select("row_id", "row_tag", "text").join(wanted, ["row_id", "row_tag"])
-            .mapInArrow(pack, "row_id long, row_tag int, seed long, start int, words binary"))
+            .mapInArrow(pack, "row_id long, row_tag int, seed long, start int, n int, words binary"))
+
+
+def windows_of(words: bytes, window: int) -> list[bytes]:
+    """The windows of a packed string, in order."""
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32).tolist()
+    starts, ends = [0, *(x + 1 for x in spaces)], [*spaces, len(words)]
+    return [words[a:b] for a, b in zip(starts, ends[window - 1:])]
 
 
 def repeats_in_bucket(rows: list[tuple], window: int) -> list[tuple[int, int, int]]:
@@ -154,18 +160,15 @@ def repeats_in_bucket(rows: list[tuple], window: int) -> list[tuple[int, int, in
     windows: list[tuple[bytes, int, int]] = []
     found = []
     for i, (row, start, words) in enumerate(rows):
-        spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 32).tolist()
-        n = len(spaces) + 2 - window
         same = first.setdefault(words, i)
         if same == i:
-            starts, ends = [0, *(x + 1 for x in spaces)], [*spaces, len(words)]
-            windows += [(words[starts[j]:ends[j + window - 1]], i, j) for j in range(n)]
+            windows += [(part, i, at) for at, part in enumerate(windows_of(words, window))]
         elif rows[same][:2] != (row, start):
-            found.append((i, start, n))
+            found.append((i, start, words.count(b" ") + 2 - window))
     windows.sort()
-    for (words, i, j), (later, k, at) in zip(windows, windows[1:]):
+    for (words, _, _), (later, i, at) in zip(windows, windows[1:]):
         if words == later:
-            found.append((k, rows[k][1] + at, 1))
+            found.append((i, rows[i][1] + at, 1))
     return found
 
 
@@ -184,12 +187,35 @@ def _bucket_repeats(runs: DataFrame, window: int) -> DataFrame:
             .mapInArrow(search, "row_id long, row_tag int, start int, n int"))
 
 
-def _busy_repeats(windows: DataFrame) -> DataFrame:
-    """Later occurrences of windows with very frequent minimisers, by partial minima."""
+def _later(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first place of every packed string, and the runs that repeat one later."""
     place: Column = F.struct("row_id", "row_tag", "start")
-    first = windows.groupBy("words").agg(F.min(place).alias("first"))
-    return (windows.join(first, "words").filter(place > F.col("first"))
-            .select("row_id", "row_tag", "start", F.lit(1).alias("n")))
+    first = runs.groupBy("words", "n").agg(F.min(place).alias("first"))
+    return first, (runs.join(first, ["words", "n"]).filter(place > F.col("first"))
+                   .select("row_id", "row_tag", "start", "n"))
+
+
+def _busy_repeats(runs: DataFrame, window: int) -> DataFrame:
+    """Later occurrences of windows with very frequent minimisers, by partial minima.
+
+    Runs that repeat as a whole are settled first; only the distinct ones are
+    taken apart into windows.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [windows_of(x.as_py(), window) for x in batch.column("words")]
+            of = pa.array(np.repeat(np.arange(len(parts)), [len(x) for x in parts]))
+            at = np.concatenate([np.arange(len(x), dtype=np.int32) for x in parts] or [np.zeros(0, np.int32)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_id").take(of), batch.column("row_tag").take(of),
+                 pa.array(batch.column("start").take(of).to_numpy() + at), pa.array(np.ones(len(at), np.int32)),
+                 pa.array([x for part in parts for x in part], pa.binary())],
+                ["row_id", "row_tag", "start", "n", "words"])
+
+    first, repeats = _later(runs)
+    windows = (first.select("first.*", "words")
+               .mapInArrow(split, "row_id long, row_tag int, start int, n int, words binary"))
+    return repeats.union(_later(windows)[1])
 
 
 def cut_words(text: str, marks: list[tuple[int, int]], window: int) -> tuple[str, int, int]:
@@ -238,8 +264,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                        .agg(F.collect_set(F.when(~F.col("busy"), F.col("seed"))).alias("seeds"),
                             F.collect_set(F.when(F.col("busy"), F.col("seed"))).alias("busy_seeds")),
                        "passages")
-    marks = (_bucket_repeats(_packed_runs(base, hits, "seeds", window, False), window)
-             .union(_busy_repeats(_packed_runs(base, hits, "busy_seeds", window, True)))
+    marks = (_bucket_repeats(_packed_runs(base, hits, "seeds", window), window)
+             .union(_busy_repeats(_packed_runs(base, hits, "busy_seeds", window), window))
              .groupBy("row_id", "row_tag").agg(F.collect_set(F.struct("start", "n")).alias("marks")))
 
     kept = [f for f in base.schema if f.name not in ("text", "row_tag")]
