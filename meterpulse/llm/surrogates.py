@@ -31,8 +31,8 @@ KINDS = {
     "woman": r"(?<!\p{L})" + TITLES["woman"] + NAME,
 }
 ANY = "|".join(KINDS.values())
-#: Texts without a digit, an at sign, a password or a form of address hold no entity.
-HINT = f"[0-9@]|{ASSIGNED}|(?<!\\p{{L}})(?:{TITLES['man']}|{TITLES['woman']})\\p{{Lu}}"
+#: Forms of address without their ending; a text without them, digits, "@" and "=" has no entity.
+FORMS = ("Mr", "Herr", "г-н", "Ms", "Frau", "Mme", "г-жа")
 #: What stands before the entity itself and is kept.
 LEAD = f"^(?:{ASSIGNED}|{TITLES['man']}|{TITLES['woman']})"
 
@@ -91,7 +91,7 @@ def _reshaped(hit: Column, digest: Column, keep: int | Column = 0) -> Column:
 def _name(hit: Column, digest: Column, gender: str, attempt: Column) -> Column:
     """A name of the same gender, script and number of words."""
     def made(cyrillic: bool) -> Column:
-        pick = lambda words, at: F.element_at(F.array(*map(F.lit, words.split())), _number(digest, at, 1) + 1)
+        pick = lambda words, at: F.element_at(F.split(F.lit(words), " "), _number(digest, at, 1) + 1)
         family = F.initcap(F.array_join(F.slice(F.array(*(pick(SYLLABLES[cyrillic], i) for i in range(2, 12))),
                                                 1, F.least(attempt + 5, F.lit(10))), ""))
         return F.when(hit.contains(" "), F.concat_ws(" ", pick(GIVEN[gender, cyrillic], 1), family)).otherwise(family)
@@ -99,9 +99,8 @@ def _name(hit: Column, digest: Column, gender: str, attempt: Column) -> Column:
     return F.when(hit.rlike("[\\u0400-\\u04FF]"), made(True)).otherwise(made(False))
 
 
-def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity. It follows from the normalised value, so all spellings agree."""
-    digest = _digest(key, kind, normalised(entity, kind), attempt)
+def surrogate(entity: Column, kind: Column, digest: Column, attempt: Column) -> Column:
+    """The replacement of an entity. It follows from the normalised value's digest, so all spellings agree."""
     address = F.concat(_reshaped(F.substring_index(entity, "@", 1), digest), F.lit("@"), F.substring(digest, 50, 8),
                        F.lit(".example.org"))
     octets = F.concat_ws(".", *((_number(digest, at) % (223 if at == 1 else 256) + int(at == 1)).cast("string")
@@ -119,7 +118,10 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
 
 
 def _hits(text: Column) -> Column:
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    hint = text.rlike("[0-9@=]")
+    for form in FORMS:
+        hint = hint | text.contains(form)
+    return F.when(hint, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def _entity(hit: Column) -> Column:
@@ -134,8 +136,10 @@ def resolve_collisions(entities: DataFrame, key: str) -> DataFrame:
     """
     known = materialise(entities.select("kind", "value").distinct().withColumn("attempt", F.lit(0)), "entities")
     while True:
-        made = known.withColumn("made", normalised(surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key),
-                                                   F.col("kind")))
+        kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
+        made = (known.withColumn("digest", _digest(key, kind, value, attempt))
+                .withColumn("made", surrogate(value, kind, F.col("digest"), attempt))
+                .withColumn("made", normalised(F.col("made"), kind)))
         shared = made.groupBy("kind", "made").agg(F.count("*").alias("owners"), F.min("value").alias("owner"))
         real = known.select("kind", F.col("value").alias("made"), F.lit(True).alias("real"))
         again = materialise(shared.join(real, ["kind", "made"], "left").filter("owners > 1 OR real"), "collisions")
@@ -157,13 +161,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     other surrogates.
 
     Null texts stay null with 0 entities, texts without entities stay as they are,
-    and repeated rows get equal results. A column named ``n_entities`` is replaced.
+    and repeated rows get equal results. Columns named
+    ``n_entities`` or ``entity_hits`` are replaced.
 
     Surrogates are keyed hashes, computed where the text is. Only the few entities whose
     first surrogate collides are looked up, through their documents.
     """
     prepare(docs.sparkSession)
-    docs = docs.drop("n_entities")
+    docs = docs.drop("n_entities", "entity_hits")
     hit = F.col("hit")
     found = (docs.select("doc_id", F.xxhash64("text").alias("tag"), F.explode(_hits(F.col("text"))).alias("hit"))
              .withColumn("kind", kind_of(hit)).withColumn("value", normalised(_entity(hit), F.col("kind")))
@@ -176,18 +181,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     attempts = materialise(attempts.select(F.col("doc_id").alias("of_id"), F.col("tag").alias("of_tag"), "attempts"),
                            "attempts")
 
-    def replaced(gap: Column, hit: Column) -> Column:
-        kind, entity = kind_of(hit), _entity(hit)
-        attempt = F.coalesce(F.element_at("attempts", F.concat_ws("\n", kind, normalised(entity, kind))), F.lit(0))
-        return F.concat(gap, F.coalesce(F.concat(F.regexp_extract(hit, LEAD, 0), surrogate(entity, kind, attempt, key)),
-                                        F.lit("")))
+    def attempt_of(x: Column) -> Column:
+        return F.coalesce(F.element_at("attempts", F.concat_ws("\n", x.kind, x.value)), F.lit(0))
 
+    # One array after the other, so that each value is computed once per hit.
     text = F.col("text")
-    new = F.when(text.rlike(HINT), F.array_join(F.zip_with(F.split(text, ANY, -1), _hits(text), replaced), ""))
+    hits = F.transform("entity_hits", lambda x: F.struct(x.alias("hit"), kind_of(x).alias("kind"), _entity(x).alias("entity")))
+    hits = F.transform(hits, lambda x: F.struct(x.hit.alias("hit"), x.kind.alias("kind"), x.entity.alias("entity"),
+                                                normalised(x.entity, x.kind).alias("value")))
+    hits = F.transform(hits, lambda x: x.withField("attempt", attempt_of(x)))
+    hits = F.transform(hits, lambda x: x.withField("digest", _digest(key, x.kind, x.value, x.attempt)))
+    hits = F.transform(hits, lambda x: F.concat(F.regexp_extract(x.hit, LEAD, 0),
+                                                surrogate(x.entity, x.kind, x.digest, x.attempt)))
+    new = F.when(F.size("entity_hits") > 0, F.array_join(
+        F.zip_with(F.split(text, ANY, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit("")))), ""))
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_tag"))
-    return (docs.join(attempts, same, "left")
+    return (docs.withColumn("entity_hits", _hits(text)).join(attempts, same, "left")
             .select(*(F.coalesce(new, text).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-                    F.coalesce(F.size(_hits(text)), F.lit(0)).alias("n_entities")))
+                    F.size("entity_hits").alias("n_entities")))
 
 
 def document_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
