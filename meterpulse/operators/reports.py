@@ -82,9 +82,8 @@ def forecast_kpis(rows: DataFrame) -> DataFrame:
 
 def forecast_detail(rows: DataFrame) -> DataFrame:
     """Rows in hour order per meter, with a short label such as ``Mon 06 00:00``."""
-    return (rows.select("meter_id", "hour", F.date_format("hour", "EEE dd HH:mm").alias("label"),
-                        *VALUE_COLUMNS)
-            .sortWithinPartitions("meter_id", "hour"))
+    return ordered(rows.select("meter_id", "hour", F.date_format("hour", "EEE dd HH:mm").alias("label"),
+                               *VALUE_COLUMNS))
 
 
 def ordered(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ of the table. One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def match(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` in which NULL equals NULL."""
+    right = right.select(*(F.col(k).alias(f"_right_{k}") for k in keys))
+    same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys))
+    return left.join(right, same, how)
+
+
 class ParquetTable:
     """A Parquet table at ``path`` with a declared schema and partition columns.
 
@@ -109,16 +117,17 @@ class ParquetTable:
     def upsert(self, new: DataFrame, keys: list[str]) -> None:
         """Insert ``new`` rows, replacing stored rows with the same key.
 
-        ``new`` must hold one row per key. Only partitions that receive new
-        rows are read and rewritten.
+        ``new`` must hold one row per key; NULL keys are equal. Only partitions
+        that receive new rows are read and rewritten.
         """
-        new = self._conform(new)
+        new = self._conform(new).persist()
         stored = self.read()
         if self.partition_by:
             touched = new.select(*self.partition_by).distinct()
             stored = stored.join(touched, list(self.partition_by), "left_semi")
-        kept = stored.join(new.select(*keys), keys, "left_anti")
+        kept = match(stored, new, keys, "left_anti")
         self._swap_in(kept.unionByName(new), dynamic=bool(self.partition_by))
+        new.unpersist()
 
     def insert_new(self, new: DataFrame, keys: list[str]) -> None:
         """Append only rows whose key is not stored yet (idempotent append)."""
@@ -130,7 +139,7 @@ class ParquetTable:
         if self.partition_by:
             touched = new.select(*self.partition_by).distinct()
             stored = stored.join(touched, list(self.partition_by), "left_semi")
-        fresh = new.join(stored.select(*keys), keys, "left_anti")
+        fresh = match(new, stored, keys, "left_anti")
         self._writer(fresh, "append").parquet(self.path)
 
     def merge_latest(self, new: DataFrame, keys: list[str], order: list[str]) -> None:

@@ -39,17 +39,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<name>.parquet`` files of a landing folder as a stream.
+    """Read the table ``<name>.parquet`` of a landing folder as a stream.
 
-    The folder is watched and only files named like the table are taken, so
-    new landed files of the table become new micro-batches.
+    Where the table is a folder, the files landed in it become micro-batches.
+    Where it is one file, only the file of exactly that name is taken.
     """
     use_utc(spark)
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 class Tables:

@@ -30,8 +30,11 @@ def landed_parts(src_dir: str, table: str, n_parts: int, seed: int) -> list[str]
 
 
 def land(paths, landing):
+    """Add files to the table's folder below ``landing``."""
     for p in paths:
-        shutil.copy(p, landing)
+        table = os.path.join(landing, os.path.basename(p).split("_part")[0] + ".parquet")
+        os.makedirs(table, exist_ok=True)
+        shutil.copy(p, table)
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +92,56 @@ def test_request_stream_equals_batch(spark, odd_dir):
     assert_same(stats.read().drop("day").toPandas(), RQ.request_stats(good).toPandas())
     assert_same(requests.read().drop("day").toPandas(), good.toPandas())
     assert_same(rejects.read().toPandas(), bad.toPandas())
+
+
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_stream_reads_exactly_the_named_table(spark, odd_dir, as_folder):
+    from meterpulse.sources.tables import API_LOG_DOCS_SCHEMA, stream_table
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(odd_dir, "api_log_docs.parquet")
+    shutil.copy(source, os.path.join(landing, "api_log_docs_old.parquet"))
+    if as_folder:
+        land(landed_parts(odd_dir, "api_log_docs", 3, seed=1), landing)
+    else:
+        shutil.copy(source, landing)
+    query = (stream_table(spark, landing, "api_log_docs", API_LOG_DOCS_SCHEMA).writeStream.format("parquet")
+             .option("path", f"{root}/out").option("checkpointLocation", f"{root}/state")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(f"{root}/out").count() == pq.read_table(source).num_rows
+
+
+def test_requests_without_a_path_are_kept(spark):
+    # Made-up log documents.
+    body = '{"timestamp": "2025-01-01T10:%02d:00", "status_code": 200, "duration_ms": %d}'
+    docs = spark.createDataFrame([(i, None, body % (i, 10 * i)) for i in range(3)],
+                                 "doc_id long, indexed_at timestamp, body string")
+    batch = RQ.request_stats(RQ.parse_request_logs(docs)[0]).collect()
+    assert [(r.path, r.requests, r.p95_ms) for r in batch] == [(None, 3, 19.0)]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    docs.coalesce(1).write.parquet(f"{landing}/api_log_docs.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stats = run_request_stream(spark, landing, root)[2].read().collect()
+    assert [(r.path, r.requests, r.p95_ms) for r in stats] == [(None, 3, 19.0)]
+
+
+def test_only_whole_documents_with_a_date_time_are_read(spark):
+    # Made-up log documents, all but the first one malformed on purpose.
+    bodies = ['{"timestamp": "2025-01-01T10:00:00"}', '{"timestamp": "2025-01-01T10:00:00"} more',
+              "{'timestamp': '2025-01-01T10:00:00'}", '{"timestamp": "2025"}', '{"timestamp": "12:30:00"}']
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    good, bad = RQ.parse_request_logs(docs)
+    assert [r.doc_id for r in good.collect()] == [0]
+    assert sorted(r.doc_id for r in bad.collect()) == [1, 2, 3, 4]
+
+
+def test_forecast_detail_is_in_hour_order(spark, odd_dir):
+    from meterpulse.plans import service
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = [(r.meter_id, r.hour) for r in service.forecast_detail(spark, odd_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(rows) > 1 and rows == sorted(rows)
