@@ -41,7 +41,7 @@ class PieceTransducer:
         self.bytes = {int(name[3:5], 16): i for i, name in enumerate(self.names) if model.is_byte(i)}
         if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in self.pieces):
             raise ValueError("the model has pieces that reach over a space")
-        self.longest = max(map(len, self.pieces))
+        self.beginnings = {name[:n] for name in self.pieces for n in range(1, len(name) + 1)}
         self.adjacent: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
 
@@ -64,17 +64,17 @@ class PieceTransducer:
 
     def _shortest_path(self, word: str) -> list[int]:
         """The path of least weight: for each position, the last piece of the one that is finite."""
-        last: list[str | None] = [""]
-        for end in range(1, len(word) + 1):
-            last.append(None)
-            for start in range(max(0, end - self.longest), end):
+        last: list[str | None] = ["", *[None] * len(word)]
+        for start in range(len(word)):
+            left = last[start]
+            for end in range(start + 1, len(word) + 1):
                 piece = word[start:end]
-                if piece in self.pieces and last[start] is not None and self._may_follow(last[start], piece):
-                    last[end] = piece
+                if piece not in self.beginnings:
                     break
-            else:
-                if word[end - 1] not in self.pieces:
-                    last[end] = ""
+                if last[end] is None and piece in self.pieces and self._may_follow(left, piece):
+                    last[end] = piece
+            if last[start + 1] is None and word[start] not in self.pieces:
+                last[start + 1] = ""
         ids: list[int] = []
         end = len(word)
         while end:
@@ -84,20 +84,24 @@ class PieceTransducer:
         return ids
 
     def _may_follow(self, left: str, right: str) -> bool:
-        if not left:
-            return self._merged(right) == [right]
+        """Whether merging both pieces' characters gives these pieces again; an empty left one begins a word."""
         key = (left, right)
-        if key not in self.adjacent:
-            self.adjacent[key] = self._merged(left + right) == [left, right]
-        return self.adjacent[key]
+        known = self.adjacent.get(key)
+        if known is None:
+            known = self.adjacent[key] = self._merged(left + right) == ([left, right] if left else [right])
+        return known
 
     def _merged(self, text: str) -> list[str]:
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == -np.inf:
-                break
-            parts[-at:2 - at] = [parts[-at] + parts[1 - at]]
+        parts, get = list(text), self.scores.get
+        pairs = [get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) != -np.inf:
+            at = pairs.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = get(parts[at - 1] + parts[at], -np.inf)
+            if at < len(pairs):
+                pairs[at] = get(parts[at] + parts[at + 1], -np.inf)
         return parts
 
 
