@@ -300,3 +300,29 @@ def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.filter(F.split(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda word: word != "")
     return drop_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
+
+
+#: The same report in DuckDB: a word goes if one of the 20 windows over it starts earlier too.
+PASSAGE_REPORT_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+spots AS (
+  SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place,
+         unnest(list_transform(range(1, len(words) + 1), lambda i:
+           CASE WHEN i + 19 <= len(words) THEN md5(array_to_string(words[i:i + 19], ' ')) END)) AS window_hash
+  FROM texts),
+seen AS (
+  SELECT *, window_hash IS NOT NULL
+            AND row_number() OVER (PARTITION BY window_hash ORDER BY doc_id, place) > 1 AS later
+  FROM spots),
+marked AS (
+  SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place
+                                 ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS gone
+  FROM seen),
+kept AS (
+  SELECT doc_id, count(*) FILTER (WHERE gone) AS n_removed,
+         string_agg(word, ' ' ORDER BY place) FILTER (WHERE NOT gone) AS text
+  FROM marked GROUP BY doc_id)
+SELECT t.doc_id, len(t.words) AS n_words, coalesce(k.n_removed, 0) AS n_removed,
+       sha256(coalesce(k.text, '')) AS kept_sha256
+FROM texts t LEFT JOIN kept k USING (doc_id)"""

@@ -4,6 +4,7 @@ import hashlib
 import os
 import zlib
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -84,6 +85,14 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, busy):
         assert found[i] == (len(words), len(gone), [w for j, w in enumerate(words) if j not in gone])
 
 
+def test_passage_report_equals_sql(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    found = substrings.passage_report(spark, folder).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
+    assert sorted(map(tuple, found)) == sorted(con.execute(substrings.PASSAGE_REPORT_SQL).fetchall())
+
+
 def test_packing_places_every_token_once(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.pack_sequences(docs, file, length=64, window_sequences=4).collect()
