@@ -63,33 +63,53 @@ class PieceTransducer:
         return data.decode(errors="replace").removeprefix(" ")
 
     def _shortest_path(self, word: str) -> list[int]:
-        """The path of least weight: for each position, the last piece of the one that is finite."""
-        last: list[str | None] = ["", *[None] * len(word)]
-        for start in range(len(word)):
-            left = last[start]
-            for end in range(start + 1, len(word) + 1):
+        """Ids on the word's path of finite weight, searched depth first with long pieces ahead.
+
+        Each beginning of the word has one finite path, so a place from which the end
+        can't be reached is left out for good.
+        """
+        n = len(word)
+        path, dead = [""], set()
+        start, end = 0, self._reach(word, 0)
+        while start < n:
+            left = path[-1]
+            while end > start:
                 piece = word[start:end]
-                if piece not in self.beginnings:
-                    break
-                if last[end] is None and piece in self.pieces and self._may_follow(left, piece):
-                    last[end] = piece
-            if last[start + 1] is None and word[start] not in self.pieces:
-                last[start + 1] = ""
+                if piece in self.pieces and end not in dead:
+                    fits = self.adjacent.get((left, piece))
+                    if self._may_follow(left, piece) if fits is None else fits:
+                        break
+                end -= 1
+            if end > start:
+                path.append(piece)
+                start = end
+            elif word[start] not in self.pieces:
+                path.append("")
+                start += 1
+            else:
+                dead.add(start)
+                end = start - 1
+                start -= len(path.pop())
+                continue
+            end = self._reach(word, start)
         ids: list[int] = []
-        end = len(word)
-        while end:
-            piece = last[end]
-            ids[:0] = [self.pieces[piece]] if piece else [self.bytes[x] for x in word[end - 1].encode()]
-            end -= len(piece) or 1
+        at = 0
+        for piece in path[1:]:
+            ids += [self.pieces[piece]] if piece else [self.bytes[x] for x in word[at].encode()]
+            at += len(piece) or 1
         return ids
 
+    def _reach(self, word: str, start: int) -> int:
+        """How far a piece from ``start`` can reach at most."""
+        end = start
+        while end < len(word) and word[start:end + 1] in self.beginnings:
+            end += 1
+        return end
+
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether merging both pieces' characters gives these pieces again; an empty left one begins a word."""
-        key = (left, right)
-        known = self.adjacent.get(key)
-        if known is None:
-            known = self.adjacent[key] = self._merged(left + right) == ([left, right] if left else [right])
-        return known
+        fits = self.adjacent[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+        return fits
 
     def _merged(self, text: str) -> list[str]:
         parts, get = list(text), self.scores.get
