@@ -215,7 +215,8 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
     """``steps``-hour forecast with an 80% interval per series, from its last hour.
 
     The point forecast and the lower bound are floored at 0; the upper bound
-    is not, so it may lie below the prediction.
+    is not, so it may lie below the prediction. A series that is too short for its
+    model, or whose model can't be applied, has no rows.
     """
     keys = list(keys)
     schema = T.StructType([series.schema[k] for k in keys] + [
@@ -231,7 +232,11 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
                 y = np.asarray(row["y"], dtype=float)
                 if len(y) < len(_lag_coefs(row)):
                     continue
-                for c, v in _forecast_columns(row, y, steps).items():
+                try:
+                    columns = _forecast_columns(row, y, steps)
+                except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                    continue
+                for c, v in columns.items():
                     out[c].append(v)
                 for k in keys:
                     out[k].append(np.repeat(row[k], steps))

@@ -176,14 +176,13 @@ def accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def performance_replace(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF
                         ) -> DataFrame:
-    """Score table after this run: stored scores, then the new evaluation by key (run twice)."""
+    """Score table after this run: stored scores, then the new evaluation by key."""
     t = Tables(spark, data_dir)
     store = score_store(spark, new_workspace(spark, "scores"))
     write_scores(store, E.latest_scores(t.score_history))
     new = E.evaluate_previous_forecast(
         t.forecast_history, scored_hours(spark, data_dir, t.forecast_history, as_of), as_of)
-    for _ in range(2):
-        write_scores(store, new)
+    write_scores(store, new)
     return store.read().select(*E.PERFORMANCE_COLUMNS)
 
 
@@ -218,13 +217,11 @@ def _drift_rows(tested: DataFrame, run: F.Column) -> DataFrame:
 
 
 def drift_upsert(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
-    """Drift table after this run, upserted on (meter, run hour); run twice to show it is keyed."""
+    """Drift table after this run, upserted on (meter, run hour)."""
     store = drift_store(spark, new_workspace(spark, "drift"))
     rows = _drift_rows(D.drift_test(drift_samples(spark, data_dir, as_of), ["meter_id"]),
-                       F.date_trunc("hour", F.lit(as_of))).persist()
-    for _ in range(2):
-        write_drift(store, rows)
-    rows.unpersist()
+                       F.date_trunc("hour", F.lit(as_of)))
+    write_drift(store, rows)
     return store.read().select(*DRIFT_COLUMNS)
 
 

@@ -41,6 +41,11 @@ def model_store(spark: SparkSession, root: str) -> ParquetTable:
     return ParquetTable(spark, f"{root}/models", MODEL_SCHEMA, ("version_id",))
 
 
+def known_models(landed: DataFrame, store: ParquetTable) -> DataFrame:
+    """Landed artifacts and the models that earlier training runs stored."""
+    return landed.unionByName(store.read().select(landed.columns)) if store.has_data() else landed
+
+
 def _chosen(spark, data_dir, as_of):
     return MD.latest_model(Tables(spark, data_dir).model_artifacts, as_of)
 
@@ -54,11 +59,9 @@ def latest_model(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF)
 
 
 def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one model per meter and version; a second write of the same versions replaces them."""
+    """Write one model per meter and version; writing a version again replaces it."""
     store = model_store(spark, new_workspace(spark, "models"))
-    exported = MD.export_models(Tables(spark, data_dir).model_artifacts)
-    for _ in range(2):
-        store.replace_partitions(exported)
+    store.upsert(MD.export_models(Tables(spark, data_dir).model_artifacts), ["meter_id", "version_id"])
     return store.read().select("meter_id", "version_id", "artifact_id", "train_date",
                                "model_order", "registry_version", "metadata")
 
@@ -142,12 +145,12 @@ def refit_best(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) ->
 def train(series: DataFrame, registry: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
     """The weekly training job on prepared series: search, select, refit and version.
 
-    Returns the candidate rows, the selection with a status per meter, and the
-    new model rows with their next registry version.
+    Returns the candidate rows, the selection with a status per meter, the fitted
+    winners (these three cached) and the new model rows with their next registry version.
     """
     cands = MD.candidate_search(S.chronological_split(series)).persist()
     best = MD.select_best_model(cands).persist()
-    refit = MD.refit_best(series, cands, best).where(F.col("status") == "ok")
+    refit = MD.refit_best(series, cands, best).where(F.col("status") == "ok").persist()
     n = series.groupBy("meter_id").agg(F.count(F.lit(1)).cast("int").alias("n_periods"))
     train_date = F.lit(as_of)
     version = F.date_format(train_date, "yyyyMMddHH")
@@ -163,31 +166,47 @@ def train(series: DataFrame, registry: DataFrame, as_of: datetime) -> dict[str,
     meta = F.to_json(F.struct(
         "model_order", F.date_format("train_date", "yyyy-MM-dd'T'HH:mm:ss").alias("train_date"),
         "history_days", "n_periods"))
-    return {"candidates": cands, "best": best, "models": models.withColumn("metadata", meta)}
+    return {"candidates": cands, "best": best, "refit": refit, "models": models.withColumn("metadata", meta)}
+
+
+def train_records(series: DataFrame, out: dict[str, DataFrame], as_of: datetime) -> DataFrame:
+    """Run records of a training run: the choice, every candidate's outcome, and the refit."""
+    best = out["best"].select("meter_id", F.col("model_order").alias("best_model_name"), "status",
+                              F.lit(len(C.CANDIDATE_ORDERS)).alias("sarima_candidates_count"),
+                              F.lit(C.HISTORY_DAYS).alias("history_days"))
+    refit = out["refit"].select("meter_id", "sigma2", "aic", "bic", "test_mae", "test_rmse", "test_mape")
+    return run_records("train", as_of, best, [refit, _series_metrics(series)], out["candidates"])
+
+
+def _series_metrics(series: DataFrame) -> DataFrame:
+    return S.series_summary(series).select(
+        "meter_id", "n_points", F.col("mean_kwh").alias("mean_consumption"),
+        F.col("std_pop").alias("std_consumption"))
 
 
 def train_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
               root: str | None = None) -> DataFrame:
     """Weekly training: prepare, split, search, select by AIC, refit, export, register, log.
 
-    The model table is partitioned by version id, so a rerun in the same hour
-    replaces that version; run records are appended.
+    Returns this run's models. Versions count on from the landed and the stored models;
+    a rerun in the same hour keeps its version and replaces the models of the meters it
+    covers. Run records are appended.
     """
-    t = Tables(spark, data_dir)
     root = job_root(spark, root, "train")
-    series = prepared(spark, data_dir, as_of).persist()
-    out = train(series, t.model_artifacts, as_of)
     store = model_store(spark, root)
-    store.replace_partitions(out["models"])
-    run_store(spark, root).append(run_records(
-        "train", as_of, params=out["best"].select(
-            "meter_id", F.col("model_order").alias("best_order"), "status"),
-        metrics=out["models"].select("meter_id", "sigma2", "aic", "bic", "test_mae", "test_rmse",
-                                     "test_mape"),
-        summary=S.series_summary(series)))
-    for cached in (out["candidates"], out["best"], series):
+    version = as_of.strftime("%Y%m%d%H")
+    landed = Tables(spark, data_dir).model_artifacts
+    earlier = (landed.select("meter_id", "registry_version")
+               .unionByName(store.read().where(F.col("version_id") < version)
+                            .select("meter_id", "registry_version")))
+    series = prepared(spark, data_dir, as_of).persist()
+    out = train(series, earlier, as_of)
+    store.upsert(out["models"], ["meter_id", "version_id"])
+    run_store(spark, root).append(train_records(series, out, as_of))
+    for cached in (out["candidates"], out["best"], out["refit"], series):
         cached.unpersist()
-    return store.read().select(*[f.name for f in MODEL_SCHEMA.fields])
+    return (store.read().where(F.col("version_id") == version)
+            .select(*[f.name for f in MODEL_SCHEMA.fields]))
 
 
 # -- inference -----------------------------------------------------------------------
@@ -199,6 +218,25 @@ def forecast_run(series: DataFrame, models: DataFrame, as_of: datetime) -> DataF
                      "hour", "predicted", "lower", "upper", "model_order")
 
 
+def forecast_records(series: DataFrame, models: DataFrame, vintage: DataFrame, evaluated: DataFrame,
+                     tested: DataFrame, as_of: datetime) -> DataFrame:
+    """Run records of an inference run, with a status for every meter that has a series."""
+    forecast = vintage.groupBy("meter_id").agg(F.avg("predicted").alias("mean_forecast")).persist()
+    status = (series.select("meter_id").distinct()
+              .join(models.select("meter_id", "model_order", "version_id", "source"), "meter_id", "left")
+              .join(forecast, "meter_id", "left")
+              .select("meter_id", "model_order", "version_id", "source",
+                      F.when(F.col("model_order").isNull(), "no_model")
+                      .when(F.col("mean_forecast").isNull(), "no_forecast").otherwise("ok").alias("status")))
+    units = {"mae": "mae_kwh", "mse": "mse_kwh2", "rmse": "rmse_kwh", "mape": "mape_pct",
+             "coverage_80": "coverage_interval80_pct", "n_points": "n_points"}
+    scores = evaluated.select("meter_id", *(F.col(c).alias(f"performance_last{C.HORIZON_HOURS}h_{name}")
+                                            for c, name in units.items()))
+    drift = tested.select("meter_id", "ks_statistic", "ks_pvalue",
+                          F.col("drift_detected").cast("int").alias("drift_detected"))
+    return run_records("forecast", as_of, status, [scores, drift, forecast, _series_metrics(series)])
+
+
 def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
                  root: str | None = None) -> DataFrame:
     """Six-hourly inference: score, drift, forecast and store, each write standing alone.
@@ -208,47 +246,42 @@ def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
     3. the chosen model forecasts 72 hours; the vintage replaces its hours in
        the stored forecasts and is appended to the forecast history;
     4. a run record with parameters and metrics is logged per meter, with a
-       status instead of failing the job for meters without a model.
+       status instead of failing the job for meters without a model or forecast.
 
     Tables live under ``root``; an empty score or forecast table is first
-    seeded from the landed history, so later runs build on earlier ones.
+    seeded from the landed history. Models that the training job stored there and
+    vintages of earlier runs count like landed ones.
     """
     t = Tables(spark, data_dir)
     root = job_root(spark, root, "forecast")
     h_from = as_of - timedelta(days=2 * C.HISTORY_DAYS)
     h = hourly(spark, data_dir, h_from, as_of).persist()
 
+    own = FP.history_store(spark, root)
+    history = t.forecast_history
+    if own.has_data():
+        history = history.unionByName(own.read().select(history.columns))
     scores = FP.score_store(spark, root)
     if not scores.has_data():
         FP.write_scores(scores, E.latest_scores(t.score_history))
-    actual = FP.scored_hours(spark, data_dir, t.forecast_history, as_of, known=h, known_from=h_from)
-    evaluated = E.evaluate_previous_forecast(t.forecast_history, actual, as_of).persist()
+    actual = FP.scored_hours(spark, data_dir, history, as_of, known=h, known_from=h_from)
+    evaluated = E.evaluate_previous_forecast(history, actual, as_of).persist()
     FP.write_scores(scores, evaluated)
 
     series = S.prepare_series(h, as_of).persist()
-    tested = D.drift_test(S.drift_samples(S.with_as_of(h, as_of)), ["meter_id"])
+    tested = D.drift_test(S.drift_samples(S.with_as_of(h, as_of)), ["meter_id"]).persist()
     FP.write_drift(FP.drift_store(spark, root),
                    FP._drift_rows(tested, F.date_trunc("hour", F.lit(as_of))))
 
-    models = MD.latest_model(t.model_artifacts, as_of)
+    models = MD.latest_model(known_models(t.model_artifacts, model_store(spark, root)), as_of)
     vintage = forecast_run(series, models, as_of).persist()
     stored = FP.forecast_store(spark, root)
     if not stored.has_data():
         FP.write_vintage(stored, E.stored_forecast(t.forecast_history))
     FP.write_vintage(stored, vintage)
-    FP.append_history(FP.history_store(spark, root), vintage)
-
-    meters = series.select("meter_id").distinct()
-    status = (meters.join(models.select("meter_id", "model_order"), "meter_id", "left")
-              .withColumn("status", F.when(F.col("model_order").isNull(), F.lit("no_model"))
-                          .otherwise(F.lit("ok"))))
-    run_store(spark, root).append(run_records(
-        "inference", as_of, params=status,
-        metrics=evaluated.select("meter_id", F.col("mae").alias("performance_last72h_mae_kwh"),
-                                 F.col("rmse").alias("performance_last72h_rmse_kwh"),
-                                 F.col("mape").alias("performance_last72h_mape_pct")),
-        summary=S.series_summary(series)))
-    for cached in (h, evaluated, series):
+    run_store(spark, root).append(forecast_records(series, models, vintage, evaluated, tested, as_of))
+    FP.append_history(own, vintage)
+    for cached in (h, evaluated, series, tested):
         cached.unpersist()
     return vintage
 
@@ -284,27 +317,11 @@ def backtest_forecasts(spark: SparkSession, data_dir: str,
 
 
 def run_log(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
-    """Run records of a training run and an inference run, as one long table."""
-    t = Tables(spark, data_dir)
-    series = prepared(spark, data_dir, as_of).persist()
-    models = MD.latest_model(t.model_artifacts, as_of)
-    evaluated = E.evaluate_previous_forecast(
-        t.forecast_history, FP.scored_hours(spark, data_dir, t.forecast_history, as_of), as_of)
-    out = train(series, t.model_artifacts, as_of)
-    summary = S.series_summary(series)
-    train_rec = run_records(
-        "train", as_of,
-        params=out["best"].select("meter_id", F.col("model_order").alias("best_order"), "status"),
-        metrics=out["models"].select("meter_id", "sigma2", "aic", "bic", "test_mae", "test_rmse",
-                                     "test_mape"),
-        summary=summary)
-    infer_rec = run_records(
-        "inference", as_of, params=models.select("meter_id", "model_order", "source"),
-        metrics=evaluated.select("meter_id", F.col("mae").alias("performance_last72h_mae_kwh"),
-                                 F.col("rmse").alias("performance_last72h_rmse_kwh"),
-                                 F.col("mape").alias("performance_last72h_mape_pct")),
-        summary=summary)
-    return train_rec.unionByName(infer_rec)
+    """Run records of a training run and an inference run, as the two jobs log them."""
+    root = new_workspace(spark, "runs")
+    train_job(spark, data_dir, as_of, root)
+    forecast_job(spark, data_dir, as_of, root)
+    return run_store(spark, root).read()
 
 
 # -- reference SQL (DuckDB), checked against the queries by the tests ------------------

@@ -1,6 +1,7 @@
 """Jobs pointed at a fixed folder: reruns leave keyed tables unchanged and append history."""
 
 import tempfile
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,27 @@ def test_forecast_job_rerun(spark, small_dir):
             == len(first))
 
 
+def test_training_feeds_inference_on_one_root(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    week, issue = datetime(2024, 12, 29, tzinfo=timezone.utc), datetime(2025, 1, 1, 12, tzinfo=timezone.utc)
+    versions = [{r.meter_id: r.registry_version for r in models.train_job(spark, small_dir, at, root).collect()}
+                for at in (week, week + timedelta(days=2), week + timedelta(days=2), week)]
+    assert versions[0] and versions[0] == versions[3] and versions[1] == versions[2]
+    assert all(versions[1][m] == n + 1 for m, n in versions[0].items() if m in versions[1])
+
+    vintage = models.forecast_job(spark, small_dir, issue, root).toPandas()
+    records = run_store(spark, root).read()
+    used = {r.text_value for r in records.where("phase = 'forecast' AND key = 'version_id'").collect()}
+    assert "2024123100" in used and len(vintage)
+    keys = {r.key for r in records.select("key").distinct().collect()}
+    assert {"phase", "candidate_1_aic", "candidate_5_status", "mean_forecast", "ks_pvalue"} <= keys
+
+    later = issue + timedelta(hours=72)
+    models.forecast_job(spark, small_dir, later, root)
+    scored = FP.score_store(spark, root).read().where(F.col("forecast_date") == F.lit(issue))
+    assert {r.meter_id for r in scored.collect()} == set(vintage["meter_id"])
+
+
 def test_ingest_job_rerun(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     gold = ingest.meter_ingest_job(spark, small_dir, root=root).toPandas()
