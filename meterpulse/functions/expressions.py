@@ -25,11 +25,6 @@ def hours(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(n))
 
 
-def ts_literal(value: str) -> Column:
-    """A UTC timestamp literal such as ``'2025-01-06 00:00:00'``."""
-    return F.lit(value).cast("timestamp")
-
-
 def is_subscribed(topic: str | Column) -> Column:
     """True when the topic is ``linky/sensor/<level>/state`` exactly.
 
@@ -92,18 +87,6 @@ def order_part(label: str | Column, index: int) -> Column:
     return F.regexp_extract(col(label), C.ORDER_LABEL_REGEX, index).try_cast("int")
 
 
-def order_label(p, d, q, sp, sd, sq, s) -> Column:
-    """Build the label ``SARIMA(p, d, q)x(P, D, Q, s)``, spaces included."""
-    return F.format_string("SARIMA(%d, %d, %d)x(%d, %d, %d, %d)",
-                           *[col(x) if isinstance(x, (str, Column)) else F.lit(x)
-                             for x in (p, d, q, sp, sd, sq, s)])
-
-
-def minutes_between(later: str | Column, earlier: str | Column) -> Column:
-    """Difference of two timestamps in minutes, as a double."""
-    return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(60_000_000.0)
-
-
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """Whole hours between two hour-aligned timestamps, as an int."""
     return ((F.unix_micros(col(later)) - F.unix_micros(col(earlier)))

@@ -39,6 +39,45 @@ def dedup_keep_last(history: DataFrame) -> DataFrame:
                     "r.model_order", "r.written_at"))
 
 
+def vintage_history(hourly: DataFrame, vintages: DataFrame, days: int = C.HISTORY_DAYS) -> DataFrame:
+    """The hours before each vintage's issue time, copied to it with that time as ``as_of``.
+
+    Vintages are spread over the days they look back on, so the join is on meter and day and
+    makes only the rows of the windows.
+    """
+    issue = F.col("as_of")
+    spread = (vintages.select("meter_id", F.col("forecast_date").alias("as_of")).distinct()
+              .withColumn("day", F.explode(F.sequence(F.date_sub(F.to_date(issue), days), F.to_date(issue)))))
+    return (hourly.withColumn("day", F.to_date("hour")).join(spread, ["meter_id", "day"])
+            .where((F.col("hour") < issue) & (F.col("hour") >= issue - F.make_dt_interval(F.lit(days))))
+            .select("meter_id", "as_of", "hour", "kwh"))
+
+
+def forecast_skill(last: DataFrame, baseline: DataFrame, actual: DataFrame,
+                   horizon: int = C.HORIZON_HOURS) -> DataFrame:
+    """Mean error of stored forecasts against that of a baseline, over the same hours per meter.
+
+    ``baseline`` holds the baseline's ``predicted`` per vintage (``as_of``) and hour, ``actual``
+    the measured ``kwh``. Skill is the share of the baseline's error that the forecasts avoid.
+    """
+    scored = last.where((F.col("hour") > F.col("forecast_date")) & is_finite("predicted")
+                        & (F.col("hour") <= F.col("forecast_date") + _hours(horizon)))
+    naive = baseline.select("meter_id", F.col("as_of").alias("forecast_date"), "hour",
+                            F.col("predicted").alias("naive"))
+    points = (scored.select("meter_id", "forecast_date", "hour", "predicted")
+              .join(naive, ["meter_id", "forecast_date", "hour"])
+              .join(actual.select("meter_id", "hour", "kwh"), ["meter_id", "hour"]))
+    per_vintage = points.groupBy("meter_id", "forecast_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.abs(F.col("kwh") - F.col("predicted"))).alias("model"),
+        F.sum(F.abs(F.col("kwh") - F.col("naive"))).alias("naive"))
+    n = F.sum("n")
+    return (per_vintage.groupBy("meter_id")
+            .agg(F.count(F.lit(1)).alias("n_vintages"), n.alias("n_points"),
+                 (F.sum("model") / n).alias("mae_model"), (F.sum("naive") / n).alias("mae_naive"))
+            .withColumn("skill", F.when(F.col("mae_naive") != 0,
+                                        F.lit(1.0) - F.col("mae_model") / F.col("mae_naive"))))
+
+
 def stored_forecast(history: DataFrame) -> DataFrame:
     """Forecast table after writing each vintage in turn, newest replacing older hours.
 
@@ -154,14 +193,6 @@ def finite_metrics(scores: DataFrame) -> DataFrame:
     return scores
 
 
-def merge_scores(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored scores with each new evaluation replacing the row of its key."""
-    key = ["meter_id", "forecast_date", "horizon_hours"]
-    kept = stored.join(new.select(*key), key, "left_anti")
-    return finite_metrics(kept.select(*PERFORMANCE_COLUMNS)
-                          .unionByName(new.select(*PERFORMANCE_COLUMNS)))
-
-
 def forecast_anomalies(history: DataFrame) -> DataFrame:
     """Stored forecast rows with invalid or inconsistent values, with the first issue found."""
     p, lo, hi = F.col("predicted"), F.col("lower"), F.col("upper")

@@ -214,6 +214,20 @@ def late_readings(bronze_rows: DataFrame, tariffs: DataFrame, first_run: datetim
         F.col("w.energy_kwh").alias("energy_kwh"))
 
 
+def gold_corrections(stored: DataFrame, gold_rows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Rows of ``gold_rows`` that the stored gold table lacks or holds with other values.
+
+    Differences up to ``tolerance`` kWh are rounding. Earlier values are NULL for missing rows.
+    """
+    old = stored.select("meter_id", "hour", "tier_num", F.col("consumption_kwh").alias("old_consumption_kwh"),
+                        F.col("cumulative_kwh").alias("old_cumulative_kwh"))
+    both = gold_rows.join(old, ["meter_id", "hour", "tier_num"], "left")
+    moved = [F.abs(F.col(c) - F.col(f"old_{c}")) > tolerance for c in ("consumption_kwh", "cumulative_kwh")]
+    return both.where(F.col("old_cumulative_kwh").isNull() | moved[0] | moved[1]).select(
+        "meter_id", "hour", "tariff_colour", "period", "tier_num", "old_consumption_kwh", "consumption_kwh",
+        "old_cumulative_kwh", "cumulative_kwh")
+
+
 # -- data quality --------------------------------------------------------------
 
 def counter_regressions(silver_rows: DataFrame) -> DataFrame:

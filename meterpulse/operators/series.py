@@ -48,16 +48,6 @@ def trailing_window(hourly: DataFrame, as_of: datetime | None = None,
                         & (F.col("hour") >= a - _days(days)) & (F.col("hour") <= a))
 
 
-def previous_window(hourly: DataFrame, as_of: datetime | None = None,
-                    days: int = C.HISTORY_DAYS) -> DataFrame:
-    """Rows with ``as_of - 2·days <= hour < as_of - days`` and a value."""
-    if as_of is not None:
-        hourly = with_as_of(hourly, as_of)
-    a = F.col("as_of")
-    return hourly.where(F.col("kwh").isNotNull()
-                        & (F.col("hour") >= a - _days(2 * days)) & (F.col("hour") < a - _days(days)))
-
-
 def run_times(first: datetime, last: datetime, every_hours: int) -> list[datetime]:
     out, t = [], first
     while t <= last:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from meterpulse.functions import constants as C
 from meterpulse.operators import drift as D
 from meterpulse.operators import evaluation as E
+from meterpulse.operators import models as MD
 from meterpulse.operators import series as S
 from meterpulse.plans import settings as R
 from meterpulse.plans.common import MEDALLION_CTES_SQL, hourly, series_ctes_sql, with_sql
@@ -186,6 +187,15 @@ def performance_replace(spark: SparkSession, data_dir: str, as_of: datetime = R.
     return store.read().select(*E.PERFORMANCE_COLUMNS)
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's stored forecasts compared with repeating its last day before each vintage."""
+    last = E.dedup_keep_last(Tables(spark, data_dir).forecast_history)
+    measured = hourly(spark, data_dir)
+    series = S.prepare_series(E.vintage_history(measured, last), None, ("meter_id", "as_of"))
+    actual = S.clean_full_history(measured).where(~F.col("filled"))
+    return E.forecast_skill(last, MD.seasonal_naive_forecast(series, ("meter_id", "as_of")), actual)
+
+
 def forecast_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecast rows with invalid or inconsistent values and the first issue found."""
     return E.forecast_anomalies(Tables(spark, data_dir).forecast_history)
@@ -399,3 +409,26 @@ steps AS (
 SELECT meter_id, CAST(any_value(n1) AS BIGINT) AS n_current, CAST(any_value(n2) AS BIGINT) AS n_previous,
        max(abs(c1 * n2 - c2 * n1)) / (any_value(n1) * any_value(n2)) AS ks_statistic
 FROM steps GROUP BY meter_id HAVING any_value(n1) > 0 AND any_value(n2) > 0"""
+
+FORECAST_SKILL_SQL = with_sql(MEDALLION_CTES_SQL, FORECAST_CTES_SQL, f"""
+actual AS (WITH {series_ctes_sql(windowed=False)} SELECT * FROM capped WHERE NOT filled),
+seen AS (
+  SELECT {{'meter': h.meter_id, 'issued': v.forecast_date}} AS meter_id, h.hour, h.kwh
+  FROM hourly h JOIN (SELECT DISTINCT meter_id, forecast_date FROM last_written) v
+    ON h.meter_id = v.meter_id AND h.hour < v.forecast_date AND h.hour >= v.forecast_date - INTERVAL 21 DAY)""",
+    series_ctes_sql("seen", windowed=False), """
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY hour DESC) AS back,
+         count(*) OVER (PARTITION BY meter_id) AS n, max(hour) OVER (PARTITION BY meter_id) AS last_hour
+  FROM capped),
+naive AS (
+  SELECT meter_id.meter AS meter_id, meter_id.issued AS forecast_date, greatest(kwh, 0.0) AS predicted,
+         last_hour + (25 - back + 24 * day) * INTERVAL 1 HOUR AS hour
+  FROM numbered, (SELECT unnest([0, 1, 2]) AS day) WHERE n >= 25 AND back <= 24),
+points AS (
+  SELECT meter_id, forecast_date, abs(a.kwh - f.predicted) AS model, abs(a.kwh - b.predicted) AS naive
+  FROM last_written f JOIN naive b USING (meter_id, forecast_date, hour) JOIN actual a USING (meter_id, hour)
+  WHERE isfinite(f.predicted) AND hour > forecast_date AND hour <= forecast_date + INTERVAL 72 HOUR)""") + """
+SELECT meter_id, count(DISTINCT forecast_date) AS n_vintages, count(*) AS n_points, avg(model) AS mae_model,
+       avg(naive) AS mae_naive, CASE WHEN avg(naive) <> 0 THEN 1 - avg(model) / avg(naive) END AS skill
+FROM points GROUP BY meter_id"""

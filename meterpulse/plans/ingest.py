@@ -17,7 +17,8 @@ from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
 from meterpulse.sources.tables import Tables
 from meterpulse.streaming.ingest import (
-    GOLD_SCHEMA, QUARANTINE_SCHEMA, IngestTables, refresh_gold, run_ingest_stream)
+    GOLD_KEY, GOLD_SCHEMA, QUARANTINE_SCHEMA, IngestTables, refresh_gold, run_ingest_stream)
+from meterpulse.streaming.state import run_state_stream
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -68,17 +69,15 @@ def _refreshed_gold(spark: SparkSession, bronze_rows: DataFrame, tariffs: DataFr
 
     An empty gold table is first backfilled: the refreshes before the last
     one are replayed from the bronze log in one pass. The last refresh then
-    runs as the hourly job does, rewriting only its lookback hours; running
-    it twice changes nothing.
+    runs as the hourly job does, rewriting only its lookback hours.
     """
-    if not gold.has_data():
+    if not gold.recover().has_data():
         before = last_run - timedelta(hours=1)
         backfill = M.gold_after_refreshes(bronze_rows, tariffs, first_run, before)
         gold.overwrite(backfill.withColumn("day", F.to_date("hour")))
     run_hour = last_run.replace(minute=0, second=0, microsecond=0)
     silver_now = M.silver_as_of(bronze_rows, tariffs, last_run)
-    for _ in range(2):
-        refresh_gold(gold, silver_now, run_hour, C.GOLD_LOOKBACK_HOURS)
+    refresh_gold(gold, silver_now, run_hour, C.GOLD_LOOKBACK_HOURS)
     return gold
 
 
@@ -92,6 +91,28 @@ def gold_refresh(spark: SparkSession, data_dir: str, first_run: datetime = R.FIR
     return gold.read().select(*M.GOLD_COLUMNS)
 
 
+def gold_backfill(spark: SparkSession, data_dir: str, first_run: datetime = R.FIRST_REFRESH,
+                  last_run: datetime = R.LAST_REFRESH, root: str | None = None) -> DataFrame:
+    """Correct the stored gold table where refreshes missed late readings; return the corrections.
+
+    With a fixed ``root`` the table stored there is corrected, so a second run returns no rows.
+    """
+    t = Tables(spark, data_dir)
+    gold = ParquetTable(spark, f"{job_root(spark, root, 'backfill')}/gold", GOLD_SCHEMA, ("day",))
+    if not gold.recover().has_data():
+        _refreshed_gold(spark, M.bronze(t.telemetry), t.tariff_tiers, gold, first_run, last_run)
+    found = M.gold_corrections(gold.read(), M.medallion(t.telemetry, t.tariff_tiers)["gold"])
+    corrections = ParquetTable(spark, f"{new_workspace(spark, 'corrections')}/corrections", found.schema)
+    corrections.append(found)
+    gold.upsert(corrections.read().withColumn("day", F.to_date("hour")), GOLD_KEY)
+    return corrections.read()
+
+
+def live_meter_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stream telemetry into the table of each meter's latest state per metric; return the table."""
+    return run_state_stream(spark, data_dir, job_root(spark, root, "state")).read()
+
+
 def late_readings(spark: SparkSession, data_dir: str, first_run: datetime = R.FIRST_REFRESH,
                   last_run: datetime = R.LAST_REFRESH) -> DataFrame:
     """Readings whose first arrival missed the last gold refresh of their hour."""
@@ -184,7 +205,7 @@ SELECT * FROM gold"""
 HOURLY_TOTAL_SQL = with_sql(MEDALLION_CTES_SQL) + """
 SELECT * FROM hourly"""
 
-GOLD_AFTER_REFRESHES_SQL = with_sql(MEDALLION_CTES_SQL, """
+REFRESHED_CTES_SQL = """
 on_time AS (
   SELECT * FROM readings
   WHERE hour >= TIMESTAMP '2024-11-04 01:00:00' - INTERVAL 3 HOUR
@@ -193,10 +214,29 @@ on_time AS (
 silver_seen AS (
   SELECT * FROM on_time
   QUALIFY row_number() OVER (PARTITION BY meter_id, tier_num, ts
-                             ORDER BY received_at DESC, msg_id DESC) = 1)""") + """
-SELECT meter_id, hour, tariff_colour, period, tier_num,
-       max(energy_kwh) - min(energy_kwh) AS consumption_kwh, max(energy_kwh) AS cumulative_kwh
-FROM silver_seen GROUP BY ALL"""
+                             ORDER BY received_at DESC, msg_id DESC) = 1),
+refreshed AS (
+  SELECT meter_id, hour, tariff_colour, period, tier_num,
+         max(energy_kwh) - min(energy_kwh) AS consumption_kwh, max(energy_kwh) AS cumulative_kwh
+  FROM silver_seen GROUP BY ALL)"""
+
+GOLD_AFTER_REFRESHES_SQL = with_sql(MEDALLION_CTES_SQL, REFRESHED_CTES_SQL) + """
+SELECT * FROM refreshed"""
+
+GOLD_BACKFILL_SQL = with_sql(MEDALLION_CTES_SQL, REFRESHED_CTES_SQL) + """
+SELECT g.meter_id, g.hour, g.tariff_colour, g.period, g.tier_num,
+       r.consumption_kwh AS old_consumption_kwh, g.consumption_kwh,
+       r.cumulative_kwh AS old_cumulative_kwh, g.cumulative_kwh
+FROM gold g LEFT JOIN refreshed r USING (meter_id, hour, tier_num)
+WHERE r.meter_id IS NULL OR abs(g.consumption_kwh - r.consumption_kwh) > 0.000001
+   OR abs(g.cumulative_kwh - r.cumulative_kwh) > 0.000001"""
+
+LIVE_METER_STATE_SQL = with_sql(MEDALLION_CTES_SQL) + """
+SELECT meter_id, replace(replace(topic, 'linky/sensor/lixee_zlinky_tic_', ''), '/state', '') AS metric,
+       ts, received_at, msg_id, txt AS state, value
+FROM valued WHERE ts IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY meter_id, metric
+                           ORDER BY ts DESC, received_at DESC, msg_id DESC) = 1"""
 
 LATE_READINGS_SQL = with_sql(MEDALLION_CTES_SQL, """
 arrivals AS (SELECT meter_id, tier_num, ts, min(received_at) AS first_arrival

@@ -6,7 +6,8 @@ being replaced, plus the new rows. The merged partitions are staged first and
 then swapped in with a dynamic partition overwrite, because Spark cannot
 overwrite a path it is reading in the same job. Untouched partitions are never
 read or rewritten, so a write costs the size of what it changes, not the size
-of the table. One writer per table is assumed.
+of the table. One writer per table is assumed. If a writer stops in the middle
+of a swap, the next one finishes it from the staged rows before it writes.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ class ParquetTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._recovered = False
 
     # -- lifecycle -----------------------------------------------------------
     def exists(self) -> bool:
@@ -69,6 +71,22 @@ class ParquetTable:
             fs.mkdirs(hpath)
         return self
 
+    def recover(self) -> "ParquetTable":
+        """Finish the swaps that a stopped writer had staged completely; for writers only."""
+        hpath, fs = _hadoop_path(self.spark, self.path)
+        if self._recovered or not fs.exists(hpath):
+            return self
+        self._recovered = True
+        staged = [s for s in fs.listStatus(hpath.getParent())
+                  if s.getPath().getName().startswith(f"{hpath.getName()}.staging-")]
+        for status in sorted(staged, key=lambda s: s.getModificationTime()):
+            staging = status.getPath().toString()
+            if path_exists(self.spark, f"{staging}/_SUCCESS") and not path_exists(self.spark, f"{staging}/_SWAPPED"):
+                self._swap(staging, dynamic=".staging-parts-" in staging)
+                marker, files = _hadoop_path(self.spark, f"{staging}/_SWAPPED")
+                files.create(marker).close()
+        return self
+
     def has_data(self) -> bool:
         """Whether any data file is stored; stops at the first one found."""
         hpath, fs = _hadoop_path(self.spark, self.path)
@@ -102,7 +120,7 @@ class ParquetTable:
         return w
 
     def append(self, df: DataFrame) -> None:
-        self.create_if_absent()
+        self.create_if_absent().recover()
         self._writer(self._conform(df), "append").parquet(self.path)
 
     def overwrite(self, df: DataFrame) -> None:
@@ -111,7 +129,7 @@ class ParquetTable:
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; others stay."""
-        self.create_if_absent()
+        self.create_if_absent().recover()
         self._swap_in(self._conform(df), dynamic=bool(self.partition_by))
 
     def upsert(self, new: DataFrame, keys: list[str]) -> None:
@@ -121,7 +139,7 @@ class ParquetTable:
         that receive new rows are read and rewritten.
         """
         new = self._conform(new).persist()
-        stored = self.read()
+        stored = self.recover().read()
         if self.partition_by:
             touched = new.select(*self.partition_by).distinct()
             stored = stored.join(touched, list(self.partition_by), "left_semi")
@@ -132,7 +150,7 @@ class ParquetTable:
     def insert_new(self, new: DataFrame, keys: list[str]) -> None:
         """Append only rows whose key is not stored yet (idempotent append)."""
         new = self._conform(new)
-        if not self.has_data():
+        if not self.recover().has_data():
             self._writer(new, "append").parquet(self.path)
             return
         stored = self.read()
@@ -152,7 +170,7 @@ class ParquetTable:
         new = self._conform(new)
         rest = [c for c in new.columns if c not in keys]
         best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_r")
-        if not self.has_data():
+        if not self.recover().has_data():
             latest = new.groupBy(*keys).agg(best).select(*keys, "_r.*")
             self._writer(self._conform(latest), "append").parquet(self.path)
             return
@@ -169,11 +187,14 @@ class ParquetTable:
             # Nothing stored to replace, and appending may read the table it writes.
             self._writer(df, "append").parquet(self.path)
             return
-        staging = f"{self.path}.staging-{uuid.uuid4().hex[:12]}"
+        staging = f"{self.path}.staging-{'parts' if dynamic else 'all'}-{uuid.uuid4().hex[:12]}"
         self._writer(df, "overwrite").parquet(staging)
+        self._swap(staging, dynamic)
+        remove_own_folder(self.spark, staging)
+
+    def _swap(self, staging: str, dynamic: bool) -> None:
         staged = self.spark.read.schema(self.schema).parquet(staging)
         w = self._writer(staged, "overwrite")
         if dynamic:
             w = w.option("partitionOverwriteMode", "dynamic")
         w.parquet(self.path)
-        remove_own_folder(self.spark, staging)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["telemetry", "tariff_tiers", "forecast_history", "model_artifacts", "score_history",
+TABLES = ["telemetry", "tariff_tiers", "tariff_prices", "forecast_history", "model_artifacts", "score_history",
           "api_log_docs"]
 
 

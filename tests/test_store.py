@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,3 +68,20 @@ def test_replace_partitions_keeps_other_partitions(spark):
     assert rows(t) == [(1, 1.0, 1, "a"), (3, 3.0, 1, "b")]
     t.replace_partitions(t.read().where(F.col("day") == "a").withColumn("v", F.lit(7.0)))
     assert rows(t) == [(1, 7.0, 1, "a"), (3, 3.0, 1, "b")]
+
+
+def test_next_writer_finishes_an_interrupted_swap(spark, monkeypatch):
+    t = table(spark)
+    t.append(spark.createDataFrame([(1, 1.0, 1, "a"), (2, 2.0, 1, "a"), (3, 3.0, 1, "b")], SCHEMA))
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(t, "_swap", stop)
+    with pytest.raises(InterruptedError):
+        t.upsert(spark.createDataFrame([(2, 5.0, 2, "a")], SCHEMA), ["k"])
+    # A swap that stopped half way has removed the old files of the partition.
+    spark.createDataFrame([], "k long, v double, ts long").write.mode("overwrite").parquet(f"{t.path}/day=a")
+    for row in [(4, 4.0, 3, "a"), (2, 6.0, 3, "a")]:
+        ParquetTable(spark, t.path, SCHEMA, ("day",)).upsert(spark.createDataFrame([row], SCHEMA), ["k"])
+    assert rows(t) == [(1, 1.0, 1, "a"), (2, 6.0, 3, "a"), (3, 3.0, 1, "b"), (4, 4.0, 3, "a")]

@@ -10,9 +10,11 @@ import pytest
 
 from meterpulse.operators import medallion as M
 from meterpulse.operators import requests as RQ
+from meterpulse.plans import ingest
 from meterpulse.sources.tables import Tables
 from meterpulse.streaming.ingest import run_ingest_stream
 from meterpulse.streaming.requests import run_request_stream
+from meterpulse.streaming.state import run_state_stream
 from tests.helpers import assert_same
 
 
@@ -145,3 +147,21 @@ def test_forecast_detail_is_in_hour_order(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(rows) > 1 and rows == sorted(rows)
+
+
+def test_meter_state_is_the_same_after_batches_and_restart(spark, odd_dir):
+    landing, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    parts = landed_parts(odd_dir, "telemetry", 3, seed=9)
+    land(parts[:1], landing)
+    run_state_stream(spark, landing, root)
+    land(parts[1:], landing)
+    stored = run_state_stream(spark, landing, root, max_files_per_trigger=1).read().toPandas()
+    assert_same(stored, ingest.live_meter_state(spark, odd_dir).toPandas())
+
+
+def test_second_backfill_changes_nothing(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert ingest.gold_backfill(spark, odd_dir, root=root).count() > 0
+    assert ingest.gold_backfill(spark, odd_dir, root=root).count() == 0
+    stored = spark.read.parquet(f"{root}/gold").select(*M.GOLD_COLUMNS).toPandas()
+    assert_same(stored, ingest.gold_hourly(spark, odd_dir).toPandas(), abs_tol=2e-6)
