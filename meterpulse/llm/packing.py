@@ -49,7 +49,7 @@ class SegmentEncoder:
             parts[0] = "\0 " + parts[0]
         new = list({part for parts in cut for part in parts}.difference(self.ids))
         plain = [x[2:] if x.startswith("\0 ") else " " + x for x in new]
-        for part, found in zip(new, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
             self.ids[part] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.ids.__getitem__, parts)) for parts in cut]
 
