@@ -152,6 +152,50 @@ def test_licence_rules_need_their_order(spark):
     assert [r.licences for r in rows] == [["MIT"], [], ["Apache-2.0"], [], []]
 
 
+@pytest.fixture(scope="module")
+def notices():
+    """Usual notices and the licences they name."""
+    free = ("This {0} is free software{1} you can redistribute it and/or modify\n * it under the terms of the GNU {2}General "
+            "Public License as published by\n * the Free Software Foundation{3} either version {4} of the License, or\n"
+            " * (at your option) any later version.")
+    bsd = ("Copyright (c) 2020, Someone\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+           "without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source "
+           "code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n2. "
+           "Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the "
+           "following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n")
+    advert = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: x.\n"
+    endorse = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote "
+               "products derived from\n   this software without specific prior written permission.\n")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    return [
+        ("# Copyright 2020 Someone\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this "
+         "file except in compliance with the License.\n", ["Apache-2.0"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("// Copyright 2020 Someone\n// Released under the MIT license\nimport x", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        (free.format("program", ":", "", ",", "3"), ["GPL-3.0"]), (free.format("program", ";", "", ";", "2"), ["GPL-2.0"]),
+        (free.format("library", ";", "Lesser ", ";", "2.1"), ["LGPL-2.1"]), (free.format("program", ":", "Affero ", ",", "3"), ["AGPL-3.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+         "distributed with this file, You can obtain one.", ["MPL-2.0"]),
+        (isc + ", provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        (isc + ".", ["0BSD"]), (bsd + "\nTHIS SOFTWARE IS PROVIDED", ["BSD-2-Clause"]), (bsd + endorse, ["BSD-3-Clause"]),
+        (bsd + advert + endorse, ["BSD-4-Clause"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("Licensed under CC BY-NC-SA 3.0", ["CC-BY-NC-SA-3.0"]), ("Distributed under GPLv3.", ["GPL-3.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */\nint x;", ["GPL-2.0"]),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0"]),
+        ("Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n", ["Apache-2.0"]),
+        ("This project is not licensed under the MIT License.", []), ("It is under an MIT-style license.", []),
+        ("You need a license to drive. Permission was granted by MIT.", []),
+    ]
+
+
+def test_usual_notices_name_their_licence(spark, notices):
+    rows = [(i, text) for i, (text, _) in enumerate(notices)]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(notices[r.doc_id][0], r.licences) for r in found] == notices
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Made-up personal data.
     rows = [(1, "Bob.x9@mail2.example.com and 4785380592391139 end"), (2, "BOB.X9@MAIL2.EXAMPLE.COM"), (3, None), (4, "plain"),
