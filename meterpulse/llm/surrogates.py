@@ -10,8 +10,19 @@ from pyspark.sql import functions as F
 
 from meterpulse.llm.common import materialise, prepare, read_corpus
 
-TITLES = {"man": r"(?:Mr|Herr|г-н)\.? ", "woman": r"(?:Mrs|Ms|Frau|Mme|г-жа)\.? "}
-NAME = r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+#: Forms of address; those of a profession may follow another one and don't tell the gender.
+ADDRESS = {"man": "Mr|Mister|Sir|Herrn?|Monsieur|г-н|господин", "woman": "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|г-жа|госпожа",
+           "person": "Dr|Doctor|Prof|Professor|д-р|проф"}
+TITLES = {who: rf"(?:{forms})\.?[\s\u00A0](?:(?:{ADDRESS['person']})\.?[\s\u00A0])*" for who, forms in ADDRESS.items()}
+#: Capitalised words that end a name rather than belong to it.
+NO_NAME = (f"(?!(?:{'|'.join(ADDRESS.values())}|The|An?|And|But|Or|He|She|It|They|We|You|His|Her|This|That|In|On|At|Is|Was|Has"
+           r"|Der|Die|Das|Und|Er|Sie|Le|Les|Et|Il|Elle|Он|Она|И|В)(?![\p{L}\p{M}'’-]))")
+#: One word of a name, such as O'Brien, without a possessive ending.
+WORD = NO_NAME + r"\p{Lu}(?:(?!['’]s(?!\p{L}))(?:['’]|-(?=\p{Ll}))?[\p{L}\p{M}])+"
+INITIAL = r"\p{Lu}\."
+PARTICLES = r"(?:(?:van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|bin|ibn|al|el|y)[ \u00A0])*"
+_PART = rf"{PARTICLES}(?:{INITIAL}[ \u00A0]?)*{WORD}(?:-{WORD})*"
+NAME = rf"{_PART}(?:[ \u00A0]{_PART})*"
 SECRET = r"AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*[0-9])[A-Fa-f0-9]{32,64}"
 ASSIGNED = r"(?i:passw(?:or)?d=)"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -29,19 +40,22 @@ KINDS = {
              r"|\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,5}(?![0-9])",
     "man": r"(?<!\p{L})" + TITLES["man"] + NAME,
     "woman": r"(?<!\p{L})" + TITLES["woman"] + NAME,
+    "person": r"(?<!\p{L})" + TITLES["person"] + NAME,
 }
 ANY = "|".join(KINDS.values())
 #: Forms of address without their ending; a text without them, digits, "@" and "=" has no entity.
-FORMS = ("Mr", "Herr", "г-н", "Ms", "Frau", "Mme", "г-жа")
+FORMS = tuple("|".join(ADDRESS.values()).replace("Herrn?", "Herr").split("|"))
 #: What stands before the entity itself and is kept.
-LEAD = f"^(?:{ASSIGNED}|{TITLES['man']}|{TITLES['woman']})"
+LEAD = f"^(?:{'|'.join((ASSIGNED, *TITLES.values()))})"
 
 #: Sixteen given names per gender and script; family names are made of syllables.
 GIVEN = {
     ("man", False): "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noah Oscar Paul",
     ("woman", False): "Anna Berta Clara Diana Emma Flora Greta Helen Irene Julia Karla Laura Maria Nina Olga Paula",
+    ("person", False): "Alex Bobbie Charlie Dana Eden Frankie Gale Harper Indigo Jamie Kim Lou Mika Noel Ollie Pat",
     ("man", True): "Адам Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Марк Никита Олег Павел Роман Семён",
-    ("woman", True): "Анна Белла Вера Галина Дарья Ева Жанна Зоя Инна Клара Лидия Мария Нина Ольга Полина Рита",
+    ("woman", True): "Анна Белла Вера Галина Дарья Ева Зоя Инна Клара Лидия Мария Нина Ольга Полина Рита Софья",
+    ("person", True): "Айли Бари Вали Гали Дани Ели Зари Ири Кали Лори Мики Нори Оли Пати Рони Сими",
 }
 SYLLABLES = {False: "ba de fi go hu ka le mi no pu ra se ti vo wu za",
              True: "ба де фи го ху ка ле ми но пу ра се ти во зу ша"}
@@ -89,7 +103,7 @@ def _reshaped(hit: Column, digest: Column, keep: int | Column = 0) -> Column:
 
 
 def _name(hit: Column, digest: Column, gender: str, attempt: Column) -> Column:
-    """A name of the same gender, script and number of words."""
+    """A name of the same gender and script, with a given name if the real one has several words."""
     def made(cyrillic: bool) -> Column:
         pick = lambda words, at: F.element_at(F.split(F.lit(words), " "), _number(digest, at, 1) + 1)
         family = F.initcap(F.array_join(F.slice(F.array(*(pick(SYLLABLES[cyrillic], i) for i in range(2, 12))),
@@ -113,6 +127,7 @@ def surrogate(entity: Column, kind: Column, digest: Column, attempt: Column) ->
                   F.when(entity.startswith("AKIA"), _reshaped(entity, digest, 4)).otherwise(secret))
             .when(kind == "man", _name(entity, digest, "man", attempt))
             .when(kind == "woman", _name(entity, digest, "woman", attempt))
+            .when(kind == "person", _name(entity, digest, "person", attempt))
             .when(kind == "phone", _reshaped(entity, digest, F.when(entity.startswith("+"), 1).otherwise(0)))
             .otherwise(_reshaped(entity, digest, 2)))
 

@@ -209,6 +209,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert one != two and found[None].n_entities == 2 and "Mrs " in found[None].text
 
 
+def test_whole_names_are_replaced(spark):
+    # Made-up people.
+    names = ["Mr John Ronald Tolkien", "Mrs Smith-Jones", "Mr O'Brien", "Mr J. Smith", "Dr Anna Berg", "Miss Vera Lind", "Prof. Dr. Kurt Weiss",
+             "Frau von der Leine", "Mr J.R.R. Tolkien", "г-жа Анна Петрова"]
+    rows = [(i, f"Then {name}'s friend left. The end") for i, name in enumerate(names)]
+    for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect():
+        real = names[r.doc_id].replace(".", " ").replace("-", " ").split()
+        real = [w for w in real if w[0].isupper() and w not in ("Mr", "Mrs", "Dr", "Miss", "Prof", "Frau") and len(w) > 1]
+        assert r.n_entities == 1 and not any(w in r.text for w in real), r.text
+        assert r.text.startswith("Then " + names[r.doc_id].split()[0]) and r.text.endswith("'s friend left. The end")
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join([*rng.choice(WORDS, 40), *(["gr1mbo", "zot" + WORDS[i % 15]] if i % 4 == 0 else [])])) for i in range(400)]
