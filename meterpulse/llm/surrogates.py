@@ -21,6 +21,7 @@ NO_NAME = (f"(?!(?:{'|'.join(ADDRESS.values())}|The|An?|And|But|Or|He|She|It|The
 WORD = NO_NAME + r"\p{Lu}(?:(?!['’]s(?!\p{L}))(?:['’]|-(?=\p{Ll}))?[\p{L}\p{M}])+"
 INITIAL = r"\p{Lu}\."
 PARTICLES = r"(?:(?:van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|bin|ibn|al|el|y)[ \u00A0])*"
+NAME_PART = f"{WORD}|{INITIAL}"
 _PART = rf"{PARTICLES}(?:{INITIAL}[ \u00A0]?)*{WORD}(?:-{WORD})*"
 NAME = rf"{_PART}(?:[ \u00A0]{_PART})*"
 SECRET = r"AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*[0-9])[A-Fa-f0-9]{32,64}"
@@ -77,7 +78,10 @@ def normalised(entity: Column, kind: Column) -> Column:
 
 
 def _digest(key: str, kind: Column, value: Column, attempt: Column) -> Column:
-    return F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, attempt.cast("string")), 256)
+    # The first digit of a given name's digest follows from its initial, so "J." and "John" agree.
+    initial = F.sha2(F.concat_ws("\n", F.lit(key), F.lit("initial"), F.substring(value, 1, 1)), 256)
+    return F.when(kind.isin(*ADDRESS), F.concat(F.substring(initial, 1, 1), F.substring(digest, 2, 63))).otherwise(digest)
 
 
 def _number(digest: Column, at: int, width: int = 2) -> Column:
@@ -102,15 +106,20 @@ def _reshaped(hit: Column, digest: Column, keep: int | Column = 0) -> Column:
     return F.array_join(F.transform(F.split(hit, ""), swap), "")
 
 
-def _name(hit: Column, digest: Column, gender: str, attempt: Column) -> Column:
-    """A name of the same gender and script, with a given name if the real one has several words."""
+def _name(word: Column, digest: Column, kind: Column, attempt: Column) -> Column:
+    """A given name of the same gender and script, an initial or a family name for one word of a name."""
     def made(cyrillic: bool) -> Column:
         pick = lambda words, at: F.element_at(F.split(F.lit(words), " "), _number(digest, at, 1) + 1)
-        family = F.initcap(F.array_join(F.slice(F.array(*(pick(SYLLABLES[cyrillic], i) for i in range(2, 12))),
-                                                1, F.least(attempt + 5, F.lit(10))), ""))
-        return F.when(hit.contains(" "), F.concat_ws(" ", pick(GIVEN[gender, cyrillic], 1), family)).otherwise(family)
+        syllables = F.array(*(pick(SYLLABLES[cyrillic], i) for i in range(2, 12)))
+        some = lambda n: F.array_join(F.slice(syllables, 1, F.least(n, F.lit(10))), "")
+        given = F.when(kind == "man", pick(GIVEN["man", cyrillic], 1)).when(kind == "woman", pick(GIVEN["woman", cyrillic], 1))
+        given = given.otherwise(pick(GIVEN["person", cyrillic], 1))
+        # There are more given names than listed ones, so all but one owner get a longer form.
+        return (F.when(kind == "family", F.initcap(some(attempt + 5)))
+                .when(word.endswith("."), F.concat(F.substring(given, 1, 1), F.lit(".")))
+                .when(attempt > 0, F.concat(given, some(attempt + 2))).otherwise(given))
 
-    return F.when(hit.rlike("[\\u0400-\\u04FF]"), made(True)).otherwise(made(False))
+    return F.when(word.rlike("[\\u0400-\\u04FF]"), made(True)).otherwise(made(False))
 
 
 def surrogate(entity: Column, kind: Column, digest: Column, attempt: Column) -> Column:
@@ -125,18 +134,69 @@ def surrogate(entity: Column, kind: Column, digest: Column, attempt: Column) ->
     return (F.when(kind == "email", address).when(kind == "ip", octets)
             .when(kind.isin("secret", "password"),
                   F.when(entity.startswith("AKIA"), _reshaped(entity, digest, 4)).otherwise(secret))
-            .when(kind == "man", _name(entity, digest, "man", attempt))
-            .when(kind == "woman", _name(entity, digest, "woman", attempt))
-            .when(kind == "person", _name(entity, digest, "person", attempt))
+            .when(kind.isin(*ADDRESS, "family"), _name(entity, digest, kind, attempt))
             .when(kind == "phone", _reshaped(entity, digest, F.when(entity.startswith("+"), 1).otherwise(0)))
             .otherwise(_reshaped(entity, digest, 2)))
 
 
-def _hits(text: Column) -> Column:
-    hint = text.rlike("[0-9@=]")
+def _all(text: Column, pattern: str | Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+
+def _with_hits(docs: DataFrame) -> DataFrame:
+    """Add ``entity_names``, ``entity_pattern`` and ``entity_hits`` to every text.
+
+    The names are the words of all names after a form of address, each with its kind:
+    a given name's gender or ``family``. The pattern finds these words anywhere in the
+    text besides all other entities.
+    """
+    text, none = F.col("text"), F.array()
+    addressed = F.lit(False)
     for form in FORMS:
-        hint = hint | text.contains(form)
-    return F.when(hint, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+        addressed = addressed | text.contains(form)
+
+    def words(hit: Column) -> Column:
+        name = _entity(hit)
+        family = F.regexp_extract(name, r"[^ \u00A0]+$", 0)
+        given = F.substr(name, F.lit(1), F.length(name) - F.length(family))
+        who = F.when(hit.rlike(f"^{TITLES['man']}"), "man").when(hit.rlike(f"^{TITLES['woman']}"), "woman").otherwise("person")
+        named = lambda part, kind: F.transform(_all(part, WORD), lambda x: F.struct(x.alias("word"), kind.alias("kind")))
+        return F.concat(named(given, who), named(family, F.lit("family")))
+
+    titled = "|".join(KINDS[who] for who in ADDRESS)
+    names = F.array_distinct(F.flatten(F.transform(_all(text, titled), words)))
+    docs = docs.withColumn("entity_names", F.when(addressed, names).otherwise(none.cast("array<struct<word:string,kind:string>>")))
+    known = F.concat(F.lit("(?:"), F.array_join(F.array_distinct("entity_names.word"), "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    initials = F.lit(rf"(?:{INITIAL}[ \u00A0]?)*")
+    mention = F.concat(F.lit(rf"|(?<![\p{{L}}\p{{M}}])"), initials, known, F.lit(rf"(?:(?:-|[ \u00A0]{PARTICLES})"), initials, known,
+                       F.lit(")*"))
+    docs = docs.withColumn("entity_pattern", F.when(F.size("entity_names") > 0, F.concat(F.lit(ANY), mention)).otherwise(ANY))
+    hint = text.rlike("[0-9@=]") | (F.size("entity_names") > 0)
+    return docs.withColumn("entity_hits", F.when(hint, F.regexp_extract_all(text, F.col("entity_pattern"), F.lit(0)))
+                           .otherwise(none.cast("array<string>")))
+
+
+def _parts(entity: Column, kind: Column) -> Column:
+    """What gets a surrogate of its own: the words and initials of a name, or the whole of another entity, with its kind."""
+    def kind_of_word(word: Column) -> Column:
+        # A word that is a given name anywhere in the text is one everywhere, of the gender that a form of address tells.
+        kinds = F.transform(F.filter("entity_names", lambda x: x.word == word), lambda x: x.kind)
+        best = F.lit("family")
+        for who in ("person", "woman", "man"):
+            best = F.when(F.array_contains(kinds, who), who).otherwise(best)
+        return F.when(word.endswith("."), "person").otherwise(best)
+
+    name = F.transform(_all(entity, NAME_PART), lambda x: F.struct(kind_of_word(x).alias("kind"), x.alias("entity"), x.alias("value")))
+    whole = F.array(F.struct(kind.alias("kind"), entity.alias("entity"), normalised(entity, kind).alias("value")))
+    return F.when(kind.isin(*ADDRESS, "other"), name).otherwise(whole)
+
+
+def _split_hits() -> Column:
+    """Every hit with what is kept before it, its ``entity``, whether it ``is_name``, and its ``parts``."""
+    hits = F.transform("entity_hits", lambda x: F.struct(x.alias("hit"), kind_of(x).alias("kind"), _entity(x).alias("entity")))
+    return F.transform(hits, lambda x: F.struct(
+        F.regexp_extract(x.hit, LEAD, 0).alias("lead"), x.entity.alias("entity"),
+        x.kind.isin(*ADDRESS, "other").alias("is_name"), _parts(x.entity, x.kind).alias("parts")))
 
 
 def _entity(hit: Column) -> Column:
@@ -175,19 +235,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     a real value of the corpus; format, script and gender stay. Another ``key`` gives
     other surrogates.
 
+    Given and family names have surrogates of their own, so long and short forms of a name
+    agree. Words of a name found after a form of address are replaced in the whole text,
+    also where they stand alone or are ordinary words with a capital letter.
+
     Null texts stay null with 0 entities, texts without entities stay as they are,
     and repeated rows get equal results. Columns named
-    ``n_entities`` or ``entity_hits`` are replaced.
+    ``n_entities``, ``entity_hits``, ``entity_names`` or ``entity_pattern`` are replaced.
 
     Surrogates are keyed hashes, computed where the text is. Only the few entities whose
     first surrogate collides are looked up, through their documents.
     """
     prepare(docs.sparkSession)
-    docs = docs.drop("n_entities", "entity_hits")
-    hit = F.col("hit")
-    found = (docs.select("doc_id", F.xxhash64("text").alias("tag"), F.explode(_hits(F.col("text"))).alias("hit"))
-             .withColumn("kind", kind_of(hit)).withColumn("value", normalised(_entity(hit), F.col("kind")))
-             .select("doc_id", "tag", "kind", "value"))
+    docs = docs.drop("n_entities", "entity_hits", "entity_names", "entity_pattern")
+    found = (_with_hits(docs.select("doc_id", "text")).filter(F.size("entity_hits") > 0)
+             .select("doc_id", F.xxhash64("text").alias("tag"), F.explode(F.flatten(F.transform(_split_hits(), lambda x: x.parts)))
+                     .alias("part"))
+             .select("doc_id", "tag", "part.kind", "part.value").filter("kind <> 'person' OR value NOT LIKE '_.'"))
     found = materialise(found, "found")
     retried = resolve_collisions(found, key).filter("attempt > 0")
     name = F.concat_ws("\n", "kind", "value")
@@ -199,19 +263,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     def attempt_of(x: Column) -> Column:
         return F.coalesce(F.element_at("attempts", F.concat_ws("\n", x.kind, x.value)), F.lit(0))
 
-    # One array after the other, so that each value is computed once per hit.
+    def replaced(x: Column) -> Column:
+        # One array after the other, so that each value is computed once per part.
+        parts = F.transform(x.parts, lambda p: p.withField("attempt", attempt_of(p)))
+        parts = F.transform(parts, lambda p: p.withField("digest", _digest(key, p.kind, p.value, p.attempt)))
+        parts = F.transform(parts, lambda p: surrogate(p.entity, p.kind, p.digest, p.attempt))
+        name = F.zip_with(F.split(x.entity, NAME_PART, -1), parts, lambda gap, part: F.concat(gap, F.coalesce(part, F.lit(""))))
+        return F.concat(x.lead, F.when(x.is_name, F.array_join(name, "")).otherwise(F.element_at(parts, 1)))
+
     text = F.col("text")
-    hits = F.transform("entity_hits", lambda x: F.struct(x.alias("hit"), kind_of(x).alias("kind"), _entity(x).alias("entity")))
-    hits = F.transform(hits, lambda x: F.struct(x.hit.alias("hit"), x.kind.alias("kind"), x.entity.alias("entity"),
-                                                normalised(x.entity, x.kind).alias("value")))
-    hits = F.transform(hits, lambda x: x.withField("attempt", attempt_of(x)))
-    hits = F.transform(hits, lambda x: x.withField("digest", _digest(key, x.kind, x.value, x.attempt)))
-    hits = F.transform(hits, lambda x: F.concat(F.regexp_extract(x.hit, LEAD, 0),
-                                                surrogate(x.entity, x.kind, x.digest, x.attempt)))
     new = F.when(F.size("entity_hits") > 0, F.array_join(
-        F.zip_with(F.split(text, ANY, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit("")))), ""))
+        F.zip_with(F.split(text, F.col("entity_pattern"), -1), F.transform(_split_hits(), replaced),
+                   lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit("")))), ""))
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_tag"))
-    return (docs.withColumn("entity_hits", _hits(text)).join(attempts, same, "left")
+    return (_with_hits(docs).join(attempts, same, "left")
             .select(*(F.coalesce(new, text).alias("text") if c == "text" else F.col(c) for c in docs.columns),
                     F.size("entity_hits").alias("n_entities")))
 

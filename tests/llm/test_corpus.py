@@ -221,6 +221,22 @@ def test_whole_names_are_replaced(spark):
         assert r.text.startswith("Then " + names[r.doc_id].split()[0]) and r.text.endswith("'s friend left. The end")
 
 
+def test_mentions_of_a_person_agree(spark):
+    # Made-up people.
+    rows = [(1, "Mr John Smith left. John Smith came back. Mr Smith slept. J. Smith woke, John's dog too. Smithson didn't."),
+            (2, "Mrs Anna Smith-Jones met Dr Anna Jones. Mr Paul Smith did not."), (3, "John Smith is not addressed here.")]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    given, family = found[1].text.split()[1:3]
+    family = family.rstrip(".")
+    expected = rows[0][1].replace("J. Smith", given[0] + ". Smith").replace("John", given).replace("Smith ", family + " ")
+    assert found[1].text == expected.replace("Smith.", family + ".").replace(f"Mr {given} Smith", f"Mr {given} {family}")
+    assert given != "John" and family != "Smith" and found[1].n_entities == 5
+    _, anna, double, _, _, same, jones, *_ = found[2].text.split()
+    assert anna == same and double == f"{family}-{jones.rstrip('.')}" and found[2].text.split()[9] == family
+    assert found[3].text == rows[2][1] and found[3].n_entities == 0
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join([*rng.choice(WORDS, 40), *(["gr1mbo", "zot" + WORDS[i % 15]] if i % 4 == 0 else [])])) for i in range(400)]
