@@ -31,8 +31,14 @@ class PieceTransducer:
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         model = SentencePieceProcessor(model_file=model_file)
+        stored = ModelProto.FromString(model.serialized_model_proto())
+        rules = stored.normalizer_spec
+        if (rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
+                or not rules.escape_whitespaces or stored.trainer_spec.treat_whitespace_as_suffix):
+            raise ValueError("the model's normaliser does more than mark spaces")
         self.names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         plain = [i for i in range(len(self.names))
                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]

@@ -125,6 +125,16 @@ def test_pieces_equal_the_model_and_decode():
         assert own.decode(own.encode(text)) == text
 
 
+def test_models_that_change_texts_are_refused(tmp_path):
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = ModelProto.FromString(file.read())
+    model.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "other.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="normaliser"):
+        pieces.PieceTransducer(str(tmp_path / "other.model"))
+
+
 def test_prefix_hashes():
     a, b = (fingerprints.PrefixHashes(x) for x in ("xx the same words 😀 then", "the same words 😀 other"))
     assert a.common_extension(3, b, 0) == len("the same words 😀 ")
