@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,55 +19,43 @@ SEQUENCE_TOKENS = 2048
 WINDOW_SEQUENCES = 64
 END_ID = 1
 BLOCKS = 1024
-CACHED_SEGMENTS = 400_000
 
 
-class SegmentEncoder:
-    """Byte-level BPE of whole texts from remembered segments.
+#: How byte-level vocabularies cut a text before merging: contractions, words, numbers, signs and white space.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    A space between two visible characters always begins a new token, so texts
-    are cut there and each distinct segment is encoded once.
-    """
-
-    CUT = re.compile(r"(?<=\S) (?=\S)")
-    RUN = re.compile(r"\s (?:\s|\Z)")
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+def load_encoder(tokenizer_file: str) -> tiktoken.Encoding:
+    """An encoder for a byte-level BPE file of the ``tokenizers`` library, with the same ids.
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.ids) > CACHED_SEGMENTS:
-            self.ids.clear()
-        # A segment is stored under its text after the space; one that begins a text, behind "\0 ".
-        cut = [self.CUT.split(x) if self.RUN.search(x) else x.split(" ") for x in texts]
-        for parts in cut:
-            parts[0] = "\0 " + parts[0]
-        new = list({part for parts in cut for part in parts}.difference(self.ids))
-        plain = [x[2:] if x.startswith("\0 ") else " " + x for x in new]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.ids[part] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, parts)) for parts in cut]
+    The file writes bytes as letters: printable ones as themselves, the others as the
+    characters from 256 on. Its merges are in order of their ids, so ids serve as ranks.
+    Special tokens in a text get their own ids.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        stored = json.load(file)
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {chr(byte): byte for byte in shown}
+    letters |= {chr(256 + i): byte for i, byte in enumerate(sorted(set(range(256)) - set(shown)))}
+    return tiktoken.Encoding(
+        os.path.basename(tokenizer_file), pat_str=WORD_PATTERN,
+        mergeable_ranks={bytes(map(letters.__getitem__, token)): i for token, i in stored["model"]["vocab"].items()
+                         if all(x in letters for x in token)},
+        special_tokens={token["content"]: token["id"] for token in stored["added_tokens"]})
 
 
-_ENCODERS: dict[str, SegmentEncoder] = {}
+_ENCODERS: dict[str, tiktoken.Encoding] = {}
 
 
 def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id``, ``source``, ``ids`` (two-byte ids where they fit) and ``n``; an end id closes every text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.setdefault(tokenizer_file, None) or SegmentEncoder(tokenizer_file)
+        encoder = _ENCODERS.get(tokenizer_file) or load_encoder(tokenizer_file)
         _ENCODERS[tokenizer_file] = encoder
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            found = [np.frombuffer(x + end, "<u4") for x in
-                     encoder.encode([x or "" for x in batch.column("text").to_pylist()])]
-            packed = [b"\2" + x.astype("<u2").tobytes() if x.max() < 1 << 16 else b"\4" + x.tobytes() for x in found]
+            found = [np.append(encoder.encode_to_numpy(x.as_py() or "", allowed_special="all"), np.uint32(end_id))
+                     for x in batch.column("text")]
+            packed = [b"\2" + x.astype("<u2").tobytes() if x.max() < 1 << 16 else b"\4" + x.astype("<u4").tobytes() for x in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"), pa.array(packed, pa.binary()),
                  pa.array([len(x) for x in found], pa.int64())], ["doc_id", "source", "ids", "n"])

@@ -104,16 +104,25 @@ def test_packing_places_every_token_once(docs):
     for window in range(total // 256):
         own = sum(r.length for r in rows if r.source == "s1" and r.sequence_id // 4 == window)
         assert abs(own - share * 256) <= 2
+    joined: dict = {}
+    for r in sorted((r for r in rows if r.doc_id != 3), key=lambda r: r.start):
+        joined[r.doc_id] = joined.get(r.doc_id, b"") + r.ids
+    encoder = packing.load_encoder(file)
+    for i, text in enumerate(made_up_texts()):
+        if i != 3:
+            assert np.frombuffer(joined[i], "<u4").tolist() == encoder.encode_ordinary(text or "") + [packing.END_ID]
 
 
-def test_segments_encode_like_whole_texts():
+def test_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    whole = Tokenizer.from_file(file)
-    whole.encode_special_tokens = True
-    for text in ["", " ", "  ", "a  b", "a   b ", "\n\n b", "a \n b", "a \nb", "a\x1c b", "it's <|endoftext|>", "日本 語\t "]:
-        ids = np.frombuffer(packing.SegmentEncoder(file).encode([text])[0], "<u4").tolist()
-        assert ids == whole.encode(text, add_special_tokens=False).ids
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = [text or "" for text in made_up_texts()]
+    texts += ["a  b\n\n c\t d ", " ", "it's 12,5 \u00e9t\u00e9\u3000x \U0001f600", "one<|endoftext|> two", "ab" * 5000, "\0\x7f\xad",
+              "a  b", "a   b ", "\n\n b", "a \n b", "a \nb", "a\x1c b", "\u65e5\u672c \u8a9e\t "]
+    encoder = packing.load_encoder(path)
+    found = [encoder.encode_to_numpy(text, allowed_special="all").tolist() for text in texts]
+    assert found == [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
 
 
 def test_pieces_equal_the_model_and_decode():
