@@ -86,13 +86,13 @@ NAMES = {
 
 _NAME = (f"(?:{'|'.join(pattern for _, pattern in NAMES.values())})(?![^ ])"
          f"(?: (?:international|unported|generic|universal))?(?: public)?(?: {LICENCE})?")
-_NAMED = f"((?>{_NAME}(?:(?: and| or)+(?: the)? {_NAME})*))"
+_NAMED = f"((?>{_NAME}(?:(?: and| or){{1,2}}(?: the)? {_NAME})*+))"
 #: Up to forty words that neither deny nor doubt what follows.
 _SUBJECT = r"(?:(?!(?:not|never|no|nor|if|unless|whether|was|were) )[^ ]+ ){0,40}?"
 #: A sentence that puts something under the licences in its group. What follows may not go on about the licence itself.
 NOTICE = (f"^(?:declared licence |{_SUBJECT}(?:(?:licen[sc]ed|released|distributed|published|available|provided|offered|"
           "shared|covered|governed|bound|subject|redistribute|modify|use)(?: it| them)? (?:under|by|to) )"
-          "(?:either |both |one of |any of |of |the |a |an |this |terms |and |conditions )*)" + _NAMED +
+          "(?:either |both |one of |any of |of |the |a |an |this |terms |and |conditions ){0,20})" + _NAMED +
           "(?! (?:style|like|is|are|was|were|can|could|must|should|would|has|have|does|do|allows?|requires?|permits?|will) )")
 #: The title of a licence text: its name alone or with a date.
 TITLE = (f"^(?=.*licen[sc]e)(?:the )?{_NAMED}(?= mit$| isc$| copyright "
@@ -119,7 +119,8 @@ HINT = (r"(?i)licen[sc]e|permi[st]|gpl|public domain|creative commons|\bcc[ -]?(
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of a text's licence sentences, in order. Other sentences are left out."""
-    text_lower = F.lower(text)
+    # A line that begins with a capital letter and puts something "under" terms is a sentence of its own.
+    text_lower = F.lower(F.regexp_replace(text, r"\n(?=\p{Lu}[^\n]{0,80}? under )", "\n\n"))
     for pattern, plain in (
             # A declared licence ends with its line.
             (r"(?m)(?:spdx-license-identifier|^[^\p{L}0-9\n]*licen[sc]e):[ \t]*([^\n]*)", "\n\ndeclared licence $1\n\n"),
@@ -139,8 +140,15 @@ def sentence_ids(text: Column) -> Column:
 
 
 def _rule(sentences: tuple[str, ...], without: tuple[str, ...]) -> str:
-    other = f"(?!(?:{'|'.join(without)}) )" if without else ""
-    return " " + f" (?:{other}[^ ]+ )*".join(sentences) + f" {other}"
+    """A pattern for ``sentences`` in order, each the next of its kind, with none of ``without`` between or after them."""
+    def other(*names: str) -> str:
+        return f"(?!(?:{'|'.join(names)}) )" if names else ""
+
+    found = " " + sentences[0]
+    for sentence in sentences[1:]:
+        # Possessive, as the matcher would call itself for each sentence passed over.
+        found += f" (?:{other(*without, sentence)}[^ ]+ )*+{sentence}"
+    return f"{found} {other(*without)}"
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

@@ -13,24 +13,26 @@ from meterpulse.llm.common import materialise, prepare, read_corpus
 #: Forms of address; those of a profession may follow another one and don't tell the gender.
 ADDRESS = {"man": "Mr|Mister|Sir|Herrn?|Monsieur|г-н|господин", "woman": "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|г-жа|госпожа",
            "person": "Dr|Doctor|Prof|Professor|д-р|проф"}
-TITLES = {who: rf"(?:{forms})\.?[\s\u00A0](?:(?:{ADDRESS['person']})\.?[\s\u00A0])*" for who, forms in ADDRESS.items()}
+# Repeated groups are possessive ("*+", "++") or bounded: Java's matcher calls itself for each round of others,
+# so a long text would overflow its stack.
+TITLES = {who: rf"(?:{forms})\.?[\s\u00A0](?:(?:{ADDRESS['person']})\.?[\s\u00A0])*+" for who, forms in ADDRESS.items()}
 #: Capitalised words that end a name rather than belong to it.
 NO_NAME = (f"(?!(?:{'|'.join(ADDRESS.values())}|The|An?|And|But|Or|He|She|It|They|We|You|His|Her|This|That|In|On|At|Is|Was|Has"
            r"|Der|Die|Das|Und|Er|Sie|Le|Les|Et|Il|Elle|Он|Она|И|В)(?![\p{L}\p{M}'’-]))")
 #: One word of a name, such as O'Brien, without a possessive ending.
-WORD = NO_NAME + r"\p{Lu}(?:(?!['’]s(?!\p{L}))(?:['’]|-(?=\p{Ll}))?[\p{L}\p{M}])+"
+WORD = NO_NAME + r"\p{Lu}(?:(?!['’]s(?!\p{L}))(?:['’]|-(?=\p{Ll}))?[\p{L}\p{M}])++"
 INITIAL = r"\p{Lu}\."
-PARTICLES = r"(?:(?:van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|bin|ibn|al|el|y)[ \u00A0])*"
+PARTICLES = r"(?:(?:van|von|vom|zu|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|bin|ibn|al|el|y)[ \u00A0])*+"
 NAME_PART = f"{WORD}|{INITIAL}"
-_PART = rf"{PARTICLES}(?:{INITIAL}[ \u00A0]?)*{WORD}(?:-{WORD})*"
-NAME = rf"{_PART}(?:[ \u00A0]{_PART})*"
+_PART = rf"{PARTICLES}(?:{INITIAL}[ \u00A0]?)*+{WORD}(?:-{WORD})*+"
+NAME = rf"{_PART}(?:[ \u00A0]{_PART})*+"
 SECRET = r"AKIA[A-Z0-9]{16}|(?=[A-Fa-f]*[0-9])[A-Fa-f0-9]{32,64}"
 ASSIGNED = r"(?i:passw(?:or)?d=)"
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 #: What each kind of entity looks like on its own, as Java patterns, in the order of trial.
 KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}",
     "password": ASSIGNED + r"[^\s\"']+",
     "secret": r"(?<![A-Za-z0-9])(?:" + SECRET + r")(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
@@ -167,9 +169,9 @@ def _with_hits(docs: DataFrame) -> DataFrame:
     names = F.array_distinct(F.flatten(F.transform(_all(text, titled), words)))
     docs = docs.withColumn("entity_names", F.when(addressed, names).otherwise(none.cast("array<struct<word:string,kind:string>>")))
     known = F.concat(F.lit("(?:"), F.array_join(F.array_distinct("entity_names.word"), "|"), F.lit(r")(?![\p{L}\p{M}])"))
-    initials = F.lit(rf"(?:{INITIAL}[ \u00A0]?)*")
+    initials = F.lit(rf"(?:{INITIAL}[ \u00A0]?)*+")
     mention = F.concat(F.lit(rf"|(?<![\p{{L}}\p{{M}}])"), initials, known, F.lit(rf"(?:(?:-|[ \u00A0]{PARTICLES})"), initials, known,
-                       F.lit(")*"))
+                       F.lit(")*+"))
     docs = docs.withColumn("entity_pattern", F.when(F.size("entity_names") > 0, F.concat(F.lit(ANY), mention)).otherwise(ANY))
     hint = text.rlike("[0-9@=]") | (F.size("entity_names") > 0)
     return docs.withColumn("entity_hits", F.when(hint, F.regexp_extract_all(text, F.col("entity_pattern"), F.lit(0)))
@@ -241,13 +243,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Null texts stay null with 0 entities, texts without entities stay as they are,
     and repeated rows get equal results. Columns named
-    ``n_entities``, ``entity_hits``, ``entity_names`` or ``entity_pattern`` are replaced.
+    ``n_entities``, ``entity_hits``, ``entity_names``, ``entity_pattern``, ``entity_doc``, ``entity_tag`` or
+    ``entity_attempts`` are replaced. Host names have 127 parts at most, as the domain name system allows.
 
     Surrogates are keyed hashes, computed where the text is. Only the few entities whose
     first surrogate collides are looked up, through their documents.
     """
     prepare(docs.sparkSession)
-    docs = docs.drop("n_entities", "entity_hits", "entity_names", "entity_pattern")
+    docs = docs.drop("n_entities", "entity_hits", "entity_names", "entity_pattern", "entity_doc", "entity_tag", "entity_attempts")
     found = (_with_hits(docs.select("doc_id", "text")).filter(F.size("entity_hits") > 0)
              .select("doc_id", F.xxhash64("text").alias("tag"), F.explode(F.flatten(F.transform(_split_hits(), lambda x: x.parts)))
                      .alias("part"))
@@ -256,12 +259,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     retried = resolve_collisions(found, key).filter("attempt > 0")
     name = F.concat_ws("\n", "kind", "value")
     attempts = (found.distinct().join(retried, ["kind", "value"]).groupBy("doc_id", "tag")
-                .agg(F.map_from_entries(F.collect_list(F.struct(name, "attempt"))).alias("attempts")))
-    attempts = materialise(attempts.select(F.col("doc_id").alias("of_id"), F.col("tag").alias("of_tag"), "attempts"),
-                           "attempts")
+                .agg(F.map_from_entries(F.collect_list(F.struct(name, "attempt"))).alias("entity_attempts")))
+    attempts = materialise(attempts.select(F.col("doc_id").alias("entity_doc"), F.col("tag").alias("entity_tag"),
+                                           "entity_attempts"), "attempts")
 
     def attempt_of(x: Column) -> Column:
-        return F.coalesce(F.element_at("attempts", F.concat_ws("\n", x.kind, x.value)), F.lit(0))
+        return F.coalesce(F.element_at("entity_attempts", F.concat_ws("\n", x.kind, x.value)), F.lit(0))
 
     def replaced(x: Column) -> Column:
         # One array after the other, so that each value is computed once per part.
@@ -275,7 +278,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     new = F.when(F.size("entity_hits") > 0, F.array_join(
         F.zip_with(F.split(text, F.col("entity_pattern"), -1), F.transform(_split_hits(), replaced),
                    lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit("")))), ""))
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_tag"))
+    same = F.col("doc_id").eqNullSafe(F.col("entity_doc")) & (F.xxhash64("text") == F.col("entity_tag"))
     return (_with_hits(docs).join(attempts, same, "left")
             .select(*(F.coalesce(new, text).alias("text") if c == "text" else F.col(c) for c in docs.columns),
                     F.size("entity_hits").alias("n_entities")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -67,8 +69,14 @@ def features(folded: str, matcher: ahocorasick.Automaton) -> tuple[float, float]
     hits, harmless = [], []
     for end, (length, weight) in matcher.iter(folded):
         (harmless if weight is None else hits).append((end - length + 1, end, weight))
-    total = sum(weight for start, end, weight in hits
-                if not any(a <= start and end <= b for a, b, _ in harmless))
+    # An exception that begins by a term's start and ends after it covers the term.
+    harmless.sort(key=lambda x: x[0])
+    reach = list(accumulate((end for _, end, _ in harmless), max))
+    total = 0.0
+    for start, end, weight in hits:
+        before = bisect_right(harmless, start, key=lambda x: x[0])
+        if not before or reach[before - 1] < end:
+            total += weight
     return float(np.log1p(total)), float(np.log1p(100 * total / max(100, folded.count(" ") - 1)))
 
 
@@ -124,9 +132,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     for row in best:
         if not any(row.term.startswith(term.rstrip()) or term.startswith(row.term) for term in weights):
             weights[row.term] = row.weight
-    lexicon = Lexicon(weights or Lexicon().weights)
-    known = np.array([(r.weight, r.density, r.toxic > 0) for r in _with_features(sample, lexicon)
-                      .select("weight", "density", "toxic").collect()], float)
+    # General terms that no learnt one begins still count, so insults that are rare in the sample do too.
+    general = {term: weight for term, weight in Lexicon().weights.items()
+               if not any(term.startswith(known.rstrip()) for known in weights)}
+    lexicon = Lexicon(general | weights)
+    known = np.array([(r.lexicon_weight, r.lexicon_density, r.toxic > 0) for r in _with_features(sample, lexicon)
+                      .select("lexicon_weight", "lexicon_density", "toxic").collect()], float)
     lexicon.curve = _logistic(known[:, :2], known[:, 2])
     return lexicon
 
@@ -152,8 +163,8 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float,
 
 
 def _with_features(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with ``weight``, ``density`` and ``score`` in place of columns of those names."""
-    added = ("weight", "density", "score")
+    """``docs`` with ``lexicon_weight``, ``lexicon_density`` and ``score`` in place of columns of those names."""
+    added = ("lexicon_weight", "lexicon_density", "score")
     kept = [f for f in docs.schema if f.name not in added]
     schema = T.StructType([*kept, *(T.StructField(name, T.DoubleType()) for name in added)])
 
@@ -172,10 +183,11 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` with ``score``: how likely the text is toxic, from 0 to 1.
 
     Only the text is looked at. Null and empty texts have no term and get the lowest
-    score; every row is kept; a column named ``score`` is replaced.
+    score; every row is kept. A column named ``score`` is replaced, and ``lexicon_weight`` and
+    ``lexicon_density`` are dropped.
     """
     prepare(docs.sparkSession)
-    return _with_features(docs.drop("weight", "density"), lexicon).drop("weight", "density")
+    return _with_features(docs, lexicon).drop("lexicon_weight", "lexicon_density")
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

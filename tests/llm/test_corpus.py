@@ -290,3 +290,28 @@ def test_empty_tables(docs):
     for result in (simhash.drop_near_copies(none), substrings.drop_repeated_passages(none), licences.scan_licences(none),
                    surrogates.replace_personal_data(none, "k"), packing.pack_sequences(none, file)):
         assert result.count() == 0
+
+
+def test_long_runs_of_one_thing(spark):
+    # Made-up texts, each one long repetition.
+    texts = ["x@" + "a." * 20_000 + "com", "Mr" + " Smith" * 20_000, "Mr A" + "a" * 40_000, "Mr " + "Dr " * 9_000 + "Berg",
+             "Mr " + "J. " * 9_000 + "Berg", "Mr Berg" + "-Berg" * 9_000]
+    docs = spark.createDataFrame([(i, text, {"a": 1}) for i, text in enumerate(texts)],
+                                 "doc_id long, text string, attempts map<string,int>")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert found[0].text == texts[0]
+    assert all("Smith" not in found[i].text and "Berg" not in found[i].text and found[i].n_entities for i in range(1, 6))
+    grant = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that " \
+            "the following conditions are met: "
+    docs = spark.createDataFrame([(1, grant + "Licensed under the MIT License. " * 20_000),
+                                  (2, "Licensed under the MIT License" + " and the MIT License" * 20_000),
+                                  (3, "A long line that ends without a stop\nReleased under the MIT License.\nMore")],
+                                 "doc_id long, text string")
+    assert all("MIT" in r.licences for r in licences.scan_licences(docs).collect())
+
+
+def test_exceptions_cover_terms():
+    matcher = toxicity.Lexicon().matcher()
+    assert toxicity.features(toxicity.fold("What a sore loser, idiot proof."), matcher)[0] == 0
+    assert toxicity.features(toxicity.fold("A sore loser and a loser."), matcher)[0] == pytest.approx(np.log1p(4))
+    assert toxicity.features(toxicity.fold("loser sore loser " * 50_000), matcher)[0] == pytest.approx(np.log1p(200_000))
