@@ -52,6 +52,10 @@ IQR_FACTOR = 3.0
 HORIZON_HOURS = 72
 RUN_EVERY_HOURS = 6
 
+# Hours between training runs, and the largest lag of any candidate order.
+TRAIN_EVERY_HOURS = 168
+LONGEST_LAG = 75
+
 # Significance level of the drift test, and the label of its reference window.
 DRIFT_ALPHA = 0.05
 DRIFT_REFERENCE_PERIOD = "21d-glissement"

@@ -215,8 +215,8 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
     """``steps``-hour forecast with an 80% interval per series, from its last hour.
 
     The point forecast and the lower bound are floored at 0; the upper bound
-    is not, so it may lie below the prediction. A series that is too short for its
-    model, or whose model can't be applied, has no rows.
+    is not, so it may lie below the prediction. A series no longer than its model's largest
+    lag, or whose model can't be applied, has no rows.
     """
     keys = list(keys)
     schema = T.StructType([series.schema[k] for k in keys] + [
@@ -230,7 +230,7 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
             out = {f.name: [] for f in schema.fields}
             for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
-                if len(y) < len(_lag_coefs(row)):
+                if len(y) <= len(_lag_coefs(row)):
                     continue
                 try:
                     columns = _forecast_columns(row, y, steps)

@@ -79,6 +79,21 @@ def replicate_for_runs(hourly: DataFrame, first_run: datetime, last_run: datetim
             .drop("_k"))
 
 
+def latest_before(rows: DataFrame, versions: DataFrame, keys, at: Column, since: Column,
+                  strict: bool = True) -> DataFrame:
+    """``rows`` with ``latest``: the newest of ``versions`` from before ``at``, as a struct, or NULL.
+
+    Both sides are shuffled once on ``keys`` and read in order of time, so no pairs are made.
+    Unless ``strict``, a version from exactly ``at`` counts too.
+    """
+    side = rows.select(*keys, at.alias("_at"), F.lit(not strict).alias("_after"), F.struct("*").alias("_row"))
+    known = versions.select(*keys, since.alias("_at"), F.lit(strict).alias("_after"), F.struct("*").alias("latest"))
+    past = _w(keys).orderBy("_at", "_after").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (side.unionByName(known, allowMissingColumns=True)
+            .withColumn("latest", F.last("latest", ignorenulls=True).over(past))
+            .where(F.col("_row").isNotNull()).select("_row.*", "latest"))
+
+
 # -- grid and gap filling ------------------------------------------------------
 
 def _segments(rows: DataFrame, keys) -> DataFrame:
@@ -175,7 +190,7 @@ def drift_samples(hourly: DataFrame, keys=KEY, days: int = C.HISTORY_DAYS) -> Da
     window ``[as_of - days, as_of]``; the previous one the raw, non-NULL
     values of ``[as_of - 2·days, as_of - days)``. Rows are tagged by window
     and cleaned per (series, window), so one scan feeds both samples.
-    Output: ``keys``, ``kwh`` and ``current`` (boolean).
+    Output: ``keys``, ``hour``, ``kwh`` and ``current`` (boolean).
     """
     a, h = F.col("as_of"), F.col("hour")
     cur = (h >= a - _days(days)) & (h <= a)
@@ -185,7 +200,7 @@ def drift_samples(hourly: DataFrame, keys=KEY, days: int = C.HISTORY_DAYS) -> Da
     skeys = tuple(keys) + ("current",)
     cleaned = clean(tagged.select(*skeys, "hour", "kwh"), skeys, keep_raw=True)
     return (cleaned.where(F.col("current") | ~F.col("filled"))
-            .select(*keys, F.when(F.col("current"), F.col("kwh")).otherwise(F.col("raw"))
+            .select(*keys, "hour", F.when(F.col("current"), F.col("kwh")).otherwise(F.col("raw"))
                     .alias("kwh"), "current"))
 
 

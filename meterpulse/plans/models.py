@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterpulse.functions import constants as C
 from meterpulse.operators import drift as D
 from meterpulse.operators import evaluation as E
+from meterpulse.operators import likelihood
 from meterpulse.operators import models as MD
 from meterpulse.operators import series as S
 from meterpulse.plans import forecasts as FP
@@ -121,6 +122,11 @@ def sarima_fit(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
     return MD.fit_models(inputs, ["meter_id"]).drop("test_forecast", "candidate_idx")
 
 
+def moving_average_fit(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
+    """The candidate with a moving-average term, fitted to every meter by maximum likelihood."""
+    return likelihood.moving_average_fit(prepared(spark, data_dir, as_of))
+
+
 def _split(spark, data_dir, as_of):
     return S.chronological_split(prepared(spark, data_dir, as_of))
 
@@ -142,19 +148,23 @@ def refit_best(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) ->
     return MD.refit_best(series, cands, MD.select_best_model(cands))
 
 
-def train(series: DataFrame, registry: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def train(series: DataFrame, registry: DataFrame | None, as_of: datetime | None) -> dict[str, DataFrame]:
     """The weekly training job on prepared series: search, select, refit and version.
 
+    Without ``as_of``, ``series`` holds several trainings with each one's time as ``as_of``, and a
+    meter's versions count from 1.
+
     Returns the candidate rows, the selection with a status per meter, the fitted
     winners (these three cached) and the new model rows with their next registry version.
     """
-    cands = MD.candidate_search(S.chronological_split(series)).persist()
-    best = MD.select_best_model(cands).persist()
-    refit = MD.refit_best(series, cands, best).where(F.col("status") == "ok").persist()
-    n = series.groupBy("meter_id").agg(F.count(F.lit(1)).cast("int").alias("n_periods"))
-    train_date = F.lit(as_of)
+    keys = ["meter_id"] if as_of else ["meter_id", "as_of"]
+    cands = MD.candidate_search(S.chronological_split(series, keys), keys).persist()
+    best = MD.select_best_model(cands, keys).persist()
+    refit = MD.refit_best(series, cands, best, keys).where(F.col("status") == "ok").persist()
+    n = series.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n_periods"))
+    train_date = F.lit(as_of) if as_of else F.col("as_of")
     version = F.date_format(train_date, "yyyyMMddHH")
-    models = (refit.join(n, "meter_id")
+    models = (refit.join(n, keys)
               .withColumn("train_date", train_date).withColumn("version_id", version)
               .withColumn("run_id", F.md5(F.concat_ws("/", F.col("meter_id").cast("string"),
                                                       version)))
@@ -162,25 +172,30 @@ def train(series: DataFrame, registry: DataFrame, as_of: datetime) -> dict[str,
               .withColumn("diff", F.col("d")).withColumn("seasonal_diff", F.col("sd"))
               .withColumn("season", F.col("s"))
               .withColumn("history_days", F.lit(C.HISTORY_DAYS)))
-    models = MD.register_versions(models, registry)
+    if registry is None:
+        models = models.withColumn("registry_version", F.row_number().over(
+            Window.partitionBy("meter_id").orderBy("train_date")))
+    else:
+        models = MD.register_versions(models, registry)
     meta = F.to_json(F.struct(
         "model_order", F.date_format("train_date", "yyyy-MM-dd'T'HH:mm:ss").alias("train_date"),
         "history_days", "n_periods"))
     return {"candidates": cands, "best": best, "refit": refit, "models": models.withColumn("metadata", meta)}
 
 
-def train_records(series: DataFrame, out: dict[str, DataFrame], as_of: datetime) -> DataFrame:
-    """Run records of a training run: the choice, every candidate's outcome, and the refit."""
-    best = out["best"].select("meter_id", F.col("model_order").alias("best_model_name"), "status",
+def train_records(series: DataFrame, out: dict[str, DataFrame], as_of: datetime | None) -> DataFrame:
+    """Run records of training: the choice, every candidate's outcome, and the refit."""
+    keys = ["meter_id"] if as_of else ["meter_id", "as_of"]
+    best = out["best"].select(*keys, F.col("model_order").alias("best_model_name"), "status",
                               F.lit(len(C.CANDIDATE_ORDERS)).alias("sarima_candidates_count"),
                               F.lit(C.HISTORY_DAYS).alias("history_days"))
-    refit = out["refit"].select("meter_id", "sigma2", "aic", "bic", "test_mae", "test_rmse", "test_mape")
-    return run_records("train", as_of, best, [refit, _series_metrics(series)], out["candidates"])
+    refit = out["refit"].select(*keys, "sigma2", "aic", "bic", "test_mae", "test_rmse", "test_mape")
+    return run_records("train", as_of, best, [refit, _series_metrics(series, keys)], out["candidates"])
 
 
-def _series_metrics(series: DataFrame) -> DataFrame:
-    return S.series_summary(series).select(
-        "meter_id", "n_points", F.col("mean_kwh").alias("mean_consumption"),
+def _series_metrics(series: DataFrame, keys: list[str]) -> DataFrame:
+    return S.series_summary(series, keys).select(
+        *keys, "n_points", F.col("mean_kwh").alias("mean_consumption"),
         F.col("std_pop").alias("std_consumption"))
 
 
@@ -219,22 +234,26 @@ def forecast_run(series: DataFrame, models: DataFrame, as_of: datetime) -> DataF
 
 
 def forecast_records(series: DataFrame, models: DataFrame, vintage: DataFrame, evaluated: DataFrame,
-                     tested: DataFrame, as_of: datetime) -> DataFrame:
-    """Run records of an inference run, with a status for every meter that has a series."""
-    forecast = vintage.groupBy("meter_id").agg(F.avg("predicted").alias("mean_forecast")).persist()
-    status = (series.select("meter_id").distinct()
-              .join(models.select("meter_id", "model_order", "version_id", "source"), "meter_id", "left")
-              .join(forecast, "meter_id", "left")
-              .select("meter_id", "model_order", "version_id", "source",
+                     tested: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Run records of inference, with a status for every meter that has a series.
+
+    Without ``as_of``, the frames hold several runs with each one's time as ``as_of``.
+    """
+    keys = ["meter_id"] if as_of else ["meter_id", "as_of"]
+    forecast = vintage.groupBy(*keys).agg(F.avg("predicted").alias("mean_forecast")).persist()
+    status = (series.select(*keys).distinct()
+              .join(models.select(*keys, "model_order", "version_id", "source"), keys, "left")
+              .join(forecast, keys, "left")
+              .select(*keys, "model_order", "version_id", "source",
                       F.when(F.col("model_order").isNull(), "no_model")
                       .when(F.col("mean_forecast").isNull(), "no_forecast").otherwise("ok").alias("status")))
     units = {"mae": "mae_kwh", "mse": "mse_kwh2", "rmse": "rmse_kwh", "mape": "mape_pct",
              "coverage_80": "coverage_interval80_pct", "n_points": "n_points"}
-    scores = evaluated.select("meter_id", *(F.col(c).alias(f"performance_last{C.HORIZON_HOURS}h_{name}")
+    scores = evaluated.select(*keys, *(F.col(c).alias(f"performance_last{C.HORIZON_HOURS}h_{name}")
                                             for c, name in units.items()))
-    drift = tested.select("meter_id", "ks_statistic", "ks_pvalue",
+    drift = tested.select(*keys, "ks_statistic", "ks_pvalue",
                           F.col("drift_detected").cast("int").alias("drift_detected"))
-    return run_records("forecast", as_of, status, [scores, drift, forecast, _series_metrics(series)])
+    return run_records("forecast", as_of, status, [scores, drift, forecast, _series_metrics(series, keys)])
 
 
 def forecast_job(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,

@@ -17,4 +17,7 @@ FIRST_REFRESH = datetime(2024, 11, 4, 1, 5, tzinfo=UTC)
 LAST_REFRESH = datetime(2025, 1, 6, 0, 5, tzinfo=UTC)
 REPLAY_FIRST_RUN = datetime(2024, 12, 30, 0, 0, tzinfo=UTC)
 REPLAY_LAST_RUN = datetime(2025, 1, 5, 18, 0, tzinfo=UTC)
+FIRST_TRAINING = datetime(2024, 12, 22, 0, 0, tzinfo=UTC)
+LAST_TRAINING = datetime(2025, 1, 5, 0, 0, tzinfo=UTC)
+FIRST_INFERENCE = datetime(2024, 12, 22, 6, 0, tzinfo=UTC)
 FORECAST_DAY = date(2025, 1, 6)

@@ -52,11 +52,11 @@ class ParquetTable:
     as NULL in files written before it existed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str,
                  partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = tuple(partition_by)
         self._recovered = False
 
