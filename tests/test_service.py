@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from meterpulse.operators import reports as RP
-from meterpulse.plans import series
+from meterpulse.plans import series, service
 from tests.helpers import assert_same
 
 STORED = "meter_id long, forecast_date timestamp, hour timestamp, predicted double, " \
@@ -55,3 +55,36 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same(one, seven)
+
+
+def test_weekly_report_within_its_error(spark, small_dir, odd_dir):
+    import tempfile
+    from datetime import timedelta
+
+    import numpy as np
+
+    for data_dir in (small_dir, odd_dir):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        rows = service.request_log_ingest(spark, data_dir).toPandas()
+        rows["path"] = rows["path"].fillna("<none>")
+        rows["day"] = rows["timestamp"].dt.date
+        last = rows["day"].max()
+        service.weekly_service_report(spark, data_dir, root)
+        found = service.weekly_service_report(spark, data_dir, root).toPandas()
+        found["path"] = found["path"].fillna("<none>")
+        expected = {(path, day + timedelta(days=i)) for path, day in zip(rows["path"], rows["day"]) for i in range(7)}
+        assert {(r.path, r.day) for r in found.itertuples()} == {x for x in expected if x[1] <= last}
+        assert not found.duplicated(["path", "day"]).any()
+        for r in found.itertuples():
+            week = rows[(rows["path"] == r.path) & (rows["day"] <= r.day) & (rows["day"] > r.day - timedelta(days=7))]
+            assert (r.requests, r.errors) == (len(week), (week["status_code"] >= 400).sum())
+            clients = week["client_ip"].nunique()
+            assert abs(r.clients - clients) <= 0.05 * clients
+            known = np.sort(week["duration_ms"].dropna().to_numpy())
+            for p, value in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+                if not len(known):
+                    assert np.isnan(value)
+                    continue
+                low, high = np.searchsorted(known, value), np.searchsorted(known, value, "right") - 1
+                rank, slack = p * (len(known) - 1), max(1, 0.01 * len(known))
+                assert known[low] == value and low <= rank + slack and high >= rank - slack
