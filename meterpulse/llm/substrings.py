@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterpulse.llm.common import materialise, prepare, read_corpus, sorted_groups
+from meterpulse.llm.common import materialise, prepare, read_corpus
 
 WINDOW_WORDS = 20
-GRAM_WORDS = 3
-#: Occurrences from which a minimiser's windows are counted one by one with partial sums.
-BUSY = 10_000
+GRAM_WORDS = 6
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -(1 << 63)
 
@@ -112,33 +111,36 @@ def _seeds(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(find, "row_id long, row_tag int, seed long, n long")
 
 
-def _packed_runs(docs: DataFrame, hits: DataFrame, seeds: str, window: int) -> DataFrame:
-    """Runs of windows whose minimiser is in the document's array ``seeds``, as packed strings."""
+def _digest(words: bytes) -> bytes:
+    return blake2b(words, digest_size=16).digest()
+
+
+def _packed_runs(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
+    """Runs of windows whose minimiser is in the document's array ``seeds``, as packed strings with a digest."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {"row_id": [], "row_tag": [], "seed": [], "start": [], "n": [], "words": []}
+            rows: dict[str, list] = {"row_id": [], "row_tag": [], "seed": [], "start": [], "n": [], "digest": [], "words": []}
             for row, tag, text, wanted in zip(*(batch.column(c) for c in ("row_id", "row_tag", "text", "seeds"))):
                 words = Words(text.as_py())
                 found, starts, lengths = words.minimiser_runs(window)
                 here = np.isin(found, wanted.values.to_numpy())
-                spans = zip(found[here].tolist(), starts[here].tolist(), lengths[here].tolist())
-                for seed, start, n in spans:
-                    rows["seed"].append(seed)
-                    rows["start"].append(start)
-                    rows["n"].append(n)
-                    rows["words"].append(words.packed(start, n, window))
-                new = len(rows["seed"]) - len(rows["row_id"])
-                rows["row_id"] += [row.as_py()] * new
-                rows["row_tag"] += [tag.as_py()] * new
+                spans = list(zip(found[here].tolist(), starts[here].tolist(), lengths[here].tolist()))
+                packed = [words.packed(start, n, window) for _, start, n in spans]
+                for name, values in zip(("seed", "start", "n"), zip(*spans)):
+                    rows[name] += values
+                rows["words"] += packed
+                rows["digest"] += map(_digest, packed)
+                rows["row_id"] += [row.as_py()] * len(spans)
+                rows["row_tag"] += [tag.as_py()] * len(spans)
             if rows["seed"]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows["row_id"], pa.int64()), pa.array(rows["row_tag"], pa.int32()),
                      pa.array(rows["seed"], pa.int64()), pa.array(rows["start"], pa.int32()),
-                     pa.array(rows["n"], pa.int32()), pa.array(rows["words"], pa.binary())], list(rows))
+                     pa.array(rows["n"], pa.int32()), pa.array(rows["digest"], pa.binary()),
+                     pa.array(rows["words"], pa.binary())], list(rows))
 
-    wanted = hits.filter(F.size(seeds) > 0).select("row_id", "row_tag", F.col(seeds).alias("seeds"))
-    return (docs.select("row_id", "row_tag", "text").join(wanted, ["row_id", "row_tag"])
-            .mapInArrow(pack, "row_id long, row_tag int, seed long, start int, n int, words binary"))
+    return (docs.select("row_id", "row_tag", "text").join(hits, ["row_id", "row_tag"])
+            .mapInArrow(pack, "row_id long, row_tag int, seed long, start int, n int, digest binary, words binary"))
 
 
 def windows_of(words: bytes, window: int) -> list[bytes]:
@@ -148,74 +150,44 @@ def windows_of(words: bytes, window: int) -> list[bytes]:
     return [words[a:b] for a, b in zip(starts, ends[window - 1:])]
 
 
-def repeats_in_bucket(rows: list[tuple], window: int) -> list[tuple[int, int, int]]:
-    """Later occurrences of windows among packed strings that share their minimisers.
-
-    ``rows`` are ``(row, start, words)`` in corpus order, where ``row`` says which
-    document it is. Returns ``(index, start, windows)``: runs of windows of
-    ``rows[index]`` that occur earlier. Whole strings that repeat are settled at
-    once, the windows of the others are sorted and compared.
-    """
-    first: dict[bytes, int] = {}
-    windows: list[tuple[bytes, int, int]] = []
-    found = []
-    for i, (row, start, words) in enumerate(rows):
-        same = first.setdefault(words, i)
-        if same == i:
-            windows += [(part, i, at) for at, part in enumerate(windows_of(words, window))]
-        elif rows[same][:2] != (row, start):
-            found.append((i, start, words.count(b" ") + 2 - window))
-    windows.sort()
-    for (words, _, _), (later, i, at) in zip(windows, windows[1:]):
-        if words == later:
-            found.append((i, rows[i][1] + at, 1))
-    return found
-
-
-def _bucket_repeats(runs: DataFrame, window: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in sorted_groups(batches, ["seed"]):
-            ids, tags, starts, words = (table.column(c).to_pylist() for c in ("row_id", "row_tag", "start", "words"))
-            found = repeats_in_bucket(list(zip(zip(ids, tags), starts, words)), window)
-            if found:
-                at, first, n = (list(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[i] for i in at], pa.int64()), pa.array([tags[i] for i in at], pa.int32()),
-                     pa.array(first, pa.int32()), pa.array(n, pa.int32())], ["row_id", "row_tag", "start", "n"])
-
-    return (runs.repartition("seed").sortWithinPartitions("seed", "row_id", "row_tag", "start")
-            .mapInArrow(search, "row_id long, row_tag int, start int, n int"))
-
-
-def _later(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first place of every packed string, and the runs that repeat one later."""
-    place: Column = F.struct("row_id", "row_tag", "start")
-    first = runs.groupBy("words", "n").agg(F.min(place).alias("first"))
-    return first, (runs.join(first, ["words", "n"]).filter(place > F.col("first"))
-                   .select("row_id", "row_tag", "start", "n"))
-
-
-def _busy_repeats(runs: DataFrame, window: int) -> DataFrame:
-    """Later occurrences of windows with very frequent minimisers, by partial minima.
-
-    Runs that repeat as a whole are settled first; only the distinct ones are
-    taken apart into windows.
-    """
+def _windows(runs: DataFrame, window: int) -> DataFrame:
+    """Every window of the packed strings, as a run of one."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [windows_of(x.as_py(), window) for x in batch.column("words")]
+            parts = [[_digest(x) for x in windows_of(words.as_py(), window)] for words in batch.column("words")]
             of = pa.array(np.repeat(np.arange(len(parts)), [len(x) for x in parts]))
             at = np.concatenate([np.arange(len(x), dtype=np.int32) for x in parts] or [np.zeros(0, np.int32)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_id").take(of), batch.column("row_tag").take(of),
                  pa.array(batch.column("start").take(of).to_numpy() + at), pa.array(np.ones(len(at), np.int32)),
                  pa.array([x for part in parts for x in part], pa.binary())],
-                ["row_id", "row_tag", "start", "n", "words"])
+                ["row_id", "row_tag", "start", "n", "digest"])
+
+    return (runs.select("row_id", "row_tag", "start", "words")
+            .mapInArrow(split, "row_id long, row_tag int, start int, n int, digest binary"))
+
+
+PLACE = ["row_id", "row_tag", "start"]
 
-    first, repeats = _later(runs)
-    windows = (first.select("first.*", "words")
-               .mapInArrow(split, "row_id long, row_tag int, start int, n int, words binary"))
-    return repeats.union(_later(windows)[1])
+
+def _later(runs: DataFrame, first: DataFrame) -> DataFrame:
+    """The runs that repeat one of an earlier place; ``first`` has the first place of every digest."""
+    return (runs.join(first.filter("times > 1").select("digest", "first"), "digest")
+            .filter(F.struct(*PLACE) > F.col("first")).select(*PLACE, "n"))
+
+
+def _repeats(runs: DataFrame, window: int) -> DataFrame:
+    """Later occurrences of windows among packed strings: ``n`` windows from ``start`` on.
+
+    Whole strings that repeat are settled at once. Only one of each goes on to be taken apart, and
+    its windows are counted. Both steps combine equal strings or windows before they are shuffled, so
+    a passage that very many documents share is never gathered in one task.
+    """
+    runs = materialise(runs, "runs")
+    place, times = F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("times")
+    first = materialise(runs.groupBy("seed", "digest").agg(place, times, F.first("words").alias("words")), "strings")
+    windows = materialise(_windows(first.select("first.*", "words"), window), "windows")
+    return _later(runs, first).union(_later(windows, windows.groupBy("digest").agg(place, times)))
 
 
 def cut_words(text: str, marks: list[tuple[int, int]], window: int) -> tuple[str, int, int]:
@@ -246,27 +218,22 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     Null texts count as empty and stay null; rows without an id come first in the
     order; of rows that share an id but not the text, the order is that of a text
     hash; rows that repeat both are one document and get the same result. Columns
-    named ``n_words``, ``n_removed``, ``row_id`` or ``row_tag`` are replaced.
+    named ``n_words``, ``n_removed``, ``row_id``, ``row_tag`` or ``passage_marks`` are replaced.
 
-    Consecutive windows that share a minimiser travel as one packed string to the
-    minimiser's bucket. Only minimisers that occur twice take part. Those of very
-    frequent passages are not gathered: their windows are counted with partial minima.
+    Consecutive windows that share a minimiser travel as one packed string to the bucket of the
+    minimiser and the string. Only minimisers that occur twice take part.
     """
     prepare(docs.sparkSession)
-    added = {"n_words", "n_removed", "row_id", "row_tag"}
+    added = {"n_words", "n_removed", "row_id", "row_tag", "passage_marks"}
     others = [c for c in docs.columns if c not in added | {"doc_id", "text"}]
     base = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row_id"),
                        F.hash("text").alias("row_tag"), "text", *others)
     seeds = _seeds(base.select("row_id", "row_tag", "text"), window)
-    repeated = (seeds.groupBy("seed").agg(F.sum("n").alias("times")).filter("times > 1")
-                .select("seed", (F.col("times") > BUSY).alias("busy")))
-    hits = materialise(seeds.join(repeated, "seed").groupBy("row_id", "row_tag")
-                       .agg(F.collect_set(F.when(~F.col("busy"), F.col("seed"))).alias("seeds"),
-                            F.collect_set(F.when(F.col("busy"), F.col("seed"))).alias("busy_seeds")),
+    repeated = seeds.groupBy("seed").agg(F.sum("n").alias("times")).filter("times > 1").select("seed")
+    hits = materialise(seeds.join(repeated, "seed").groupBy("row_id", "row_tag").agg(F.collect_set("seed").alias("seeds")),
                        "passages")
-    marks = (_bucket_repeats(_packed_runs(base, hits, "seeds", window), window)
-             .union(_busy_repeats(_packed_runs(base, hits, "busy_seeds", window), window))
-             .groupBy("row_id", "row_tag").agg(F.collect_set(F.struct("start", "n")).alias("marks")))
+    marks = (_repeats(_packed_runs(base, hits, window), window)
+             .groupBy("row_id", "row_tag").agg(F.collect_set(F.struct("start", "n")).alias("passage_marks")))
 
     kept = [f for f in base.schema if f.name not in ("text", "row_tag")]
     schema = T.StructType([*kept, base.schema["text"], T.StructField("n_words", T.LongType()),
@@ -275,7 +242,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, words, removed = [], [], []
-            for text, spans in zip(batch.column("text"), batch.column("marks")):
+            for text, spans in zip(batch.column("text"), batch.column("passage_marks")):
                 spans = [(x["start"], x["n"]) for x in spans.as_py() or []]
                 text, n, gone = cut_words(text.as_py() or "", spans, window) if text.is_valid else (None, 0, 0)
                 texts.append(text)

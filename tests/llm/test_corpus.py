@@ -67,9 +67,7 @@ def test_near_copies_keep_one_document(docs):
     assert not {60, 61, 62, 63, 64} & set(ids)
 
 
-@pytest.mark.parametrize("busy", [10_000, 2])
-def test_repeated_passages_equal_brute_force(docs, monkeypatch, busy):
-    monkeypatch.setattr(substrings, "BUSY", busy)
+def test_repeated_passages_equal_brute_force(docs):
     found = {r.doc_id: (r.n_words, r.n_removed, (r.text or "").split())
              for r in substrings.drop_repeated_passages(docs).collect()}
     first: dict = {}
