@@ -116,17 +116,22 @@ def _digest(words: bytes) -> bytes:
 
 
 def _packed_runs(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
-    """Runs of windows whose minimiser is in the document's array ``seeds``, as packed strings with a digest."""
+    """Runs of windows whose minimiser is in the document's array ``seeds``, as packed strings with a digest.
+
+    ``recurs`` tells minimisers that are in ``recurring``, those that the document has more than once.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[str, list] = {"row_id": [], "row_tag": [], "seed": [], "start": [], "n": [], "digest": [], "words": []}
-            for row, tag, text, wanted in zip(*(batch.column(c) for c in ("row_id", "row_tag", "text", "seeds"))):
+            rows: dict[str, list] = {"row_id": [], "row_tag": [], "seed": [], "start": [], "n": [], "recurs": [],
+                                     "digest": [], "words": []}
+            for row, tag, text, wanted, again in zip(*(batch.column(c) for c in ("row_id", "row_tag", "text", "seeds", "recurring"))):
                 words = Words(text.as_py())
                 found, starts, lengths = words.minimiser_runs(window)
                 here = np.isin(found, wanted.values.to_numpy())
-                spans = list(zip(found[here].tolist(), starts[here].tolist(), lengths[here].tolist()))
-                packed = [words.packed(start, n, window) for _, start, n in spans]
-                for name, values in zip(("seed", "start", "n"), zip(*spans)):
+                recurs = np.isin(found[here], again.values.to_numpy())
+                spans = list(zip(found[here].tolist(), starts[here].tolist(), lengths[here].tolist(), recurs.tolist()))
+                packed = [words.packed(start, n, window) for _, start, n, _ in spans]
+                for name, values in zip(("seed", "start", "n", "recurs"), zip(*spans)):
                     rows[name] += values
                 rows["words"] += packed
                 rows["digest"] += map(_digest, packed)
@@ -136,11 +141,11 @@ def _packed_runs(docs: DataFrame, hits: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows["row_id"], pa.int64()), pa.array(rows["row_tag"], pa.int32()),
                      pa.array(rows["seed"], pa.int64()), pa.array(rows["start"], pa.int32()),
-                     pa.array(rows["n"], pa.int32()), pa.array(rows["digest"], pa.binary()),
+                     pa.array(rows["n"], pa.int32()), pa.array(rows["recurs"], pa.bool_()), pa.array(rows["digest"], pa.binary()),
                      pa.array(rows["words"], pa.binary())], list(rows))
 
     return (docs.select("row_id", "row_tag", "text").join(hits, ["row_id", "row_tag"])
-            .mapInArrow(pack, "row_id long, row_tag int, seed long, start int, n int, digest binary, words binary"))
+            .mapInArrow(pack, "row_id long, row_tag int, seed long, start int, n int, recurs boolean, digest binary, words binary"))
 
 
 def windows_of(words: bytes, window: int) -> list[bytes]:
@@ -185,8 +190,13 @@ def _repeats(runs: DataFrame, window: int) -> DataFrame:
     """
     runs = materialise(runs, "runs")
     place, times = F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("times")
-    first = materialise(runs.groupBy("seed", "digest").agg(place, times, F.first("words").alias("words")), "strings")
-    windows = materialise(_windows(first.select("first.*", "words"), window), "windows")
+    first = materialise(runs.groupBy("seed", "digest").agg(place, times, F.max("recurs").alias("recurs")), "strings")
+    # A minimiser's only string shares no window with another one, and with itself only if the minimiser recurs in it.
+    shared = (first.groupBy("seed").agg(F.count(F.lit(1)).alias("strings"), F.max("recurs").alias("recurs"))
+              .filter("strings > 1 OR recurs").select("seed"))
+    strings = (runs.join(materialise(shared, "shared"), "seed", "left_semi").groupBy("digest")
+               .agg(place, F.first("words").alias("words")))
+    windows = materialise(_windows(strings.select("first.*", "words"), window), "windows")
     return _later(runs, first).union(_later(windows, windows.groupBy("digest").agg(place, times)))
 
 
@@ -230,7 +240,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                        F.hash("text").alias("row_tag"), "text", *others)
     seeds = _seeds(base.select("row_id", "row_tag", "text"), window)
     repeated = seeds.groupBy("seed").agg(F.sum("n").alias("times")).filter("times > 1").select("seed")
-    hits = materialise(seeds.join(repeated, "seed").groupBy("row_id", "row_tag").agg(F.collect_set("seed").alias("seeds")),
+    hits = materialise(seeds.join(repeated, "seed").groupBy("row_id", "row_tag")
+                       .agg(F.collect_set("seed").alias("seeds"), F.collect_set(F.when(F.col("n") > 1, F.col("seed"))).alias("recurring")),
                        "passages")
     marks = (_repeats(_packed_runs(base, hits, window), window)
              .groupBy("row_id", "row_tag").agg(F.collect_set(F.struct("start", "n")).alias("passage_marks")))

@@ -19,7 +19,7 @@ WORDS = "red green blue one two three four five six seven eight nine ten eleven
 def made_up_texts(n=60, seed=3):
     rng = np.random.default_rng(seed)
     texts = [" ".join(rng.choice(WORDS, rng.integers(0, 90))) for _ in range(n)]
-    return texts + texts[:5] + ["a b " * 40, "", None, " \n\t ", texts[7] + "\n" + texts[8]]
+    return texts + texts[:5] + ["a b " * 40, "once " + "lone pair " * 13 + "ends here", "", None, " \n\t ", texts[7] + "\n" + texts[8]]
 
 
 @pytest.fixture(scope="module")
