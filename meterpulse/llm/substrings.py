@@ -17,13 +17,15 @@ WINDOW_WORDS = 20
 GRAM_WORDS = 6
 BASE = 0x9E3779B97F4A7C15
 NO_ID = -(1 << 63)
+_SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class Words:
     """The words of a text, joined by single spaces, with a hash for each."""
 
     def __init__(self, text: str | None):
-        self.joined = b" ".join((text or "").encode().split())
+        spaced = (text or "").encode().translate(_SPACED).strip(b" ")
+        self.joined = b" ".join(spaced.split()) if b"  " in spaced else spaced
         letters = np.frombuffer(self.joined, np.uint8)
         self.ends = np.append(np.flatnonzero(letters == 32), len(letters)) if len(letters) else np.zeros(0, int)
         self.starts = np.append(0, self.ends[:-1] + 1)[:len(self.ends)]
@@ -55,8 +57,9 @@ class Words:
         width = len(grams) - len(least) + 1
         edge = np.zeros(width - 1, np.uint64)
         highest = _sliding(np.maximum, np.concatenate([edge, least, edge]), width)
-        seeds, counts = np.unique(grams[grams == highest], return_counts=True)
-        return seeds.view(np.int64), counts
+        seeds = np.sort(grams[grams == highest])
+        first = np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1]))
+        return seeds[first].view(np.int64), np.diff(np.append(first, len(seeds)))
 
     def minimiser_runs(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of consecutive windows with the same minimiser: minimiser, first window, windows."""
@@ -177,7 +180,7 @@ PLACE = ["row_id", "row_tag", "start"]
 
 def _later(runs: DataFrame, first: DataFrame) -> DataFrame:
     """The runs that repeat one of an earlier place; ``first`` has the first place of every digest."""
-    return (runs.join(first.filter("times > 1").select("digest", "first"), "digest")
+    return (runs.join(first.filter("times > 1").select("digest", "first").hint("shuffle_hash"), "digest")
             .filter(F.struct(*PLACE) > F.col("first")).select(*PLACE, "n"))
 
 
@@ -194,7 +197,7 @@ def _repeats(runs: DataFrame, window: int) -> DataFrame:
     # A minimiser's only string shares no window with another one, and with itself only if the minimiser recurs in it.
     shared = (first.groupBy("seed").agg(F.count(F.lit(1)).alias("strings"), F.max("recurs").alias("recurs"))
               .filter("strings > 1 OR recurs").select("seed"))
-    strings = (runs.join(materialise(shared, "shared"), "seed", "left_semi").groupBy("digest")
+    strings = (runs.join(materialise(shared, "shared").hint("shuffle_hash"), "seed", "left_semi").groupBy("digest")
                .agg(place, F.first("words").alias("words")))
     windows = materialise(_windows(strings.select("first.*", "words"), window), "windows")
     return _later(runs, first).union(_later(windows, windows.groupBy("digest").agg(place, times)))
@@ -240,7 +243,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                        F.hash("text").alias("row_tag"), "text", *others)
     seeds = _seeds(base.select("row_id", "row_tag", "text"), window)
     repeated = seeds.groupBy("seed").agg(F.sum("n").alias("times")).filter("times > 1").select("seed")
-    hits = materialise(seeds.join(repeated, "seed").groupBy("row_id", "row_tag")
+    # Each repeated minimiser is there once, so its side is hashed in memory and the far longer one needn't be sorted.
+    hits = materialise(seeds.join(repeated.hint("shuffle_hash"), "seed").groupBy("row_id", "row_tag")
                        .agg(F.collect_set("seed").alias("seeds"), F.collect_set(F.when(F.col("n") > 1, F.col("seed"))).alias("recurring")),
                        "passages")
     marks = (_repeats(_packed_runs(base, hits, window), window)
@@ -275,9 +279,10 @@ def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Per document the words it had, the words removed, and a digest of the kept words.
     """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    kept = F.filter(F.split(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda word: word != "")
+    # Only white space that isn't a single space already has to be replaced.
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]{2,}|[\\x09-\\x0D]", " "))
     return drop_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 #: The same report in DuckDB: a word goes if one of the 20 windows over it starts earlier too.
