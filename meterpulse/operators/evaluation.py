@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterpulse.functions import constants as C
-from meterpulse.functions.expressions import finite_or_null, hours_between, is_finite
+from meterpulse.functions.expressions import clip_non_negative, finite_or_null, hours_between, is_finite
 
 FORECAST_COLUMNS = ["meter_id", "forecast_date", "hour", "predicted", "lower", "upper",
                     "model_order"]
@@ -53,6 +53,36 @@ def vintage_history(hourly: DataFrame, vintages: DataFrame, days: int = C.HISTOR
             .select("meter_id", "as_of", "hour", "kwh"))
 
 
+def calibrated_forecast(history: DataFrame, hourly: DataFrame, percent: int = 80,
+                        horizon: int = C.HORIZON_HOURS) -> DataFrame:
+    """Each meter's newest vintage with an interval that would have held ``percent`` of past measured hours.
+
+    The older vintages give one ratio per measured hour: the error over the upper half-width of
+    the interval. ``scale`` is the smallest ratio that ``percent`` of a meter's ratios don't exceed
+    (1 for a meter without any), and the new interval is the stored half-width times ``scale`` on both sides,
+    not below zero. Values that aren't finite count as missing; without a width there are no bounds.
+    """
+    rows = (dedup_keep_last(history)
+            .select("meter_id", "forecast_date", "hour", finite_or_null("predicted").alias("predicted"),
+                    (finite_or_null("upper") - finite_or_null("predicted")).alias("width"))
+            .withColumn("newest", F.max("forecast_date").over(Window.partitionBy("meter_id"))))
+    past = rows.where((F.col("forecast_date") < F.col("newest")) & (F.col("width") > 0)
+                      & (F.col("hour") > F.col("forecast_date"))
+                      & (F.col("hour") <= F.col("forecast_date") + _hours(horizon)))
+    ratios = F.sort_array(F.collect_list(F.abs(F.col("kwh") - F.col("predicted")) / F.col("width")))
+    scales = (past.join(hourly, ["meter_id", "hour"]).where(F.col("kwh").isNotNull())
+              .groupBy("meter_id").agg(ratios.alias("ratios"), F.count(F.lit(1)).alias("points"))
+              .select("meter_id", "points",
+                      F.element_at("ratios", F.expr(f"int((points * {percent} + 99) div 100)")).alias("ratio")))
+    reach = F.when(F.col("width") >= 0, F.col("scale") * F.col("width"))
+    return (rows.where(F.col("forecast_date") == F.col("newest")).join(scales, "meter_id", "left")
+            .withColumn("scale", F.coalesce("ratio", F.lit(1.0)))
+            .select("meter_id", "forecast_date", "hour", "predicted",
+                    clip_non_negative(F.col("predicted") - reach).alias("lower"),
+                    (F.col("predicted") + reach).alias("upper"), "scale",
+                    F.coalesce("points", F.lit(0).cast("long")).alias("n_points")))
+
+
 def forecast_skill(last: DataFrame, baseline: DataFrame, actual: DataFrame,
                    horizon: int = C.HORIZON_HOURS) -> DataFrame:
     """Mean error of stored forecasts against that of a baseline, over the same hours per meter.

@@ -151,6 +151,41 @@ def hourly_from_telemetry(telemetry: DataFrame, tariffs: DataFrame,
     return medallion(readings_between(telemetry, first_hour, last_hour), tariffs)["hourly"]
 
 
+def ingest_log(messages: DataFrame, tariffs: DataFrame, stored_silver: DataFrame) -> DataFrame:
+    """What the daily loads of ``messages`` read, store, set aside and revise, one row per day of arrival.
+
+    ``stored_silver`` is silver before the first of these loads. The days are counted as if
+    loaded one after the other: a reading is new on the first day that brings it and revised on
+    every later one, as later arrivals replace earlier ones. Each message and reading counts once
+    per day. Messages without an arrival time belong to no load.
+    """
+    messages = messages.where(F.col("received_at").isNotNull())
+    subscribed = F.coalesce(is_subscribed("topic"), F.lit(False))
+    per_message = (messages.select(F.to_date("received_at").alias("run_day"), "msg_id", subscribed.alias("subscribed"),
+                                   payload_value("payload").isNotNull().alias("numeric"))
+                   .groupBy("run_day", "msg_id")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.max("subscribed").alias("subscribed"),
+                        F.max("numeric").alias("numeric")))
+    counts = per_message.groupBy("run_day").agg(
+        F.sum("copies").alias("rows_read"), F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("subscribed") & F.col("numeric")).alias("stored"),
+        F.count_if(F.col("subscribed") & ~F.col("numeric")).alias("quarantined"),
+        F.count_if(~F.col("subscribed")).alias("ignored"))
+
+    key = ["meter_id", "tier_num", "ts"]
+    known = stored_silver.select(*key, F.to_date("ts").alias("hour_day"), F.to_date("received_at").alias("known_day"))
+    arrivals = (_tier_readings(bronze(messages), tariffs)
+                .groupBy("meter_id", "hour", "tier_num", "ts").agg(F.collect_set("day").alias("days"))
+                .withColumn("hour_day", F.to_date("ts"))
+                .join(known, [*key, "hour_day"], "left")
+                .select("known_day", F.array_min("days").alias("first_day"), F.explode("days").alias("run_day")))
+    is_new = F.col("known_day").isNull() & (F.col("run_day") == F.col("first_day"))
+    replaces = F.col("run_day") > F.coalesce("known_day", "first_day")
+    readings = arrivals.groupBy("run_day").agg(F.count_if(is_new).alias("silver_new"),
+                                               F.count_if(replaces).alias("silver_revised"))
+    return counts.join(readings, "run_day", "left").fillna(0, ["silver_new", "silver_revised"])
+
+
 # -- gold refresh --------------------------------------------------------------
 
 def refresh_cutoff(hour: Column, first_run: datetime, last_run: datetime,

@@ -196,6 +196,12 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.forecast_skill(last, MD.seasonal_naive_forecast(series, ("meter_id", "as_of")), actual)
 
 
+def calibrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's newest forecast with its interval rescaled to hold 80% of past measured hours."""
+    history = Tables(spark, data_dir).forecast_history
+    return E.calibrated_forecast(history, vintage_hours(spark, data_dir, history))
+
+
 def forecast_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecast rows with invalid or inconsistent values and the first issue found."""
     return E.forecast_anomalies(Tables(spark, data_dir).forecast_history)
@@ -432,3 +438,24 @@ points AS (
 SELECT meter_id, count(DISTINCT forecast_date) AS n_vintages, count(*) AS n_points, avg(model) AS mae_model,
        avg(naive) AS mae_naive, CASE WHEN avg(naive) <> 0 THEN 1 - avg(model) / avg(naive) END AS skill
 FROM points GROUP BY meter_id"""
+
+CALIBRATED_FORECAST_SQL = with_sql(MEDALLION_CTES_SQL, FORECAST_CTES_SQL, """
+placed AS (
+  SELECT meter_id, forecast_date, hour, CASE WHEN isfinite(predicted) THEN predicted END AS predicted,
+         CASE WHEN isfinite(upper) AND isfinite(predicted) THEN upper - predicted END AS width,
+         max(forecast_date) OVER (PARTITION BY meter_id) AS newest
+  FROM last_written),
+ratios AS (
+  SELECT p.meter_id, abs(h.kwh - p.predicted) / p.width AS ratio
+  FROM placed p JOIN hourly h ON h.meter_id = p.meter_id AND h.hour = p.hour
+  WHERE p.forecast_date < p.newest AND p.width > 0
+    AND p.hour > p.forecast_date AND p.hour <= p.forecast_date + INTERVAL 72 HOUR),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY ratio) AS nth, count(*) OVER (PARTITION BY meter_id) AS n
+  FROM ratios),
+scales AS (SELECT meter_id, min(ratio) AS scale, any_value(n) AS n FROM ranked WHERE 10 * nth >= 8 * n GROUP BY 1)""") + """
+SELECT p.meter_id, forecast_date, hour, predicted,
+       CASE WHEN width >= 0 THEN greatest(predicted - coalesce(scale, 1) * width, 0) END AS lower,
+       CASE WHEN width >= 0 THEN predicted + coalesce(scale, 1) * width END AS upper,
+       coalesce(scale, 1.0) AS scale, coalesce(n, 0) AS n_points
+FROM placed p LEFT JOIN scales s ON s.meter_id = p.meter_id WHERE forecast_date = newest"""

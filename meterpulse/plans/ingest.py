@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from meterpulse.session import new_workspace
 from meterpulse.sources.store import ParquetTable
 from meterpulse.sources.tables import Tables
 from meterpulse.streaming.ingest import (
-    GOLD_KEY, GOLD_SCHEMA, QUARANTINE_SCHEMA, IngestTables, refresh_gold, run_ingest_stream)
+    GOLD_KEY, GOLD_SCHEMA, QUARANTINE_SCHEMA, IngestTables, load_days, refresh_gold, run_ingest_stream)
 from meterpulse.streaming.state import run_state_stream
 
 
@@ -144,6 +144,21 @@ def meter_ingest_job(spark: SparkSession, data_dir: str, first_run: datetime = R
     return tables.gold.read().select(*M.GOLD_COLUMNS)
 
 
+def daily_ingest_log(spark: SparkSession, data_dir: str, first_day: date | None = None, last_day: date | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Load the messages that arrived from ``first_day`` to ``last_day`` (all by default) and return the log.
+
+    With a fixed ``root`` the tables and the log there grow from run to run; a repeated day changes nothing.
+    """
+    t = Tables(spark, data_dir)
+    landed = t.telemetry.where(F.col("received_at").isNotNull())
+    if first_day is not None:
+        landed = landed.where(F.col("received_at") >= F.lit(first_day).cast("timestamp"))
+    if last_day is not None:
+        landed = landed.where(F.col("received_at") < F.lit(last_day + timedelta(days=1)).cast("timestamp"))
+    return load_days(spark, landed, t.tariff_tiers, job_root(spark, root, "daily")).read()
+
+
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ingest health per meter: rows, messages, subscriptions, quarantine, lateness."""
     return M.ingest_quality(Tables(spark, data_dir).telemetry)
@@ -189,6 +204,27 @@ def tariff_colour_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB), checked against the queries by the tests ------------------
 
+DAILY_INGEST_LOG_SQL = with_sql(MEDALLION_CTES_SQL, """
+landed AS (
+  SELECT CAST(t.received_at AS DATE) AS run_day, t.msg_id, count(*) AS copies,
+         bool_or(v.msg_id IS NOT NULL) AS subscribed, bool_or(v.value IS NOT NULL) AS numeric
+  FROM tel t LEFT JOIN (SELECT msg_id, any_value(value) AS value FROM valued GROUP BY 1) v ON t.msg_id = v.msg_id
+  WHERE t.received_at IS NOT NULL GROUP BY 1, 2),
+counts AS (
+  SELECT run_day, CAST(sum(copies) AS BIGINT) AS rows_read, count(*) AS messages,
+         count(*) FILTER (WHERE numeric) AS stored, count(*) FILTER (WHERE subscribed AND NOT numeric) AS quarantined,
+         count(*) FILTER (WHERE NOT subscribed) AS ignored
+  FROM landed GROUP BY 1),
+arrivals AS (SELECT DISTINCT meter_id, tier_num, ts, day AS run_day FROM readings),
+ranked AS (
+  SELECT run_day, row_number() OVER (PARTITION BY meter_id, tier_num, ts ORDER BY run_day) AS nth FROM arrivals),
+revised AS (
+  SELECT run_day, count(*) FILTER (WHERE nth = 1) AS silver_new, count(*) FILTER (WHERE nth > 1) AS silver_revised
+  FROM ranked GROUP BY 1)""") + """
+SELECT run_day, rows_read, messages, stored, quarantined, ignored,
+       coalesce(silver_new, 0) AS silver_new, coalesce(silver_revised, 0) AS silver_revised
+FROM counts LEFT JOIN revised USING (run_day)"""
+
 BRONZE_SQL = with_sql(MEDALLION_CTES_SQL) + """
 SELECT msg_id, meter_id, ts, received_at, metric, value, day FROM bronze"""
 

@@ -50,6 +50,9 @@ GOLD_SCHEMA = T.StructType([
     T.StructField("tier_num", T.IntegerType()), T.StructField("consumption_kwh", T.DoubleType()),
     T.StructField("cumulative_kwh", T.DoubleType()), T.StructField("day", T.DateType())])
 
+INGEST_LOG_SCHEMA = ("run_day date, rows_read long, messages long, stored long, quarantined long, ignored long, "
+                     "silver_new long, silver_revised long")
+
 SILVER_KEY = ["meter_id", "tier_num", "ts"]
 GOLD_KEY = ["meter_id", "hour", "tier_num"]
 
@@ -93,6 +96,20 @@ def write_batch(messages: DataFrame, tariffs: DataFrame, tables: IngestTables,
         messages.unpersist()
 
 
+def load_days(spark: SparkSession, messages: DataFrame, tariffs: DataFrame, root: str) -> ParquetTable:
+    """Load whole days of arrived messages into the tables under ``root``; returns the log, one row per day.
+
+    One day is a daily run; several days are a backfill with the same tables and log. The log rows
+    are stored first and only if their day has none, so a run that failed halfway, or is repeated,
+    completes the tables without counting its own rows as stored before.
+    """
+    tables = IngestTables.at(spark, root)
+    log = ParquetTable(spark, f"{root}/ingest_log", INGEST_LOG_SCHEMA)
+    log.insert_new(M.ingest_log(messages, tariffs, tables.silver.read()), ["run_day"])
+    write_batch(messages, tariffs, tables)
+    return log
+
+
 def run_ingest_stream(spark: SparkSession, landing_dir: str, tariffs: DataFrame, root: str,
                       with_gold: bool = False, max_files_per_trigger: int | None = None,
                       table: str = "telemetry") -> IngestTables:
