@@ -76,6 +76,31 @@ def latest_model(artifacts: DataFrame, as_of: datetime | None = None,
             .drop("_pick", "priority", "version_rank", "recent_rank", "ok"))
 
 
+def newest_models(artifacts: DataFrame, as_of: datetime, n: int = 2) -> DataFrame:
+    """The ``n`` most recently trained loadable models per meter; ``age`` is 1 for the newest."""
+    recent = Window.partitionBy("meter_id").orderBy(F.col("train_date").desc(), F.col("artifact_id").desc())
+    return (with_order(artifacts).where((F.col("train_date") <= F.lit(as_of)) & loadable())
+            .withColumn("age", F.row_number().over(recent)).where(F.col("age") <= n))
+
+
+def choose_model(rivals: DataFrame, points: DataFrame, margin: float = 1e-6) -> DataFrame:
+    """Per meter, the newest model if it beats the one before by more than ``margin`` kWh, else the one before.
+
+    ``rivals`` are the two newest models; ``points`` has an ``actual`` and the forecasts
+    ``champion`` and ``challenger`` per measured hour. Without an older model or any point the newest is chosen.
+    """
+    ids = rivals.groupBy("meter_id").agg(F.max(F.when(F.col("age") == 2, F.col("artifact_id"))).alias("champion_id"),
+                                         F.max(F.when(F.col("age") == 1, F.col("artifact_id"))).alias("challenger_id"))
+    errors = points.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("points"), *(F.avg(F.abs(F.col("actual") - F.col(model))).alias(f"mae_{model}")
+                                             for model in ("champion", "challenger")))
+    better = F.col("mae_challenger") < F.col("mae_champion") - F.lit(margin)
+    keep = F.col("champion_id").isNotNull() & F.col("points").isNotNull() & ~better
+    return ids.join(errors, "meter_id", "left").select(
+        "meter_id", "champion_id", "challenger_id", F.coalesce("points", F.lit(0).cast("long")).alias("n_points"),
+        "mae_champion", "mae_challenger", F.when(keep, F.col("champion_id")).otherwise(F.col("challenger_id")).alias("chosen_id"))
+
+
 def model_freshness(meters: DataFrame, artifacts: DataFrame, as_of: datetime) -> DataFrame:
     """Per meter: whether a usable model exists, which, how old, and artifact counts."""
     chosen = latest_model(artifacts, as_of).select(

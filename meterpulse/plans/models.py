@@ -335,6 +335,42 @@ def backtest_forecasts(spark: SparkSession, data_dir: str,
                     "mse", "rmse", "mape", "coverage_80")
 
 
+def promotion_store(spark: SparkSession, root: str) -> ParquetTable:
+    """The model chosen per meter, for later inference."""
+    return ParquetTable(spark, f"{root}/promotions", "meter_id long, champion_id long, challenger_id long, n_points long, "
+                                                     "mae_champion double, mae_challenger double, chosen_id long")
+
+
+def model_promotion(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF,
+                    first_origin: datetime = R.REPLAY_FIRST_RUN, last_origin: datetime = R.REPLAY_LAST_RUN,
+                    root: str | None = None) -> DataFrame:
+    """Test each meter's newest model against the one before, and store which to forecast with.
+
+    Both forecast from every six-hour origin since the newest was trained, so neither has seen the
+    measured hours that they are compared on.
+    """
+    t = Tables(spark, data_dir)
+    keys = ["meter_id", "as_of"]
+    every = C.RUN_EVERY_HOURS
+    measured = hourly(spark, data_dir)
+    rivals = MD.newest_models(t.model_artifacts, as_of).persist()
+    tested = S.replicate_for_runs(
+        rivals.where(F.col("age") == 1).select("meter_id", F.col("train_date").alias("hour")),
+        first_origin, last_origin, every, timedelta(days=100_000)).select(*keys)
+    windows = S.replicate_for_runs(measured, first_origin, last_origin, every, timedelta(days=C.HISTORY_DAYS))
+    series = S.prepare_series(windows.join(tested, keys, "left_semi"), None, tuple(keys)).persist()
+    champion, challenger = (
+        MD.sarima_forecast(series, rivals.where(F.col("age") == age).join(tested, "meter_id"), keys)
+        .select(*keys, "hour", F.col("predicted").alias(name)) for age, name in ((2, "champion"), (1, "challenger")))
+    actual = S.clean_full_history(measured).where(~F.col("filled")).select("meter_id", "hour", F.col("kwh").alias("actual"))
+    points = champion.join(challenger, [*keys, "hour"]).join(actual, ["meter_id", "hour"])
+    store = promotion_store(spark, job_root(spark, root, "promotion"))
+    store.upsert(MD.choose_model(rivals, points), ["meter_id"])
+    series.unpersist()
+    rivals.unpersist()
+    return store.read()
+
+
 def run_log(spark: SparkSession, data_dir: str, as_of: datetime = R.AS_OF) -> DataFrame:
     """Run records of a training run and an inference run, as the two jobs log them."""
     root = new_workspace(spark, "runs")

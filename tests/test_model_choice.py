@@ -2,7 +2,14 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
+
 from meterpulse.operators import models as MD
+from meterpulse.operators.series import clean_full_history
+from meterpulse.plans import models
+from meterpulse.plans import settings as R
+from meterpulse.plans.common import hourly, prepared
+from meterpulse.sources.tables import Tables
 
 SCHEMA = ("artifact_id long, meter_id long, registry_version int, train_date timestamp, "
           "model_order string, ar array<double>, ma array<double>, seasonal_ar array<double>, "
@@ -64,3 +71,37 @@ def test_refit_keeps_holdout_errors_of_the_winner(spark):
     assert (refit.test_mae, refit.test_rmse) == (won.test_mae, won.test_rmse)
     assert refit.n_used == len(y) - (won.p + 24 * won.sp + 24)
     assert np.isfinite(refit.aic) and refit.aic != won.aic
+
+
+def test_newest_model_must_beat_the_one_before(spark):
+    arts = spark.createDataFrame([
+        *(art(10 * meter + k, meter, None, 7 * k) for meter in (1, 2, 3) for k in (3, 2, 1)),
+        art(40, 4, None, 7), art(41, 4, None, 1, ar=None), art(42, 4, None, -1),  # one loadable, one from after the run
+        art(50, 5, None, 7), art(51, 5, None, 7)], SCHEMA)  # trained at the same time: the larger id is the newer
+    points = spark.createDataFrame(
+        [(1, 1.0, 2.0, 1.5), (1, 1.0, 1.0, 1.25), (2, 1.0, 1.5, 1.5), (5, 1.0, 1.0, 3.0)],
+        "meter_id long, actual double, champion double, challenger double")
+    rows = MD.choose_model(MD.newest_models(arts, AS_OF), points).collect()
+    assert sorted(map(tuple, rows)) == [
+        (1, 12, 11, 2, 0.5, 0.375, 11), (2, 22, 21, 1, 0.5, 0.5, 22), (3, 32, 31, 0, None, None, 31),
+        (4, None, 40, 0, None, None, 40), (5, 50, 51, 1, 0.0, 2.0, 50)]
+
+
+def test_promotion_scores_equal_single_forecasts(spark, small_dir):
+    origin = R.REPLAY_LAST_RUN
+    found = models.model_promotion(spark, small_dir, first_origin=origin, last_origin=origin).toPandas()
+    assert (found["n_points"] > 0).any()
+    artifacts = MD.with_order(Tables(spark, small_dir).model_artifacts)
+    series = prepared(spark, small_dir, origin)
+    actual = clean_full_history(hourly(spark, small_dir)).where("NOT filled").select("meter_id", "hour", "kwh").toPandas()
+    scored = actual
+    for role in ("champion", "challenger"):
+        ids = [int(x) for x in found[f"{role}_id"].dropna()]
+        forecast = MD.sarima_forecast(series, artifacts.where(artifacts.artifact_id.isin(ids)))
+        forecast = forecast.select("meter_id", "hour", forecast.predicted.alias(role)).toPandas()
+        scored = scored.merge(forecast, on=["meter_id", "hour"])
+    for row in found[found["n_points"] > 0].itertuples():
+        mine = scored[scored["meter_id"] == row.meter_id]
+        assert len(mine) == row.n_points
+        assert np.isclose((mine["kwh"] - mine["champion"]).abs().mean(), row.mae_champion)
+        assert np.isclose((mine["kwh"] - mine["challenger"]).abs().mean(), row.mae_challenger)
