@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ BLOCKS = 1024
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@cache
 def load_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE file of the ``tokenizers`` library, with the same ids.
 
     The file writes bytes as letters: printable ones as themselves, the others as the
     characters from 256 on. Its merges are in order of their ids, so ids serve as ranks.
-    Special tokens in a text get their own ids.
+    Special tokens in a text get their own ids. Each process reads a file once.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         stored = json.load(file)
@@ -44,14 +46,10 @@ def load_encoder(tokenizer_file: str) -> tiktoken.Encoding:
         special_tokens={token["content"]: token["id"] for token in stored["added_tokens"]})
 
 
-_ENCODERS: dict[str, tiktoken.Encoding] = {}
-
-
 def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id``, ``source``, ``ids`` (two-byte ids where they fit) and ``n``; an end id closes every text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(tokenizer_file) or load_encoder(tokenizer_file)
-        _ENCODERS[tokenizer_file] = encoder
+        encoder = load_encoder(tokenizer_file)
         for batch in batches:
             found = [np.append(encoder.encode_to_numpy(x.as_py() or "", allowed_special="all"), np.uint32(end_id))
                      for x in batch.column("text")]

@@ -251,7 +251,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     prepare(docs.sparkSession)
     docs = docs.drop("n_entities", "entity_hits", "entity_names", "entity_pattern", "entity_doc", "entity_tag", "entity_attempts")
-    found = (_with_hits(docs.select("doc_id", "text")).filter(F.size("entity_hits") > 0)
+    columns = docs.columns
+    # Looking for entities is most of the work, so the texts are kept with what was found in them.
+    docs = materialise(_with_hits(docs), "hits")
+    found = (docs.filter(F.size("entity_hits") > 0)
              .select("doc_id", F.xxhash64("text").alias("tag"), F.explode(F.flatten(F.transform(_split_hits(), lambda x: x.parts)))
                      .alias("part"))
              .select("doc_id", "tag", "part.kind", "part.value").filter("kind <> 'person' OR value NOT LIKE '_.'"))
@@ -279,8 +282,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.zip_with(F.split(text, F.col("entity_pattern"), -1), F.transform(_split_hits(), replaced),
                    lambda gap, hit: F.concat(gap, F.coalesce(hit, F.lit("")))), ""))
     same = F.col("doc_id").eqNullSafe(F.col("entity_doc")) & (F.xxhash64("text") == F.col("entity_tag"))
-    return (_with_hits(docs).join(attempts, same, "left")
-            .select(*(F.coalesce(new, text).alias("text") if c == "text" else F.col(c) for c in docs.columns),
+    return (docs.join(attempts, same, "left")
+            .select(*(F.coalesce(new, text).alias("text") if c == "text" else F.col(c) for c in columns),
                     F.size("entity_hits").alias("n_entities")))
 
 

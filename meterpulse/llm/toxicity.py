@@ -32,12 +32,20 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "pond scum",
 #: Characters that stand in for Latin letters: digits, signs, Cyrillic and Greek lookalikes.
 LOOKALIKES = dict(zip("0134578@$!|", "oieastbasii")) | dict(zip("асеорхуіјѕԁ", "aceopxyijsd")) \
     | dict(zip("αεικνορτυχ", "aeikvoptux"))
-FOLD = str.maketrans(LOOKALIKES | dict.fromkeys("\t\n\r\x0b\x0c.,;:?\"'()[]{}<>-_*#%&+=/\\~^`", " "))
+_FOLD = LOOKALIKES | dict.fromkeys("\t\n\r\x0b\x0c.,;:?\"'()[]{}<>-_*#%&+=/\\~^`", " ")
+#: ASCII is folded bytewise, which is much faster than by characters; few others are folded at all.
+FOLD_BYTES = bytes(ord(_FOLD.get(chr(i), chr(i))) for i in range(128)) + bytes(range(128, 256))
+FOLD_OTHERS = {char: letter for char, letter in _FOLD.items() if not char.isascii()}
 
 
 def fold(text: str | None) -> str:
     """Lower case, lookalikes as letters, punctuation as spaces, and a space at both ends."""
-    return f" {' '.join((text or '').lower().translate(FOLD).split())} "
+    lower = (text or "").lower()
+    folded = lower.encode().translate(FOLD_BYTES).decode()
+    if not lower.isascii():
+        for char, letter in FOLD_OTHERS.items():
+            folded = folded.replace(char, letter)
+    return f" {' '.join(folded.split())} "
 
 
 @dataclass

@@ -254,6 +254,24 @@ def test_mentions_of_a_person_agree(spark):
     assert found[3].text == rows[2][1] and found[3].n_entities == 0
 
 
+def test_texts_are_searched_for_personal_data_once(spark, monkeypatch):
+    searches, search = [], surrogates._with_hits
+    monkeypatch.setattr(surrogates, "_with_hits", lambda docs: searches.append(docs) or search(docs))
+    # Made-up texts; the address belongs to nobody.
+    rows = [(1, "write to jo@mail.example today"), (1, "nothing here"), (None, "jo@mail.example"), (2, None)]
+    made = surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len(searches) == 1
+    assert sorted(r.n_entities for r in made) == [0, 0, 1, 1]
+    assert not any("jo@mail.example" in (r.text or "") for r in made)
+
+
+def test_folding_by_bytes_equals_folding_by_characters():
+    table = str.maketrans(toxicity._FOLD)
+    every = "".join(map(chr, [*range(0x500), 0x2028, 0x3000, 0x1F600]))
+    for text in (every, every[:128], "1d10t, ѕсum!", "İ ß ΑΣ", "", None):
+        assert toxicity.fold(text) == f" {' '.join((text or '').lower().translate(table).split())} "
+
+
 def test_toxicity_on_held_out_labels(spark):
     rng = np.random.default_rng(5)
     rows = [(i, " ".join([*rng.choice(WORDS, 40), *(["gr1mbo", "zot" + WORDS[i % 15]] if i % 4 == 0 else [])])) for i in range(400)]
