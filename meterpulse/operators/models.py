@@ -24,6 +24,8 @@ from meterpulse.operators import sarima
 from meterpulse.session import ship_package, spread_for_python
 
 ORDER_FIELDS = ("p", "d", "q", "sp", "sd", "sq", "s")
+#: Series whose results a Python worker holds before it hands them on.
+SERIES_AT_ONCE = 256
 
 
 # -- model table ---------------------------------------------------------------
@@ -161,6 +163,16 @@ def _model_inputs(series: DataFrame, models: DataFrame, keys) -> DataFrame:
     return spread_for_python(series_arrays(series, keys).join(m, list(keys), "inner"), *keys)
 
 
+def _few_at_once(batches):
+    """The rows of ``batches`` in small frames.
+
+    A batch may hold thousands of series, whose results would all be in a worker's memory at once.
+    """
+    for pdf in batches:
+        for at in range(0, len(pdf), SERIES_AT_ONCE):
+            yield pdf.iloc[at:at + SERIES_AT_ONCE]
+
+
 def _lag_coefs(row) -> np.ndarray:
     return sarima.lag_coefficients(row["ar"], row["seasonal_ar"], int(row["d"]), int(row["sd"]),
                                    int(row["s"]))
@@ -180,7 +192,7 @@ def apply_parameters(series: DataFrame, models: DataFrame, keys=("meter_id",)) -
         T.StructField("residual", T.DoubleType())])
 
     def run(batches):
-        for pdf in batches:
+        for pdf in _few_at_once(batches):
             out = {f.name: [] for f in schema.fields}
             for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
@@ -251,7 +263,7 @@ def sarima_forecast(series: DataFrame, models: DataFrame, keys=("meter_id",),
         T.StructField("artifact_id", T.LongType())])
 
     def run(batches):
-        for pdf in batches:
+        for pdf in _few_at_once(batches):
             out = {f.name: [] for f in schema.fields}
             for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
@@ -298,7 +310,7 @@ def holdout_evaluate(split: DataFrame, models: DataFrame, keys=("meter_id",)) ->
         T.StructField("test_forecast", T.ArrayType(T.DoubleType()))])
 
     def run(batches):
-        for pdf in batches:
+        for pdf in _few_at_once(batches):
             out = {f.name: [] for f in schema.fields}
             for row in pdf.to_dict("records"):
                 y = np.asarray(row["y"], dtype=float)
@@ -418,9 +430,8 @@ def fit_models(inputs: DataFrame, keys: list[str]) -> DataFrame:
     cols = [f.name for f in schema.fields]
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf):
-                yield _fit_rows(pdf, cols)
+        for pdf in _few_at_once(batches):
+            yield _fit_rows(pdf, cols)
 
     spread = spread_for_python(inputs, *keys, *[c for c in ["candidate_idx"] if c in inputs.columns])
     return spread.mapInPandas(run, schema)

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,3 +198,14 @@ def test_candidate_search_prefers_the_generating_order(spark):
     assert all(r.status == "ok" and r.test_mae is not None for r in rows)
     best = MD.select_best_model(cands).first()
     assert best.best_idx in (3, 4, 5)
+
+
+def test_results_of_large_batches_are_handed_on_in_parts(spark, monkeypatch):
+    series = spark.createDataFrame([(m, T0 + timedelta(hours=h), float(h % 24 + m)) for m in range(5) for h in range(60)],
+                                   "meter_id long, hour timestamp, kwh double")
+    models = spark.createDataFrame([(m, m, "SARIMA(0, 0, 0)x(0, 1, 0, 24)", [], [], [], 1.0) for m in range(5)], SCHEMA)
+    whole = MD.sarima_forecast(series, models).orderBy("meter_id", "step").collect()
+    monkeypatch.setattr(MD, "SERIES_AT_ONCE", 2)
+    batch = pd.DataFrame({"meter_id": range(5)})
+    assert [list(part["meter_id"]) for part in MD._few_at_once([batch, batch[:0]])] == [[0, 1], [2, 3], [4]]
+    assert len(whole) == 5 * 72
