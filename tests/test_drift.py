@@ -1,10 +1,12 @@
 """Kolmogorov-Smirnov distance and exact p-value."""
 
+from datetime import datetime, timezone
 from itertools import combinations
 
 import pytest
 
 from meterpulse.operators import drift as D
+from meterpulse.operators import medallion as M
 
 
 def enumerate_paths(n1, n2, d):
@@ -50,3 +52,17 @@ def test_ties_step_together(spark):
     prev = [(1, v, False) for v in (1.0, 2.0, 2.0, 2.0)]
     dist = D.ks_distance(samples(spark, cur + prev), ["meter_id"]).first()
     assert dist.ks_statistic == pytest.approx(0.25)
+
+
+def test_hourly_totals_carry_no_message_texts(spark):
+    at = lambda minute: datetime(2025, 1, 1, 5, minute, tzinfo=timezone.utc)
+    topic = "linky/sensor/lixee_zlinky_tic_low/state"
+    sent = [(1, 7, at(1), at(2), topic, "1000"), (2, 7, at(50), at(51), topic, "2500"), (3, 7, at(50), at(55), topic, "3000")]
+    telemetry = spark.createDataFrame(sent + sent, "msg_id long, meter_id long, ts timestamp, received_at timestamp, "
+                                                   "topic string, payload string")
+    tariffs = spark.createDataFrame([("low", "BLUE", "HC", 1, 0.001)],
+                                    "metric string, tariff_colour string, period string, tier_num int, kwh_per_unit double")
+    hourly = M.hourly_from_telemetry(telemetry, tariffs)
+    assert [(r.meter_id, r.kwh) for r in hourly.collect()] == [(7, 2.0)]
+    grouped = [line for line in hourly._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert grouped and not any("payload" in line or "topic" in line for line in grouped)
