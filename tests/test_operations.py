@@ -1,5 +1,6 @@
 """The replayed schedule against single runs, on a short period."""
 
+import re
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -77,3 +78,14 @@ def test_short_series_is_not_forecast(spark):
                                   "meter_id long, artifact_id long, model_order string, ar array<double>, ma array<double>, "
                                   "seasonal_ar array<double>, sigma2 double")
     assert {r.meter_id for r in MD.sarima_forecast(series, model).collect()} == {2}
+
+
+def test_copies_for_all_runs_are_not_shuffled(spark):
+    hours = spark.createDataFrame([(m, FIRST + timedelta(hours=h), float(h % 5)) for m in range(3) for h in range(30)],
+                                  "meter_id long, hour timestamp, kwh double")
+    copies = operations._visible(hours, FIRST, LAST, 6, 42)
+    samples = S.drift_samples(copies, operations.RUN)
+    plan = D.ks_distance(samples, operations.RUN)._jdf.queryExecution().executedPlan().toString()
+    dealt_by = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(dealt_by) == 1 and re.fullmatch(r"meter_id#\w+, \d+", dealt_by[0])
+    assert copies.where("hour >= as_of").isEmpty()
