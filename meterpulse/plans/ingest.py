@@ -117,7 +117,8 @@ def late_readings(spark: SparkSession, data_dir: str, first_run: datetime = R.FI
                   last_run: datetime = R.LAST_REFRESH) -> DataFrame:
     """Readings whose first arrival missed the last gold refresh of their hour."""
     t = Tables(spark, data_dir)
-    return M.late_readings(M.bronze(t.telemetry), t.tariff_tiers, first_run, last_run)
+    bronze_rows = M.bronze(t.telemetry, tasks=M.tasks_for(t.telemetry))
+    return M.late_readings(bronze_rows, t.tariff_tiers, first_run, last_run)
 
 
 def stream_hourly_gold(spark: SparkSession, data_dir: str, root: str | None = None

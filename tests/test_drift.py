@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from meterpulse.functions import constants as C
 from meterpulse.operators import drift as D
 from meterpulse.operators import medallion as M
+from meterpulse.plans import forecasts
+from meterpulse.plans.common import hourly
 
 
 def enumerate_paths(n1, n2, d):
@@ -74,7 +76,7 @@ def landed(spark, folder, meters, hours):
     """Two counter messages per meter and hour up to 2025-01-06, made up for the test, with their tariff table."""
     last = F.lit(datetime(2025, 1, 6, tzinfo=timezone.utc))
     meter, hour, minute = F.col("id") % meters, F.floor(F.col("id") / meters / 2), F.floor(F.col("id") / meters) % 2 * 30
-    ts = last - F.make_dt_interval(F.lit(0), hour + 1, 60 - minute)
+    ts = last - F.make_dt_interval(F.lit(0), hour, 60 - minute)
     (spark.range(meters * hours * 2)
      .select(F.col("id").alias("msg_id"), meter.alias("meter_id"), ts.alias("ts"), ts.alias("received_at"),
              F.lit("linky/sensor/lixee_zlinky_tic_low/state").alias("topic"),
@@ -93,3 +95,13 @@ def test_more_messages_make_more_tasks_not_larger_ones(spark, tmp_path, monkeypa
     silver = M.medallion(telemetry, tariffs)["silver"]
     per_task = [r["count"] for r in silver.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 1_500
+
+
+def test_distance_takes_its_six_weeks_from_even_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(C, "MESSAGES_PER_TASK", 1_000)
+    folder = landed(spark, tmp_path, meters=10, hours=1_100)
+    found = forecasts.ks_statistic(spark, folder).collect()
+    assert sorted((r.meter_id, r.n_current, r.n_previous) for r in found) == [(m, 504, 504) for m in range(10)]
+    hours = hourly(spark, folder, datetime(2024, 11, 25, tzinfo=timezone.utc), datetime(2025, 1, 6, tzinfo=timezone.utc))
+    per_task = [r["count"] for r in hours.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 10 * 1_008 and max(per_task) < 750
